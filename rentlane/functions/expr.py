@@ -64,7 +64,7 @@ _FORM_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 def parse_form_date(c: str | Column) -> Column:
     """Parse a typed date 'yyyy-m-d'; null unless it is a real calendar date."""
     c = col(c)
-    return F.when(c.rlike(_FORM_DATE), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(_FORM_DATE), F.try_to_date(c, "yyyy-M-d"))
 
 
 def like_term(term: str) -> str:

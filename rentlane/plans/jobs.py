@@ -7,7 +7,7 @@ shared work folder and return their per-request outcomes.
 
 from __future__ import annotations
 
-from . import reports
+from . import loyalty, quality, reports
 
 JOBS = {
     "scan_rentals": reports.scan_rentals,
@@ -36,4 +36,23 @@ JOBS = {
     "fleet_utilization": reports.fleet_utilization,
     "car_status_audit": reports.car_status_audit,
     "payment_reconciliation": reports.payment_reconciliation,
+    "conform_tables": quality.conform_tables,
+    "duplicate_keys": quality.duplicate_keys,
+    "orphan_rows": quality.orphan_rows,
+    "validate_customers": quality.validate_customers,
+    "validate_cars": quality.validate_cars,
+    "validate_bookings": quality.validate_bookings,
+    "validate_payments": quality.validate_payments,
+    "match_credentials": quality.match_credentials,
+    "failed_signins": quality.failed_signins,
+    "loyalty_status": loyalty.loyalty_status,
+    "tier_benefits": loyalty.tier_benefits,
+    "tier_distribution": loyalty.tier_distribution,
+    "recent_rewards": loyalty.recent_rewards,
+    "points_balance_history": loyalty.points_balance_history,
+    "loyalty_reconciliation": loyalty.loyalty_reconciliation,
+    "init_points": loyalty.init_points,
+    "accrue_points": loyalty.accrue_points,
+    "reward_ledger": loyalty.reward_ledger,
+    "rewards_page": loyalty.rewards_page,
 }
