@@ -35,26 +35,26 @@ def _numbered_slices(df: DataFrame, by: Sequence[str], order: Sequence,
     sort_cols = [F.col(k).asc_nulls_first() for k in by] + [_as_sort(c) for c in order]
     x = (df.repartitionByRange(n, *sort_cols)
          .sortWithinPartitions(*sort_cols)
-         .withColumn("_mid", F.monotonically_increasing_id()))
+         .withColumn("_seq_mid", F.monotonically_increasing_id()))
     x = x.checkpoint(eager=True)
-    return (x.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-             .withColumn("_loc", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    return (x.withColumn("_seq_pid", F.shiftright("_seq_mid", _LOCAL_BITS))
+             .withColumn("_seq_loc", F.col("_seq_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
 
 
 def _join_slice_stats(x: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     s = stats
-    renamed = {k: f"_s_{k}" for k in by}
+    renamed = {k: f"_seq_s_{k}" for k in by}
     for k, r in renamed.items():
         s = s.withColumnRenamed(k, r)
-    cond = F.col("_pid") == F.col("_s_pid")
+    cond = F.col("_seq_pid") == F.col("_seq_s_pid")
     for k, r in renamed.items():
         cond = cond & F.col(k).eqNullSafe(F.col(r))
-    s = s.withColumnRenamed("_pid", "_s_pid")
+    s = s.withColumnRenamed("_seq_pid", "_seq_s_pid")
     if not by:
         # One row per slice: bounded by the partition count, safe to broadcast.
         s = F.broadcast(s)
     out = x.join(s, cond, "inner")
-    return out.drop("_s_pid", *renamed.values())
+    return out.drop("_seq_s_pid", *renamed.values())
 
 
 def ordinal(df: DataFrame, order: Sequence, by: Sequence[str] = (),
@@ -68,19 +68,19 @@ def ordinal(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     by = list(by)
     x = _numbered_slices(df, by, order, partitions)
     if not by:
-        counts = x.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        stats = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
-                              F.lit(0).cast("long").alias("_first"))
+        counts = x.groupBy("_seq_pid").agg(F.count(F.lit(1)).alias("_seq_n"))
+        w = Window.orderBy("_seq_pid").rowsBetween(Window.unboundedPreceding, -1)
+        stats = counts.select("_seq_pid", F.coalesce(F.sum("_seq_n").over(w), F.lit(0)).alias("_seq_before"),
+                              F.lit(0).cast("long").alias("_seq_first"))
     else:
-        per = x.groupBy("_pid", *by).agg(F.min("_loc").alias("_first"),
-                                         F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        stats = per.select("_pid", *by, "_first",
-                           F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+        per = x.groupBy("_seq_pid", *by).agg(F.min("_seq_loc").alias("_seq_first"),
+                                         F.count(F.lit(1)).alias("_seq_n"))
+        w = Window.partitionBy(*by).orderBy("_seq_pid").rowsBetween(Window.unboundedPreceding, -1)
+        stats = per.select("_seq_pid", *by, "_seq_first",
+                           F.coalesce(F.sum("_seq_n").over(w), F.lit(0)).alias("_seq_before"))
     out = _join_slice_stats(x, stats, by)
-    pos = F.col("_before") + F.col("_loc") - F.col("_first") + F.lit(start)
-    return out.withColumn(name, pos.cast("long")).drop("_mid", "_pid", "_loc", "_first", "_before", "_n")
+    pos = F.col("_seq_before") + F.col("_seq_loc") - F.col("_seq_first") + F.lit(start)
+    return out.withColumn(name, pos.cast("long")).drop("_seq_mid", "_seq_pid", "_seq_loc", "_seq_first", "_seq_before", "_seq_n")
 
 
 def running_sum(df: DataFrame, value: str | Column, order: Sequence,
@@ -92,16 +92,16 @@ def running_sum(df: DataFrame, value: str | Column, order: Sequence,
     """
     by = list(by)
     v = F.col(value) if isinstance(value, str) else value
-    x = _numbered_slices(df.withColumn("_v", F.coalesce(v, F.lit(0))), by, order, partitions)
-    w_local = (Window.partitionBy("_pid", *by).orderBy("_mid")
+    x = _numbered_slices(df.withColumn("_seq_v", F.coalesce(v, F.lit(0))), by, order, partitions)
+    w_local = (Window.partitionBy("_seq_pid", *by).orderBy("_seq_mid")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_local", F.sum("_v").over(w_local))
-    per = x.groupBy("_pid", *by).agg(F.sum("_v").alias("_total"))
-    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = per.select("_pid", *by, F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_before"))
+    x = x.withColumn("_seq_local", F.sum("_seq_v").over(w_local))
+    per = x.groupBy("_seq_pid", *by).agg(F.sum("_seq_v").alias("_seq_total"))
+    w = Window.partitionBy(*by).orderBy("_seq_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = per.select("_seq_pid", *by, F.coalesce(F.sum("_seq_total").over(w), F.lit(0)).alias("_seq_before"))
     out = _join_slice_stats(x, stats, by)
-    return (out.withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
-               .drop("_mid", "_pid", "_loc", "_v", "_local", "_before"))
+    return (out.withColumn(name, (F.col("_seq_before") + F.col("_seq_local")).cast("long"))
+               .drop("_seq_mid", "_seq_pid", "_seq_loc", "_seq_v", "_seq_local", "_seq_before"))
 
 
 def assign_ids(rows: DataFrame, floor: Column | int, order: Sequence,

@@ -7,7 +7,7 @@ shared work folder and return their per-request outcomes.
 
 from __future__ import annotations
 
-from . import loyalty, quality, reports
+from . import changes, loyalty, quality, reports
 
 JOBS = {
     "scan_rentals": reports.scan_rentals,
@@ -55,4 +55,16 @@ JOBS = {
     "accrue_points": loyalty.accrue_points,
     "reward_ledger": loyalty.reward_ledger,
     "rewards_page": loyalty.rewards_page,
+    "book_rentals": changes.book_rentals,
+    "complete_rentals": changes.complete_rentals,
+    "cancel_rentals": changes.cancel_rentals,
+    "register_customers": changes.register_customers,
+    "update_customers": changes.update_customers,
+    "delete_customers": changes.delete_customers,
+    "add_cars": changes.add_cars,
+    "update_cars": changes.update_cars,
+    "delete_cars": changes.delete_cars,
+    "quote_rentals": changes.quote_rentals,
+    "insert_ignore": changes.insert_ignore,
+    "assign_ids": changes.assign_ids,
 }
