@@ -181,3 +181,16 @@ def payment_reconciliation(rentals: DataFrame, payments: DataFrame) -> DataFrame
              .otherwise("overpaid"))
     return j.select("rental_id", "cost", paid_c.alias("paid"), n.alias("payments"),
                     state.alias("state"))
+
+
+def popular_requested_cars(requests: DataFrame, share: float = 0.01) -> DataFrame:
+    """Cars named by at least ``share`` of the booking requests that name a car.
+
+    Counting is exact and costs one partial aggregate: each task keeps one
+    counter per car it saw, so even the hottest car adds a single row per
+    task to the shuffle. The total is a scalar subquery over the same counts.
+    """
+    counts = (requests.filter(F.col("car_id").isNotNull())
+              .groupBy("car_id").agg(F.count(F.lit(1)).alias("count_estimate")))
+    total = counts.select(F.sum("count_estimate")).scalar()
+    return counts.filter(F.col("count_estimate") >= total * F.lit(share))

@@ -7,7 +7,7 @@ shared work folder and return their per-request outcomes.
 
 from __future__ import annotations
 
-from . import changes, loyalty, quality, reports
+from . import changes, loyalty, quality, reports, retrieval, sources
 
 JOBS = {
     "scan_rentals": reports.scan_rentals,
@@ -36,6 +36,15 @@ JOBS = {
     "fleet_utilization": reports.fleet_utilization,
     "car_status_audit": reports.car_status_audit,
     "payment_reconciliation": reports.payment_reconciliation,
+    "overlapping_rentals": reports.overlapping_rentals,
+    "approx_popular_cars": reports.approx_popular_cars,
+    "seed_store": sources.seed_store,
+    "export_json": sources.export_json,
+    "statistics_report": sources.statistics_report,
+    "nearest_neighbor": retrieval.nearest_neighbor,
+    "approx_nearest_neighbor": retrieval.approx_nearest_neighbor,
+    "embed_texts": retrieval.embed_texts,
+    "answer_messages": retrieval.answer_messages,
     "conform_tables": quality.conform_tables,
     "duplicate_keys": quality.duplicate_keys,
     "orphan_rows": quality.orphan_rows,

@@ -125,3 +125,15 @@ def car_status_audit(spark: SparkSession, root: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.payment_reconciliation(_t(spark, root, "rentals"),
                                             _t(spark, root, "payments"))
+
+
+def overlapping_rentals(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.overlaps import overlapping_rentals as overlaps
+    return overlaps(_t(spark, root, "rentals"))
+
+
+def approx_popular_cars(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Cars receiving at least ``share`` of all booking requests."""
+    from ..sources.tables import read_requests
+    return analytics.popular_requested_cars(
+        read_requests(spark, root, "rental_requests", "book"), share)
