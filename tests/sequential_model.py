@@ -285,3 +285,81 @@ def insert_ignore(folder):
         else:
             out[q["request_id"]] = (False, None)
     return out
+
+
+def lifecycle(folder):
+    """The interleaved stream applied one request at a time. A closing
+    request concerns the car of the stored rental it names (else the car it
+    carries); a rental the stream opened on that car takes precedence over a
+    stored one with the same id."""
+    cars = {c["car_id"]: dict(c) for c in rows(folder, "cars")}
+    customers = {c["customer_id"] for c in rows(folder, "customers")}
+    stored = {r["rental_id"]: dict(r) for r in rows(folder, "rentals")}
+    opened = {}  # (car, rental_id) -> [owner, cost]
+    closed = set()
+    seen, reqs = set(), []
+    for r in sorted(rows(folder, "rental_requests"), key=lambda r: (r["ts"], r["request_id"])):
+        if r["request_id"] not in seen:
+            seen.add(r["request_id"])
+            reqs.append(r)
+    status = {k: v["status"] for k, v in cars.items()}
+    out = {}
+    for q in reqs:
+        a = q["action"]
+        if a not in ("book", "complete", "cancel"):
+            out[q["request_id"]] = (a, "invalid_action", None)
+            continue
+        if a == "book":
+            s, e = parse_date(q["start_date"]), parse_date(q["end_date"])
+            car = cars.get(q["car_id"])
+            if None in (q["customer_id"], q["car_id"], q["start_date"], q["end_date"]):
+                oc = "missing_fields"
+            elif s is None or e is None:
+                oc = "invalid_date"
+            elif (e - s).days < 1:
+                oc = "invalid_range"
+            elif car is None:
+                oc = "car_not_found"
+            elif lower(status[q["car_id"]]) != "available":
+                oc = "car_unavailable"
+            elif car["price_per_day"] is None:
+                oc = "no_price"
+            elif car["price_per_day"] * (e - s).days >= 100000000:
+                oc = "cost_overflow"
+            elif q["customer_id"] not in customers:
+                oc = "customer_not_found"
+            else:
+                oc = "ok"
+                status[q["car_id"]] = "Rented"
+                opened[(q["car_id"], q["request_id"])] = [q["customer_id"],
+                                                          car["price_per_day"] * (e - s).days]
+            out[q["request_id"]] = (a, oc, q["request_id"] if oc == "ok" else None)
+            continue
+        rid = q["rental_id"]
+        st = stored.get(rid)
+        route = st["car_id"] if st is not None and st["car_id"] is not None else q["car_id"]
+        if (route, rid) in opened:
+            owner, cost = opened[(route, rid)]
+            known_owner, source = True, "stream"
+        elif (st is not None and st["car_id"] is not None and lower(st["status"]) == "ongoing"
+              and rid not in closed):
+            owner, cost = st["customer_id"], st["total_cost"]
+            known_owner, source = owner in customers, "stored"
+        else:
+            out[q["request_id"]] = (a, "not_found", None)
+            continue
+        if route not in cars or (q["customer_id"] is not None and q["customer_id"] != owner):
+            oc = "not_found"
+        elif a == "complete" and not known_owner:
+            oc = "customer_not_found"
+        elif a == "complete" and cost is None:
+            oc = "invalid_cost"
+        else:
+            oc = "ok"
+            status[route] = "Available"
+            if source == "stream":
+                del opened[(route, rid)]
+            else:
+                closed.add(rid)
+        out[q["request_id"]] = (a, oc, rid if oc == "ok" else None)
+    return out
