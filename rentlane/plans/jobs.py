@@ -7,7 +7,7 @@ shared work folder and return their per-request outcomes.
 
 from __future__ import annotations
 
-from . import changes, loyalty, quality, reports, retrieval, sources
+from . import changes, loyalty, quality, reports, retrieval, sources, streams
 
 JOBS = {
     "scan_rentals": reports.scan_rentals,
@@ -45,6 +45,10 @@ JOBS = {
     "approx_nearest_neighbor": retrieval.approx_nearest_neighbor,
     "embed_texts": retrieval.embed_texts,
     "answer_messages": retrieval.answer_messages,
+    "stream_rental_lifecycle": streams.stream_rental_lifecycle,
+    "stream_loyalty_balances": streams.stream_loyalty_balances,
+    "stream_booking_demand": streams.stream_booking_demand,
+    "stream_answers": streams.stream_answers,
     "conform_tables": quality.conform_tables,
     "duplicate_keys": quality.duplicate_keys,
     "orphan_rows": quality.orphan_rows,

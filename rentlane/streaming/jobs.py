@@ -100,9 +100,10 @@ def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
     windows = f"{out_root}/windows"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.write.mode("overwrite").partitionBy("day").parquet(f"{staged}/batch_id={batch_id}")
-        mine = spark.read.parquet(f"{staged}/batch_id={batch_id}")
-        touched = mine.select("day", "window_start").distinct()
+        touched = batch.select("day", "window_start").distinct()
         # The semi-join on day lets dynamic partition pruning skip other days.
         rows = (spark.read.parquet(staged)
                 .join(touched.select("day").distinct(), "day", "left_semi")
