@@ -133,12 +133,18 @@ def _block_top(top: int):
     import numpy as np
     import pandas as pd
 
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"qid": [], "d": [], "nid": [], "r": []}).astype(
+            {"qid": "int64", "d": "float64", "nid": "int64", "r": "int32"})
+
     def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         out = []
+        # Null vectors are dropped here rather than by a filter in the plan,
+        # which the optimizer would evaluate as a second copy of the encoder.
+        qdf = qdf[qdf["_qv"].notna()]
+        cdf = cdf[cdf["_cv"].notna()].sort_values("_cid")
         if qdf.empty or cdf.empty:
-            return pd.DataFrame({"qid": [], "d": [], "nid": [], "r": []}).astype(
-                {"qid": "int64", "d": "float64", "nid": "int64", "r": "int32"})
-        cdf = cdf.sort_values("_cid")
+            return empty()
         clen = cdf["_cv"].map(len).to_numpy()
         qlen = qdf["_qv"].map(len).to_numpy()
         for n in np.unique(qlen):
@@ -162,9 +168,7 @@ def _block_top(top: int):
                     "qid": np.repeat(qids[i:i + step], k).astype("int64"),
                     "d": d[rows, cols], "nid": cids[cols].astype("int64"),
                     "r": np.tile(np.arange(k), order.shape[0]).astype("int32")}))
-        if not out:
-            return kernel(qdf.iloc[0:0], cdf.iloc[0:0])
-        return pd.concat(out, ignore_index=True)
+        return pd.concat(out, ignore_index=True) if out else empty()
 
     return kernel
 
@@ -192,7 +196,7 @@ def _probe_search(probes: DataFrame, corpus: DataFrame, top: int = 1,
          .withColumn("_part", F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qblocks") - 1)))
          .select("list", "_part", "_qb", F.col("id").alias("_cid"), F.col("v").alias("_cv")))
-    q = (probes.filter(F.col("v").isNotNull()).join(shape, "list")
+    q = (probes.join(shape, "list")
          .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
          .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_qblocks")).cast("int"))
          .select("list", "_part", "_qb", F.col("qid").alias("_qid"), F.col("v").alias("_qv")))

@@ -287,7 +287,7 @@ def insert_ignore(folder):
     return out
 
 
-def lifecycle(folder):
+def lifecycle(folder, completions=None):
     """The interleaved stream applied one request at a time. A closing
     request concerns the car of the stored rental it names (else the car it
     carries); a rental the stream opened on that car takes precedence over a
@@ -357,6 +357,8 @@ def lifecycle(folder):
         else:
             oc = "ok"
             status[route] = "Available"
+            if a == "complete" and completions is not None:
+                completions.append((owner, cost))
             if source == "stream":
                 del opened[(route, rid)]
             else:
