@@ -194,3 +194,35 @@ def popular_requested_cars(requests: DataFrame, share: float = 0.01) -> DataFram
               .groupBy("car_id").agg(F.count(F.lit(1)).alias("count_estimate")))
     total = counts.select(F.sum("count_estimate")).scalar()
     return counts.filter(F.col("count_estimate") >= total * F.lit(share))
+
+
+def payment_method_key(method="payment_method"):
+    """A payment method as entered, trimmed and lower-cased ('Card', ' UPI'
+    and 'card' are one method); null stays null."""
+    return F.lower(F.trim(F.col(method)))
+
+
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Payments and amount per payment month and normalised method, with each
+    method's share of the month's payments."""
+    per = (payments.groupBy(month_of("payment_date").alias("month"),
+                            payment_method_key().alias("method"))
+           .agg(F.count(F.lit(1)).alias("payments"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("amount")))
+    # The window runs over the aggregated rows: a few methods per month.
+    month_total = F.sum("payments").over(Window.partitionBy("month"))
+    return per.withColumn("share", F.col("payments") / month_total)
+
+
+def cancellation_rate_by_make(rentals: DataFrame, cars: DataFrame) -> DataFrame:
+    """Rentals and cancellations per make (trimmed, lower case), and the
+    cancelled share. Rentals are counted per car first, then joined."""
+    per_car = (rentals.filter(F.col("car_id").isNotNull())
+               .groupBy("car_id")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.count_if(ci_equals("status", "Cancelled")).alias("c")))
+    joined = per_car.join(cars.select("car_id", make_key().alias("make_key")), "car_id")
+    return (joined.groupBy("make_key")
+            .agg(F.sum("n").cast("bigint").alias("rentals"),
+                 F.sum("c").cast("bigint").alias("cancelled"))
+            .withColumn("cancel_rate", F.col("cancelled") / F.col("rentals")))

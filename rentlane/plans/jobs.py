@@ -38,6 +38,8 @@ JOBS = {
     "payment_reconciliation": reports.payment_reconciliation,
     "overlapping_rentals": reports.overlapping_rentals,
     "approx_popular_cars": reports.approx_popular_cars,
+    "payment_method_mix": reports.payment_method_mix,
+    "cancellation_rate_by_make": reports.cancellation_rate_by_make,
     "seed_store": sources.seed_store,
     "export_json": sources.export_json,
     "statistics_report": sources.statistics_report,

@@ -137,3 +137,13 @@ def approx_popular_cars(spark: SparkSession, root: str, share: float = 0.01) ->
     from ..sources.tables import read_requests
     return analytics.popular_requested_cars(
         read_requests(spark, root, "rental_requests", "book"), share)
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per month and normalised payment method."""
+    return analytics.payment_method_mix(_t(spark, root, "payments"))
+
+
+def cancellation_rate_by_make(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled share of rentals per car make."""
+    return analytics.cancellation_rate_by_make(_t(spark, root, "rentals"), _t(spark, root, "cars"))
