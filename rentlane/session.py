@@ -8,6 +8,7 @@ cluster is a shared, fault-tolerant file system.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,14 +56,20 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder for intermediate tables, from the session.
 
     Reads ``spark.checkpoint.dir`` from the configuration, else the folder
-    set on the SparkContext. Raises when neither is set and ``required``.
+    set on the SparkContext. A session in local mode without either gets a
+    fresh folder of its own (there is only one machine); on a cluster a
+    missing setting is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if root and spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
+    if not root and required and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="rentlane-work-")
+    if root and sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root)
     if not root and required:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir for the session")
