@@ -19,13 +19,15 @@ def is_available(status="status"):
     return F.coalesce(ci_equals(status, "Available"), F.lit(False))
 
 
-def available_cars(cars: DataFrame) -> DataFrame:
-    """Cars that can be booked now, with their daily price.
+def available_cars(cars: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Cars that can be booked now, with their daily price; only those listed
+    in ``ids`` (a DataFrame with ``car_id``) when given.
 
     Availability is the status flag only; rentals and dates are not read.
     """
-    return (cars.filter(is_available())
-                .select("car_id", "make", "model", "year", "price_per_day"))
+    df = cars if ids is None else cars.join(ids.select("car_id"), "car_id", "left_semi")
+    return (df.filter(is_available())
+              .select("car_id", "make", "model", "year", "price_per_day"))
 
 
 def browse_cars(cars: DataFrame, make: str | None = None,

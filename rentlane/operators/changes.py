@@ -402,6 +402,14 @@ def book_rentals(tables: dict[str, DataFrame], requests: DataFrame,
                                    "cars": new_cars})
 
 
+def resolve_open_rentals(requests: DataFrame, rentals: DataFrame, cars: DataFrame) -> DataFrame:
+    """Closing requests with the rental they name: ``_eligible`` when it
+    exists, is Ongoing, its car exists and any given customer_id owns it;
+    the rental's owner, car and cost come along as ``_owner``, ``_car_id``
+    and ``_cost``."""
+    return _resolve_open({"rentals": rentals, "cars": cars}, requests)
+
+
 def _resolve_open(tables: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
     """Closing requests with their rental: eligible when the rental exists, is
     Ongoing, its car exists and any given customer_id owns it."""

@@ -25,6 +25,44 @@ def _with_names(rentals: DataFrame, customers: DataFrame, cars: DataFrame,
     return rentals.join(cust, "customer_id").join(car, "car_id")
 
 
+def customer_profiles(customers: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Contact details and full name of the customers listed in ``ids``
+    (a DataFrame with ``customer_id``), or of all customers. Never the
+    password."""
+    df = customers if ids is None else customers.join(ids.select("customer_id"), "customer_id",
+                                                      "left_semi")
+    return df.select("customer_id", "first_name", "last_name",
+                     concat_space("first_name", "last_name").alias("full_name"),
+                     "email", "phone", "address")
+
+
+def _customer_rentals(rentals: DataFrame, cars: DataFrame, ids: DataFrame | None,
+                      active: bool) -> DataFrame:
+    r = rentals.filter(F.col("status").isNotNull())
+    ongoing = ci_equals("status", "Ongoing")
+    r = r.filter(ongoing if active else ~ongoing)
+    if ids is not None:
+        r = r.join(ids.select("customer_id"), "customer_id", "left_semi")
+    car = cars.select("car_id", "make", "model", "registration_number")
+    return r.join(car, "car_id").select("customer_id", *[c for c in RENTAL_COLUMNS
+                                                         if c != "customer_id"],
+                                        "make", "model", "registration_number")
+
+
+def customer_active_rentals(rentals: DataFrame, cars: DataFrame,
+                            ids: DataFrame | None = None) -> DataFrame:
+    """Each listed customer's ongoing rentals with the car's make, model and
+    registration. Order by start_date descending when presenting."""
+    return _customer_rentals(rentals, cars, ids, True)
+
+
+def customer_past_rentals(rentals: DataFrame, cars: DataFrame,
+                          ids: DataFrame | None = None) -> DataFrame:
+    """As ``customer_active_rentals`` for rentals that are not ongoing; a
+    rental with a null status is in neither list."""
+    return _customer_rentals(rentals, cars, ids, False)
+
+
 def active_rentals(rentals: DataFrame, customers: DataFrame, cars: DataFrame) -> DataFrame:
     """Ongoing rentals with the customer's names and the car's make and model."""
     ongoing = rentals.filter(ci_equals("status", "Ongoing"))

@@ -104,8 +104,10 @@ def customer_growth(customers: DataFrame, n: int = 12) -> DataFrame:
     return out.withColumn("position", F.col("position").cast("int"))
 
 
-def _chart(name: str, df: DataFrame, order_col: str, label: str, value: str) -> DataFrame:
-    """Pack a small report (at most a dozen rows) into aligned arrays."""
+def chart_series(name: str, df: DataFrame, order_col: str, label: str, value: str) -> DataFrame:
+    """Pack a small report (at most a dozen rows) into one row of aligned
+    ``labels`` and ``data`` arrays in ``order_col`` order; no rows gives
+    empty arrays."""
     packed = df.agg(F.array_sort(F.collect_list(F.struct(
         F.col(order_col).alias("o"), F.col(label).cast("string").alias("l"),
         F.col(value).cast("double").alias("v")))).alias("pts"))
@@ -121,10 +123,10 @@ def statistics_report(rentals: DataFrame, cars: DataFrame, customers: DataFrame)
     of rows), so packing each into one array is cheap."""
     status = rental_status_distribution(rentals)
     charts = [
-        _chart("revenue", monthly_revenue(rentals), "position", "month", "revenue"),
-        _chart("status", status.withColumn("o", F.col("status")), "o", "status", "count"),
-        _chart("popular_cars", popular_cars(rentals, cars), "rank", "car", "rental_count"),
-        _chart("customer_growth", customer_growth(customers), "position", "month",
+        chart_series("revenue", monthly_revenue(rentals), "position", "month", "revenue"),
+        chart_series("status", status.withColumn("o", F.col("status")), "o", "status", "count"),
+        chart_series("popular_cars", popular_cars(rentals, cars), "rank", "car", "rental_count"),
+        chart_series("customer_growth", customer_growth(customers), "position", "month",
                "new_customers"),
     ]
     out = charts[0]
