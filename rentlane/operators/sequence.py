@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,14 @@ def _numbered_slices(df: DataFrame, by: Sequence[str], order: Sequence,
     checkpoint_root(spark)  # fail early without a shared work folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_first() for k in by] + [_as_sort(c) for c in order]
-    x = (df.repartitionByRange(n, *sort_cols)
+    # Range partitioning samples its input before the shuffle; keeping the
+    # input for the duration spares computing the upstream plan twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    x = (kept.repartitionByRange(n, *sort_cols)
          .sortWithinPartitions(*sort_cols)
          .withColumn("_seq_mid", F.monotonically_increasing_id()))
     x = x.checkpoint(eager=True)
+    kept.unpersist()
     return (x.withColumn("_seq_pid", F.shiftright("_seq_mid", _LOCAL_BITS))
              .withColumn("_seq_loc", F.col("_seq_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
 
