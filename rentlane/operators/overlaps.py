@@ -109,3 +109,70 @@ def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     return (out.select("rental_id", "car_id", overlaps.cast("bigint").alias("overlaps"),
                        F.least("a_min", "b_min").alias("first_conflict"))
             .filter(F.col("overlaps") > 0))
+
+
+def interval_conflicts(left: DataFrame, right: DataFrame, key: str, left_id: str,
+                       right_id: str) -> DataFrame:
+    """For each ``left`` interval [start, end) the number of ``right``
+    intervals with the same ``key`` sharing at least one day, and the
+    smallest of their ids; left rows without any are dropped.
+
+    Both inputs have ``key``, their id, ``s`` and ``e`` (day numbers from a
+    common origin, s < e, s >= 0). Same decomposition as
+    ``overlapping_rentals``, across two tables instead of within one.
+    """
+    span = left.select(F.max("e").alias("m")).union(right.select(F.max("e"))) \
+        .agg(F.max("m")).collect()[0][0]
+    L = max(1, math.ceil(math.log2((span or 0) + 2)))
+    node = [key, "lvl", "blk"]
+    # (a) right intervals covering the left start day.
+    cover = (right.select(key, right_id, F.explode(_tiling(F.col("s"), F.col("e"), L)).alias("n"))
+             .select(key, right_id, "n.lvl", "n.blk")
+             .groupBy(*node).agg(F.count(F.lit(1)).alias("cn"), F.min(right_id).alias("cm")))
+    a = (left.select(left_id, key, F.explode(_ancestors(F.col("s"), L)).alias("n"))
+         .select(left_id, key, "n.lvl", "n.blk").join(cover, node)
+         .groupBy(left_id).agg(F.sum("cn").alias("a_n"), F.min("cm").alias("a_min")))
+    # (b) right intervals starting strictly inside the left interval.
+    starts = (right.select(key, right_id, F.explode(_ancestors(F.col("s"), L)).alias("n"))
+              .select(key, right_id, "n.lvl", "n.blk")
+              .groupBy(*node).agg(F.count(F.lit(1)).alias("sn"), F.min(right_id).alias("sm")))
+    b = (left.select(left_id, key, F.explode(_tiling(F.col("s") + 1, F.col("e"), L)).alias("n"))
+         .select(left_id, key, "n.lvl", "n.blk").join(starts, node)
+         .groupBy(left_id).agg(F.sum("sn").alias("b_n"), F.min("sm").alias("b_min")))
+    out = left.select(left_id, key).join(a, left_id, "left").join(b, left_id, "left")
+    n = F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))
+    return (out.select(left_id, key, n.cast("bigint").alias("conflicts"),
+                       F.least("a_min", "b_min").alias("first_conflict"))
+            .filter(F.col("conflicts") > 0))
+
+
+def booking_conflicts(requests: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Valid booking requests whose days overlap a rental of the same car
+    that is not cancelled: the number of such rentals and the smallest id.
+
+    Booking only checks the car's status flag, so these requests show where
+    a calendar check would have refused or moved a booking.
+    """
+    from .quality import booking_checks
+    req = (booking_checks(requests).filter(F.col("check") == "ok")
+           .select("request_id", "car_id", "start", "end"))
+    rent = (rentals.filter(F.col("car_id").isNotNull() & F.col("start_date").isNotNull()
+                           & F.col("end_date").isNotNull()
+                           & (F.col("end_date") > F.col("start_date"))
+                           & F.coalesce(~ci_equals("status", "Cancelled"), F.lit(True)))
+            .select("rental_id", "car_id", F.col("start_date").alias("start"),
+                    F.col("end_date").alias("end")))
+    lo = req.select(F.min("start").alias("m")).union(rent.select(F.min("start"))) \
+        .agg(F.min("m")).collect()[0][0]
+    if lo is None:
+        return requests.sparkSession.createDataFrame(
+            [], "request_id bigint, car_id bigint, start date, end date, conflicts bigint, "
+                "first_conflict bigint")
+    origin = F.lit(lo)
+
+    def days(df):
+        return (df.withColumn("s", F.datediff("start", origin).cast("long"))
+                  .withColumn("e", F.datediff("end", origin).cast("long")))
+    hits = interval_conflicts(days(req), days(rent), "car_id", "request_id", "rental_id")
+    return (req.join(hits.drop("car_id"), "request_id")
+            .select("request_id", "car_id", "start", "end", "conflicts", "first_conflict"))

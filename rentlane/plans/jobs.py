@@ -40,6 +40,7 @@ JOBS = {
     "approx_popular_cars": reports.approx_popular_cars,
     "payment_method_mix": reports.payment_method_mix,
     "cancellation_rate_by_make": reports.cancellation_rate_by_make,
+    "booking_conflicts": reports.booking_conflicts,
     "seed_store": sources.seed_store,
     "export_json": sources.export_json,
     "statistics_report": sources.statistics_report,

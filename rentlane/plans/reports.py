@@ -147,3 +147,11 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_rate_by_make(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled share of rentals per car make."""
     return analytics.cancellation_rate_by_make(_t(spark, root, "rentals"), _t(spark, root, "cars"))
+
+
+def booking_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid booking requests overlapping a non-cancelled rental of the car."""
+    from ..operators.overlaps import booking_conflicts as conflicts
+    from ..sources.tables import read_requests
+    return conflicts(read_requests(spark, root, "rental_requests", "book"),
+                     _t(spark, root, "rentals"))

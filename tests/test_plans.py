@@ -22,7 +22,7 @@ RELATIONAL = {
         "revenue_by_make_month", "top_cars_per_make", "rental_duration_quantiles",
         "fleet_utilization", "car_status_audit", "payment_reconciliation",
         "overlapping_rentals", "approx_popular_cars", "payment_method_mix",
-        "cancellation_rate_by_make"]},
+        "cancellation_rate_by_make", "booking_conflicts"]},
     **{n: getattr(quality, n) for n in [
         "duplicate_keys", "orphan_rows", "validate_customers", "validate_cars",
         "validate_bookings", "validate_payments", "match_credentials", "failed_signins"]},
