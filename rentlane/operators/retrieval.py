@@ -76,13 +76,50 @@ def hashing_vector(text: str | Column, dim: int = 256) -> Column:
     return _unit(raw, _norm(raw), dim)
 
 
+def _token_codes(text: str | Column, dim: int) -> Column:
+    """Each token as bucket * 2 + sign bit (0 adds, 1 subtracts)."""
+    return F.transform(tokens(text), lambda t: F.pmod(F.xxhash64(t), F.lit(dim)) * 2
+                       + F.pmod(F.xxhash64(F.concat(t, F.lit("#sign"))), F.lit(2)))
+
+
+_DENSIFIERS: dict = {}
+
+
+def _densifier(dim: int):
+    """Arrow-batched UDF turning token codes into unit vectors with NumPy.
+
+    Tokenising and hashing stay in native expressions; only the scatter-add
+    into ``dim`` buckets runs in Python, once per batch of rows, in O(tokens)
+    per text instead of the O(tokens x dim) an array fold costs.
+    """
+    if dim not in _DENSIFIERS:
+        import numpy as np
+        import pandas as pd
+
+        def densify(codes):
+            out = []
+            for c in codes:
+                if c is None or len(c) == 0:
+                    out.append(None)
+                    continue
+                c = np.asarray(c, dtype="int64")
+                v = np.bincount(c // 2, weights=1.0 - 2.0 * (c % 2), minlength=dim)
+                norm = float(np.sqrt(np.dot(v, v)))
+                out.append(None if norm == 0 else (v / norm).astype("float32"))
+            return pd.Series(out, dtype=object)
+
+        # Real classes, not postponed strings, so Spark can read the UDF kind.
+        densify.__annotations__ = {"codes": pd.Series, "return": pd.Series}
+        _DENSIFIERS[dim] = F.pandas_udf(densify, VECTOR)
+    return _DENSIFIERS[dim]
+
+
 def with_hashing_vector(df: DataFrame, text_col: str, dim: int = 256,
                         out_col: str = "embedding") -> DataFrame:
-    """``df`` plus ``hashing_vector`` of ``text_col``, with the bucket sums
-    as their own column so they are folded once per row."""
-    return (df.withColumn("_raw", _bucket_sums(_hashed_tokens(text_col, dim), dim))
-              .withColumn(out_col, _unit(F.col("_raw"), _norm(F.col("_raw")), dim))
-              .drop("_raw"))
+    """``df`` plus the unit-length signed feature-hashing vector of a text's
+    word tokens (null for a null text or one without tokens); the same
+    vector as ``hashing_vector``, built through ``_densifier``."""
+    return df.withColumn(out_col, _densifier(dim)(_token_codes(text_col, dim)))
 
 
 def pandas_encoder(encode: Callable, dim: int) -> Callable[[Column], Column]:
@@ -91,13 +128,16 @@ def pandas_encoder(encode: Callable, dim: int) -> Callable[[Column], Column]:
     import numpy as np
     import pandas as pd
 
-    @F.pandas_udf(VECTOR)
+    from collections.abc import Iterator
+
     def _encode(batches):
         for texts in batches:
             vectors = np.asarray(encode(texts.fillna("").tolist()), dtype="float32")
             yield pd.Series(list(vectors.reshape(len(texts), dim)))
 
-    return lambda c: _encode(F.col(c) if isinstance(c, str) else c)
+    _encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    udf = F.pandas_udf(_encode, VECTOR)
+    return lambda c: udf(F.col(c) if isinstance(c, str) else c)
 
 
 def embed_texts(df: DataFrame, text_col: str, dim: int = 256,

@@ -102,3 +102,12 @@ def test_hashing_vectors_are_unit_or_null(spark):
     norms = [None if r.embedding is None else float(np.linalg.norm(r.embedding)) for r in rows]
     assert norms[1] is None and norms[2] is None
     assert abs(norms[0] - 1) < 1e-5 and abs(norms[3] - 1) < 1e-5
+
+
+def test_caller_encoder_runs_per_batch(spark):
+    def encode(texts):
+        return [[float(len(t)), 1.0] for t in texts]
+    df = spark.createDataFrame([("ab",), ("abcd",), (None,)], "t string")
+    enc = retrieval.pandas_encoder(encode, 2)
+    got = [list(r.embedding) for r in retrieval.embed_texts(df, "t", encoder=enc).collect()]
+    assert got == [[2.0, 1.0], [4.0, 1.0], [0.0, 1.0]]
