@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.expr import points_for_cost, tier_of
 from ..operators.retrieval import answer_messages
-from .lifecycle import OUTCOME, rental_lifecycle
+from .lifecycle import OUTCOME, open_rentals, rental_lifecycle
 
 
 def _source(spark: SparkSession, glob: str, schema, max_files: int) -> DataFrame:
@@ -27,9 +27,19 @@ def _source(spark: SparkSession, glob: str, schema, max_files: int) -> DataFrame
 
 def run_rental_lifecycle(spark: SparkSession, landing: str, tables: dict[str, DataFrame],
                          out_root: str, max_files: int = 1) -> str:
-    """Apply the landed rental requests; outcomes go to ``out_root``/outcomes."""
+    """Apply the landed rental requests; outcomes go to ``out_root``/outcomes.
+
+    The open stored rentals are written once under ``out_root``/seed and
+    reused when the job restarts, so every run joins the same seed.
+    """
+    seed = f"{out_root}/seed/open_rentals"
+    try:
+        open_stored = spark.read.parquet(seed)
+    except AnalysisException:
+        open_rentals(tables["rentals"], tables["customers"]).write.parquet(seed)
+        open_stored = spark.read.parquet(seed)
     stream = _source(spark, landing, schemas.RENTAL_REQUESTS, max_files)
-    out = rental_lifecycle(stream, tables["cars"], tables["customers"], tables["rentals"])
+    out = rental_lifecycle(stream, tables["cars"], tables["customers"], open_stored)
     q = (out.writeStream.format("parquet")
          .option("checkpointLocation", f"{out_root}/checkpoints/lifecycle")
          .option("path", f"{out_root}/outcomes")

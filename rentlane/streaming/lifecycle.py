@@ -6,9 +6,10 @@ and each car's state replaces the row lock of an online system. The state
 of a car is its status, the rentals opened on it by the stream, and which
 of its stored ongoing rentals the stream has closed, so it is bounded by
 the car's open rentals. The stored tables are not loaded into state up
-front: each request is joined to its car, its customer and the stored
-rental it names (stream-static joins), and a car's state is seeded from
-those columns the first time the car is seen.
+front: each request is joined to its car, its customer and the open stored
+rental it names (stream-static joins against a small table of rentals in
+progress, written once before the stream starts), and a car's state is
+seeded from those columns the first time the car is seen.
 
 Within a micro-batch a car's requests are sorted by (ts, request_id);
 across micro-batches arrival order wins. Resent copies are dropped by
@@ -46,21 +47,32 @@ STATE = T.StructType([T.StructField("json", T.StringType())])
 ACTIONS = ("book", "complete", "cancel")
 
 
+def open_rentals(rentals: DataFrame, customers: DataFrame) -> DataFrame:
+    """The stored rentals a request can still close: Ongoing ones, with
+    their car, owner, cost and whether the owner is a known customer.
+
+    Only these can change state, so the stream joins against this table,
+    which is bounded by the rentals in progress, not by the whole history.
+    """
+    owners = customers.select(F.col("customer_id"), F.lit(True).alias("owner_known"))
+    return (rentals.filter(ci_equals("status", "Ongoing"))
+            .select("rental_id", "car_id", "customer_id", "total_cost")
+            .join(owners, "customer_id", "left")
+            .select("rental_id", F.col("car_id").alias("stored_car"),
+                    F.col("customer_id").alias("owner"), F.col("total_cost").alias("stored_cost"),
+                    F.coalesce("owner_known", F.lit(False)).alias("owner_known")))
+
+
 def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame,
-            rentals: DataFrame) -> DataFrame:
+            open_stored: DataFrame) -> DataFrame:
     """Attach to each request what its car's state machine needs from the
     stored tables, and the car it is routed to: a closing request goes to
-    the car of the stored rental it names (else the car it carries), a
-    booking to the car it asks for."""
-    stored = (rentals.select("rental_id", F.col("customer_id").alias("_owner"),
-                             F.col("car_id").alias("_r_car"), F.col("total_cost").alias("_r_cost"),
-                             F.col("status").alias("_r_status"))
-              .join(customers.select(F.col("customer_id").alias("_owner"),
-                                     F.lit(True).alias("_owner_ok")), "_owner", "left"))
+    the car of the open stored rental it names (else the car it carries), a
+    booking to the car it asks for. ``open_stored`` is ``open_rentals``."""
     known = customers.select(F.col("customer_id").alias("_cust"), F.lit(True).alias("_cust_ok"))
-    x = booking_checks(requests).join(stored, "rental_id", "left")
+    x = booking_checks(requests).join(open_stored, "rental_id", "left")
     closing = F.col("action").isin("complete", "cancel")
-    x = x.withColumn("route", F.when(closing, F.coalesce("_r_car", "car_id"))
+    x = x.withColumn("route", F.when(closing, F.coalesce("stored_car", "car_id"))
                      .otherwise(F.col("car_id")))
     car = cars.select(F.col("car_id").alias("route"), F.col("status").alias("_car_status"),
                       F.col("price_per_day").alias("_price"), F.lit(True).alias("_car"))
@@ -72,10 +84,9 @@ def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame,
         F.coalesce("_car", F.lit(False)).alias("car_known"),
         F.col("_car_status").alias("car_status"), F.col("_price").alias("price"),
         F.coalesce("_cust_ok", F.lit(False)).alias("customer_known"),
-        F.col("_r_car").isNotNull().alias("stored_here"),
-        F.col("_owner").alias("owner"), F.coalesce("_owner_ok", F.lit(False)).alias("owner_known"),
-        F.col("_r_cost").alias("stored_cost"),
-        F.coalesce(ci_equals("_r_status", "Ongoing"), F.lit(False)).alias("stored_open"))
+        F.col("stored_car").isNotNull().alias("stored_here"),
+        "owner", F.coalesce("owner_known", F.lit(False)).alias("owner_known"),
+        "stored_cost", F.col("stored_car").isNotNull().alias("stored_open"))
 
 
 def _none(v):
@@ -156,14 +167,15 @@ def apply_car_requests(key, batches, state):
 
 
 def rental_lifecycle(requests: DataFrame, cars: DataFrame, customers: DataFrame,
-                     rentals: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming outcomes of the request stream ``requests``."""
+                     open_stored: DataFrame, lateness: str = "7 days") -> DataFrame:
+    """Streaming outcomes of the request stream ``requests``; ``open_stored``
+    is ``open_rentals`` of the stored tables."""
     # Watermarks need a time-zone-aware column; the session runs in UTC, so
     # the cast keeps the wall time.
     deduped = (requests.withColumn("_event_time", F.col("ts").cast("timestamp"))
                .withWatermark("_event_time", lateness)
                .dropDuplicatesWithinWatermark(["request_id"]).drop("_event_time"))
-    prepared = prepare(deduped, cars, customers, rentals)
+    prepared = prepare(deduped, cars, customers, open_stored)
     return (prepared.groupBy("route")
             .applyInPandasWithState(apply_car_requests, OUTCOME, STATE, "append",
                                     GroupStateTimeout.NoTimeout))

@@ -289,9 +289,9 @@ def insert_ignore(folder):
 
 def lifecycle(folder, completions=None):
     """The interleaved stream applied one request at a time. A closing
-    request concerns the car of the stored rental it names (else the car it
-    carries); a rental the stream opened on that car takes precedence over a
-    stored one with the same id."""
+    request concerns the car of the open stored rental it names (else the
+    car it carries); a rental the stream opened on that car takes precedence
+    over a stored one with the same id."""
     cars = {c["car_id"]: dict(c) for c in rows(folder, "cars")}
     customers = {c["customer_id"] for c in rows(folder, "customers")}
     stored = {r["rental_id"]: dict(r) for r in rows(folder, "rentals")}
@@ -337,7 +337,9 @@ def lifecycle(folder, completions=None):
             continue
         rid = q["rental_id"]
         st = stored.get(rid)
-        route = st["car_id"] if st is not None and st["car_id"] is not None else q["car_id"]
+        stored_open = (st is not None and st["car_id"] is not None
+                       and lower(st["status"]) == "ongoing")
+        route = st["car_id"] if stored_open else q["car_id"]
         if (route, rid) in opened:
             owner, cost = opened[(route, rid)]
             known_owner, source = True, "stream"
