@@ -56,6 +56,14 @@ def month_of(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 
 
+def hour_start(c: str | Column) -> Column:
+    """The start of the hour holding a wall-clock timestamp, as a wall-clock
+    timestamp; independent of the session time zone."""
+    c = col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 # A form date: four-digit year, then month and day of one or two digits,
 # separated by dashes, with nothing around it.
 _FORM_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.expr import points_for_cost, tier_of
+from ..functions.expr import hour_start, points_for_cost, tier_of
 from ..operators.retrieval import answer_messages
 from .lifecycle import OUTCOME, open_rentals, rental_lifecycle
 
@@ -94,9 +94,11 @@ def loyalty_balances(spark: SparkSession, updates: str, customer_points: DataFra
 
 def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
                        lateness: str = "7 days", max_files: int = 1) -> str:
-    """Hourly booking demand. Each micro-batch stages its de-duplicated book
-    requests by day, then recomputes every hour it touched from the staged
-    requests, so late rows count in their own hour and are never dropped."""
+    """Hourly booking demand. Each micro-batch of de-duplicated book requests
+    adds its partial counts per (hour, car) and per (hour, customer) under its
+    batch id; ``booking_demand`` merges the partials. Late rows add to their
+    own hour whenever they arrive, so none is dropped, and a replayed batch
+    rewrites only its own partials."""
     stream = _source(spark, landing, schemas.RENTAL_REQUESTS, max_files)
     books = (stream.filter(F.col("action") == "book")
              .select("request_id", "ts", "car_id", "customer_id")
@@ -104,52 +106,54 @@ def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
              .withWatermark("_event_time", lateness)
              .dropDuplicatesWithinWatermark(["request_id"])
              .drop("_event_time")
-             .withColumn("window_start", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
-             .withColumn("day", F.to_date("ts")))
-    staged = f"{out_root}/staged"
-    windows = f"{out_root}/windows"
+             .withColumn("window_start", hour_start("ts")))
+    partials = f"{out_root}/partials"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").partitionBy("day").parquet(f"{staged}/batch_id={batch_id}")
-        touched = batch.select("day", "window_start").distinct()
-        # The semi-join on day lets dynamic partition pruning skip other days.
-        rows = (spark.read.parquet(staged)
-                .join(touched.select("day").distinct(), "day", "left_semi")
-                .filter(F.col("batch_id") <= batch_id)
-                .dropDuplicates(["request_id"])
-                .join(touched.select("window_start"), "window_start", "left_semi"))
-        hourly_demand(rows).write.mode("overwrite").parquet(f"{windows}/batch_id={batch_id}")
+        (batch.groupBy("window_start", "car_id").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{partials}/cars/batch_id={batch_id}"))
+        (batch.filter(F.col("customer_id").isNotNull())
+         .groupBy("window_start", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{partials}/customers/batch_id={batch_id}"))
 
     q = (books.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_root}/checkpoints/demand")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return windows
+    return partials
 
 
 def hourly_demand(rows: DataFrame) -> DataFrame:
     """Per hour: requests, distinct cars and customers, and the share of the
-    busiest car. Counts per (hour, car) are aggregated first, so a hot car
-    adds one row per task."""
-    per_car = (rows.filter(F.col("car_id").isNotNull())
-               .groupBy("window_start", "car_id").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("window_start").agg(F.max("_n").alias("_top"),
-                                            F.count(F.lit(1)).alias("cars")))
-    per_hour = rows.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("customer_id").alias("customers"))
-    x = per_hour.join(per_car, "window_start", "left")
-    return x.select("window_start", "requests",
-                    F.coalesce("cars", F.lit(0)).cast("bigint").alias("cars"),
-                    F.col("customers").cast("bigint"),
+    busiest car, from request rows (window_start, car_id, customer_id)."""
+    cars = rows.groupBy("window_start", "car_id").agg(F.count(F.lit(1)).alias("n"))
+    customers = (rows.filter(F.col("customer_id").isNotNull())
+                 .groupBy("window_start", "customer_id").agg(F.count(F.lit(1)).alias("n")))
+    return _merge_demand(cars, customers)
+
+
+def _merge_demand(cars: DataFrame, customers: DataFrame) -> DataFrame:
+    """Hourly figures from counts per (hour, car) and per (hour, customer).
+    Each input has at most one row per key and task, so a hot car or hour
+    adds little to the shuffle."""
+    per_car = cars.groupBy("window_start", "car_id").agg(F.sum("n").alias("n"))
+    per_hour = per_car.groupBy("window_start").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.count("car_id").alias("cars"),
+        F.max(F.when(F.col("car_id").isNotNull(), F.col("n"))).alias("_top"))
+    people = (customers.select("window_start", "customer_id").distinct()
+              .groupBy("window_start").agg(F.count(F.lit(1)).alias("customers")))
+    x = per_hour.join(people, "window_start", "left")
+    return x.select("window_start", "requests", F.col("cars").cast("bigint"),
+                    F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
                     (F.coalesce("_top", F.lit(0)) / F.col("requests")).alias("hot_share"))
 
 
-def booking_demand(spark: SparkSession, windows: str) -> DataFrame:
-    """The final figures: for each hour, those of the newest batch touching it."""
-    return _latest_per_key(spark.read.parquet(windows), ["window_start"])
+def booking_demand(spark: SparkSession, partials: str) -> DataFrame:
+    """The hourly figures over every micro-batch written so far."""
+    cars = spark.read.parquet(f"{partials}/cars").drop("batch_id")
+    customers = spark.read.parquet(f"{partials}/customers").drop("batch_id")
+    return _merge_demand(cars, customers)
 
 
 def run_chat_answers(spark: SparkSession, landing: str, knowledge_base: DataFrame,

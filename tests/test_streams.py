@@ -6,8 +6,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import functions as F
-
+from rentlane.functions.expr import hour_start
 from rentlane.plans import streams
 from rentlane.sources.tables import read_requests, scan_table
 from rentlane.streaming import jobs
@@ -72,7 +71,7 @@ def test_booking_demand_matches_batch(spark, scratch_dir):
     folder = data_dir("odd")
     got = streams.stream_booking_demand(spark, folder, os.path.join(scratch_dir, "demand-odd"))
     books = (read_requests(spark, folder, "rental_requests", "book")
-             .withColumn("window_start", F.date_trunc("hour", "ts").cast("timestamp_ntz")))
+             .withColumn("window_start", hour_start("ts")))
     want = jobs.hourly_demand(books)
     cols = ["window_start", "requests", "cars", "customers", "hot_share"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
