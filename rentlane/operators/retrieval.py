@@ -8,12 +8,14 @@ inside whole-stage code generation. It matches words, not meaning; a
 caller with a trained model passes ``pandas_encoder`` instead, which runs
 the model once per Arrow batch on the executors.
 
-Distances are squared Euclidean, computed in double precision. Exact search
-packs the corpus into blocks of vectors; a corpus whose size is proven
-small by a count is broadcast, a larger one is joined block by block.
-Approximate search is an inverted-file index: corpus vectors are grouped
-under their nearest of a few sampled centroids and each query is compared
-only with the vectors under its closest centroids.
+Distances are squared Euclidean, computed in double precision. Search cuts
+the corpus into blocks of at most a few hundred vectors and the queries
+into blocks of a few thousand; every (corpus block, query block) pair is one
+cogroup that a NumPy kernel solves exactly, and the per-block winners are
+merged with a partial ``min`` aggregate. Nothing is collected to the driver
+and no group grows with the data. Approximate search is an inverted-file
+index: corpus vectors are filed under their nearest k-means centroid and
+each query is compared only with the vectors under its closest centroids.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VECTOR = T.ArrayType(T.FloatType())
-# Largest corpus, in bytes of float data, that exact search broadcasts.
-BROADCAST_CORPUS_BYTES = 64 * 1024 * 1024
 # Reply when a message is empty, and when no stored answer is close enough.
 EMPTY_REPLY = "Please enter a message."
 FALLBACK_REPLY = ("I apologize, but I don't have specific information about that. "

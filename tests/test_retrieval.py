@@ -111,3 +111,16 @@ def test_caller_encoder_runs_per_batch(spark):
     enc = retrieval.pandas_encoder(encode, 2)
     got = [list(r.embedding) for r in retrieval.embed_texts(df, "t", encoder=enc).collect()]
     assert got == [[2.0, 1.0], [4.0, 1.0], [0.0, 1.0]]
+
+
+def test_native_and_batched_hashing_agree(spark):
+    # Made-up chat texts for the test.
+    df = spark.createDataFrame([("Can I pay by card?",), ("hi hi hi",), ("",), (None,),
+                                ("Quiero reservar un coche 🚗 mañana",)], "t string")
+    rows = (retrieval.embed_texts(df, "t", 32)
+            .withColumn("native", retrieval.hashing_vector("t", 32)).collect())
+    for r in rows:
+        if r.native is None:
+            assert r.embedding is None
+        else:
+            assert np.allclose(np.array(r.native), np.array(r.embedding), atol=1e-6)
