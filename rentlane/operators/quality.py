@@ -119,7 +119,8 @@ def _trim_ws(c):
 
 
 def valid_year(c="year"):
-    return F.col(c).rlike(r"\A-?[0-9]{1,9}\z") & F.col(c).cast("int").between(1900, 2099)
+    return F.col(c).rlike(r"\A-?[0-9]{1,9}\z") & \
+        F.expr(f"try_cast(`{c}` AS INT)").between(1900, 2099)
 
 
 def validate_cars(requests: DataFrame) -> DataFrame:
@@ -131,9 +132,10 @@ def validate_cars(requests: DataFrame) -> DataFrame:
     checks.append((no_make & no_model, "no_name"))
     checks.append((~missing_text("year") & ~F.coalesce(valid_year(), F.lit(False)), "year_range"))
     price = F.col("price_per_day")
-    is_number = price.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")
-    bad_price = (~is_number | price.startswith("-")
-                 | (F.length(F.regexp_extract(price, r"\.([0-9]+)\z", 1)) > 2))
+    is_number = price.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    value = F.expr("try_cast(price_per_day AS DECIMAL(38, 18))")
+    bad_price = (~is_number | F.coalesce(value < 0, F.lit(False))
+                 | (F.length(F.regexp_extract(price, r"\.([0-9]*)\z", 1)) > 2))
     checks.append((~missing_text("price_per_day") & bad_price, "price"))
     checks.append((~missing_text("status") & ~F.col("status").isin(*schemas.CAR_STATUSES), "status"))
     return (requests.filter(F.col("action").isin("add", "update"))
