@@ -174,7 +174,7 @@ def validate_payments(requests: DataFrame) -> DataFrame:
     digits = F.regexp_replace("expiry", "[^0-9]", "")
     month = F.substring(digits, 1, 2)
     bad_month = (F.coalesce(F.length(digits), F.lit(0)) < 2) | \
-        ~F.coalesce(month.cast("int").between(1, 12), F.lit(False))
+        ~F.coalesce(F.when(F.length(month) == 2, month.cast("int")).between(1, 12), F.lit(False))
     holder_ok = F.coalesce(F.col("cardholder").rlike(r"\A[\p{L} ]+\z"), F.lit(False))
     upi_ok = F.coalesce(F.col("upi_id").contains("@"), F.lit(False))
     checks = [
