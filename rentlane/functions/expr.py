@@ -56,6 +56,14 @@ def month_of(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 
 
+def wall_time(value) -> Column:
+    """A Python datetime (or None) as a wall-clock timestamp literal, read
+    from its text so that no time zone is applied."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_start(c: str | Column) -> Column:
     """The start of the hour holding a wall-clock timestamp, as a wall-clock
     timestamp; independent of the session time zone."""

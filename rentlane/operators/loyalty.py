@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import (GOLD_POINTS, SILVER_POINTS, ci_equals, concat_space,
-                              points_for_cost, tier_of)
+                              points_for_cost, tier_of, wall_time)
 from .sequence import assign_ids_above, running_sum
 
 # Benefits the rewards page enables per tier, in page order.
@@ -149,7 +149,7 @@ def init_points(customers: DataFrame, customer_points: DataFrame,
         customer_points.select("customer_id"), "customer_id", "left_anti")
     new = missing.select("customer_id", F.lit(0).cast("bigint").alias("points"),
                          F.lit("Bronze").alias("tier"),
-                         F.lit(as_of).cast("timestamp_ntz").alias("last_updated"))
+                         wall_time(as_of).alias("last_updated"))
     return customer_points.select("customer_id", "points", "tier", "last_updated") \
         .unionByName(new)
 
@@ -204,4 +204,4 @@ def reward_ledger(rentals: DataFrame, reward_history: DataFrame, customers: Data
                       F.lit("RENTAL").alias("transaction_type"),
                       F.concat(F.lit(RENTAL_CREDIT), F.col("rental_id").cast("string"))
                       .alias("description"),
-                      F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+                      wall_time(as_of).alias("created_at"))

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.expr import wall_time
 from ..operators import loyalty
 from ..session import new_work_dir
 from ..sources.store import read_back, write_typed
@@ -66,7 +67,7 @@ def accrue_points(spark: SparkSession, root: str, since: dt.datetime = dt.dateti
     the new balance table; returns it."""
     out_root = out_root or new_work_dir(spark, "accrue-points")
     ledger = _t(spark, root, "reward_history")
-    batch = ledger.filter(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+    batch = ledger.filter(F.col("created_at") >= wall_time(since))
     new = loyalty.accrue_points(_t(spark, root, "customer_points"), batch)
     write_typed(new, out_root, "customer_points")
     return read_back(spark, out_root, "customer_points")
