@@ -20,10 +20,6 @@ neither lose nor repeat outcomes.
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +39,7 @@ OUTCOME = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("total_cost", T.DecimalType(10, 2)),
 ])
+OUTCOME_COLUMNS = [f.name for f in OUTCOME.fields]
 STATE = T.StructType([T.StructField("json", T.StringType())])
 ACTIONS = ("book", "complete", "cancel")
 
@@ -89,81 +86,95 @@ def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame,
         "stored_cost", F.col("stored_car").isNotNull().alias("stored_open"))
 
 
-def _none(v):
-    return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _int(v):
-    v = _none(v)
-    return None if v is None else int(v)
-
-
-def apply_car_requests(key, batches, state):
-    """State machine of one car over one micro-batch of its requests."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["ts", "request_id"], kind="stable")
-    if state.exists:
-        st = json.loads(state.get[0])
-    else:
-        first = pdf.iloc[0]
-        st = {"status": _none(first["car_status"]), "open": {}, "closed": []}
-    closed = set(st["closed"])
-    out = []
-    for r in pdf.itertuples(index=False):
-        action, outcome, rid, owner, cost = r.action, None, None, None, None
-        if action not in ACTIONS:
-            outcome = "invalid_action"
-        elif action == "book":
-            price = _none(r.price)
-            days = _none(r.days)
-            if r.check != "ok":
-                outcome = r.check
-            elif not r.car_known:
-                outcome = "car_not_found"
-            elif (st["status"] or "").lower() != "available":
-                outcome = "car_unavailable"
-            elif price is None:
-                outcome = "no_price"
-            elif Decimal(price) * int(days) >= COST_LIMIT:
-                outcome = "cost_overflow"
-            elif not r.customer_known:
-                outcome = "customer_not_found"
-            else:
-                outcome, rid = "ok", int(r.request_id)
-                owner, cost = _int(r.customer_id), Decimal(price) * int(days)
-                st["status"] = "Rented"
-                st["open"][str(rid)] = [owner, str(cost)]
+def car_state_machine():
+    """The per-car state machine as a self-contained function.
+
+    Everything it uses is defined inside, so Spark ships it to the Python
+    workers by value and they need not import this package.
+    """
+    import json
+    from decimal import Decimal
+
+    import pandas as pd
+
+    actions = ACTIONS
+    cost_limit = COST_LIMIT
+
+    def none(v):
+        return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
+
+    def to_int(v):
+        v = none(v)
+        return None if v is None else int(v)
+
+    def apply_car_requests(key, batches, state):
+        """State machine of one car over one micro-batch of its requests."""
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.sort_values(["ts", "request_id"], kind="stable")
+        if state.exists:
+            st = json.loads(state.get[0])
         else:
-            target = _int(r.rental_id)
-            asker = _int(r.customer_id)
-            mine = st["open"].get(str(target)) if target is not None else None
-            if mine is not None:
-                r_owner, r_cost, owner_ok, source = mine[0], Decimal(mine[1]), True, "stream"
-                is_open = True
-            elif target is not None and r.stored_here and r.stored_open and target not in closed:
-                r_owner, r_cost = _int(r.owner), _none(r.stored_cost)
-                owner_ok, source, is_open = bool(r.owner_known), "stored", True
-            else:
-                is_open = False
-            if not is_open or not r.car_known or (asker is not None and asker != r_owner):
-                outcome = "not_found"
-            elif action == "complete" and not owner_ok:
-                outcome = "customer_not_found"
-            elif action == "complete" and r_cost is None:
-                outcome = "invalid_cost"
+            first = pdf.iloc[0]
+            st = {"status": none(first["car_status"]), "open": {}, "closed": []}
+        closed = set(st["closed"])
+        out = []
+        for r in pdf.itertuples(index=False):
+            action, outcome, rid, owner, cost = r.action, None, None, None, None
+            if action not in actions:
+                outcome = "invalid_action"
+            elif action == "book":
+                price = none(r.price)
+                days = none(r.days)
+                if r.check != "ok":
+                    outcome = r.check
+                elif not r.car_known:
+                    outcome = "car_not_found"
+                elif (st["status"] or "").lower() != "available":
+                    outcome = "car_unavailable"
+                elif price is None:
+                    outcome = "no_price"
+                elif Decimal(price) * int(days) >= cost_limit:
+                    outcome = "cost_overflow"
+                elif not r.customer_known:
+                    outcome = "customer_not_found"
+                else:
+                    outcome, rid = "ok", int(r.request_id)
+                    owner, cost = to_int(r.customer_id), Decimal(price) * int(days)
+                    st["status"] = "Rented"
+                    st["open"][str(rid)] = [owner, str(cost)]
             else:
-                outcome, rid = "ok", target
-                owner, cost = r_owner, r_cost
-                st["status"] = "Available"
-                if source == "stream":
-                    del st["open"][str(rid)]
+                target = to_int(r.rental_id)
+                asker = to_int(r.customer_id)
+                mine = st["open"].get(str(target)) if target is not None else None
+                if mine is not None:
+                    r_owner, r_cost, owner_ok, source = mine[0], Decimal(mine[1]), True, "stream"
+                    is_open = True
+                elif target is not None and r.stored_here and r.stored_open and target not in closed:
+                    r_owner, r_cost = to_int(r.owner), none(r.stored_cost)
+                    owner_ok, source, is_open = bool(r.owner_known), "stored", True
+                else:
+                    is_open = False
+                if not is_open or not r.car_known or (asker is not None and asker != r_owner):
+                    outcome = "not_found"
+                elif action == "complete" and not owner_ok:
+                    outcome = "customer_not_found"
+                elif action == "complete" and r_cost is None:
+                    outcome = "invalid_cost"
                 else:
-                    closed.add(rid)
-        out.append((int(r.request_id), r.ts, action, outcome, rid, _int(key[0]), owner,
-                    None if cost is None else Decimal(cost).quantize(Decimal("0.01"))))
-    st["closed"] = sorted(closed)
-    state.update((json.dumps(st),))
-    yield pd.DataFrame(out, columns=[f.name for f in OUTCOME.fields])
+                    outcome, rid = "ok", target
+                    owner, cost = r_owner, r_cost
+                    st["status"] = "Available"
+                    if source == "stream":
+                        del st["open"][str(rid)]
+                    else:
+                        closed.add(rid)
+            out.append((int(r.request_id), r.ts, action, outcome, rid, to_int(key[0]), owner,
+                        None if cost is None else Decimal(cost).quantize(Decimal("0.01"))))
+        st["closed"] = sorted(closed)
+        state.update((json.dumps(st),))
+        yield pd.DataFrame(out, columns=OUTCOME_COLUMNS)
+
+    return apply_car_requests
 
 
 def rental_lifecycle(requests: DataFrame, cars: DataFrame, customers: DataFrame,
@@ -177,5 +188,5 @@ def rental_lifecycle(requests: DataFrame, cars: DataFrame, customers: DataFrame,
                .dropDuplicatesWithinWatermark(["request_id"]).drop("_event_time"))
     prepared = prepare(deduped, cars, customers, open_stored)
     return (prepared.groupBy("route")
-            .applyInPandasWithState(apply_car_requests, OUTCOME, STATE, "append",
+            .applyInPandasWithState(car_state_machine(), OUTCOME, STATE, "append",
                                     GroupStateTimeout.NoTimeout))
