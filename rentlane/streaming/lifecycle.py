@@ -40,6 +40,10 @@ OUTCOME = T.StructType([
     T.StructField("total_cost", T.DecimalType(10, 2)),
 ])
 OUTCOME_COLUMNS = [f.name for f in OUTCOME.fields]
+# Input columns the state machine reads, in the order it unpacks them.
+FIELDS = ["request_id", "action", "customer_id", "rental_id", "check", "days", "car_known",
+          "price", "customer_known", "stored_here", "stored_open", "owner", "owner_known",
+          "stored_cost"]
 STATE = T.StructType([T.StructField("json", T.StringType())])
 ACTIONS = ("book", "complete", "cancel")
 
@@ -95,6 +99,7 @@ def car_state_machine():
     import json
     from decimal import Decimal
 
+    import numpy as np
     import pandas as pd
 
     actions = ACTIONS
@@ -109,25 +114,28 @@ def car_state_machine():
 
     def apply_car_requests(key, batches, state):
         """State machine of one car over one micro-batch of its requests."""
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["ts", "request_id"], kind="stable")
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        order = np.lexsort((pdf["request_id"].to_numpy(), pdf["ts"].to_numpy()))
+        col = {c: pdf[c].to_numpy()[order] for c in pdf.columns}
+        rows = zip(*(col[c].tolist() for c in FIELDS))
         if state.exists:
             st = json.loads(state.get[0])
         else:
-            first = pdf.iloc[0]
-            st = {"status": none(first["car_status"]), "open": {}, "closed": []}
+            st = {"status": none(col["car_status"][0]), "open": {}, "closed": []}
         closed = set(st["closed"])
-        out = []
-        for r in pdf.itertuples(index=False):
-            action, outcome, rid, owner, cost = r.action, None, None, None, None
+        outcomes, rentals, owners, costs = [], [], [], []
+        for (request_id, action, customer_id, rental_id, check, days, car_known, price,
+             customer_known, stored_here, stored_open, stored_owner, owner_known,
+             stored_cost) in rows:
+            outcome, rid, owner, cost = None, None, None, None
             if action not in actions:
                 outcome = "invalid_action"
             elif action == "book":
-                price = none(r.price)
-                days = none(r.days)
-                if r.check != "ok":
-                    outcome = r.check
-                elif not r.car_known:
+                price = none(price)
+                if check != "ok":
+                    outcome = check
+                elif not car_known:
                     outcome = "car_not_found"
                 elif (st["status"] or "").lower() != "available":
                     outcome = "car_unavailable"
@@ -135,26 +143,26 @@ def car_state_machine():
                     outcome = "no_price"
                 elif Decimal(price) * int(days) >= cost_limit:
                     outcome = "cost_overflow"
-                elif not r.customer_known:
+                elif not customer_known:
                     outcome = "customer_not_found"
                 else:
-                    outcome, rid = "ok", int(r.request_id)
-                    owner, cost = to_int(r.customer_id), Decimal(price) * int(days)
+                    outcome, rid = "ok", int(request_id)
+                    owner, cost = to_int(customer_id), Decimal(price) * int(days)
                     st["status"] = "Rented"
                     st["open"][str(rid)] = [owner, str(cost)]
             else:
-                target = to_int(r.rental_id)
-                asker = to_int(r.customer_id)
+                target = to_int(rental_id)
+                asker = to_int(customer_id)
                 mine = st["open"].get(str(target)) if target is not None else None
                 if mine is not None:
                     r_owner, r_cost, owner_ok, source = mine[0], Decimal(mine[1]), True, "stream"
                     is_open = True
-                elif target is not None and r.stored_here and r.stored_open and target not in closed:
-                    r_owner, r_cost = to_int(r.owner), none(r.stored_cost)
-                    owner_ok, source, is_open = bool(r.owner_known), "stored", True
+                elif target is not None and stored_here and stored_open and target not in closed:
+                    r_owner, r_cost = to_int(stored_owner), none(stored_cost)
+                    owner_ok, source, is_open = bool(owner_known), "stored", True
                 else:
                     is_open = False
-                if not is_open or not r.car_known or (asker is not None and asker != r_owner):
+                if not is_open or not car_known or (asker is not None and asker != r_owner):
                     outcome = "not_found"
                 elif action == "complete" and not owner_ok:
                     outcome = "customer_not_found"
@@ -168,11 +176,18 @@ def car_state_machine():
                         del st["open"][str(rid)]
                     else:
                         closed.add(rid)
-            out.append((int(r.request_id), r.ts, action, outcome, rid, to_int(key[0]), owner,
-                        None if cost is None else Decimal(cost).quantize(Decimal("0.01"))))
+            outcomes.append(outcome)
+            rentals.append(rid)
+            owners.append(owner)
+            costs.append(None if cost is None else Decimal(cost).quantize(Decimal("0.01")))
         st["closed"] = sorted(closed)
         state.update((json.dumps(st),))
-        yield pd.DataFrame(out, columns=OUTCOME_COLUMNS)
+        car = to_int(key[0])
+        yield pd.DataFrame({
+            "request_id": col["request_id"], "ts": col["ts"], "action": col["action"],
+            "outcome": outcomes, "rental_id": pd.array(rentals, dtype="Int64"),
+            "car_id": pd.array([car] * len(outcomes), dtype="Int64"),
+            "customer_id": pd.array(owners, dtype="Int64"), "total_cost": costs})
 
     return apply_car_requests
 
