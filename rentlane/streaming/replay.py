@@ -9,6 +9,7 @@ Used to backfill a stream from a stored log.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ def land_in_order(df: DataFrame, folder: str, n_files: int = 4, ts: str = "ts")
     """Write ``df`` under ``folder`` as ``n_files`` slices of ``ts`` in time
     order; returns the glob a file stream reads (``folder/*``)."""
     qs = [i / n_files for i in range(1, n_files)]
+    # Kept for the quantiles and every slice, so the log is read once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     cuts = []
     if qs:
         row = df.agg(F.percentile_approx(_micros(ts), qs, 10000).alias("q")).collect()[0]
@@ -37,4 +40,5 @@ def land_in_order(df: DataFrame, folder: str, n_files: int = 4, ts: str = "ts")
         if i == 0:
             cond = cond | F.col(ts).isNull()
         df.filter(cond).coalesce(1).write.parquet(f"{folder}/slice-{i:05d}")
+    df.unpersist()
     return f"{folder}/*"
