@@ -89,9 +89,8 @@ def like_term(term: str) -> str:
     ``%`` and ``_`` stay wildcards. A backslash before an ordinary character
     is dropped, since LIKE only allows it before ``%``, ``_`` or itself.
     """
-    term = re.sub(r"\\(?![%_\\])", "", term or "")
-    if term.endswith("\\") and not term.endswith("\\\\"):
-        term = term[:-1]
+    # Read from the left, so that an escaped backslash stays whole.
+    term = re.sub(r"(\\[%_\\])|\\", r"\1", term or "")
     return f"%{term}%"
 
 

@@ -57,7 +57,7 @@ def monthly_active_renters(rentals: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rentals")))
 
 
-def approx_monthly_active_renters(rentals: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_renters(rentals: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct renting customers per start month (HyperLogLog++).
 
     One fixed-size sketch per month is merged across tasks, so the cost is a

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.expr import ci_equals, points_for_cost, sha256_hex
+from ..session import checkpoint_root
 from . import loyalty
 from .quality import booking_checks
 from .sequence import max_id, ordinal
@@ -184,11 +185,17 @@ def _cascade_counts(removed_rentals: DataFrame, payments: DataFrame, key: str) -
                               F.coalesce(F.sum("_np"), F.lit(0)).alias("removed_payments")))
 
 
+def _resolved(r: DataFrame) -> DataFrame:
+    """Decide the requests once, for all tables that follow from them."""
+    checkpoint_root(r.sparkSession)  # fail early without a shared work folder
+    return r.checkpoint()
+
+
 def _delete_with_rentals(tables: dict[str, DataFrame], requests: DataFrame, key: str,
                          parent: str, reason_builder) -> ChangeResult:
     r = _with_flag(requests, tables[parent].select(key), key, "_exists")
     r = reason_builder(r)
-    r = _first_ok_per_key(r, F.col("_reason0"), key)
+    r = _resolved(_first_ok_per_key(r, F.col("_reason0"), key))
     deleted = r.filter(F.col("outcome") == "ok").select(key).distinct()
     rentals, payments = tables["rentals"], tables["payments"]
     removed = rentals.filter(F.col(key).isNotNull()).join(deleted, key, "left_semi")
@@ -454,7 +461,7 @@ def _apply_close(tables: dict[str, DataFrame], ok: DataFrame, status: str) -> di
 def cancel_rentals(tables: dict[str, DataFrame], requests: DataFrame) -> ChangeResult:
     """Cancel ongoing rentals and free their cars; the cost is kept and no
     points, fee or refund apply."""
-    r = _close(_resolve_open(tables, requests), F.lit("ok"))
+    r = _resolved(_close(_resolve_open(tables, requests), F.lit("ok")))
     ok = r.filter(F.col("outcome") == "ok")
     out = r.select("request_id", "outcome", "rental_id",
                    F.when(F.col("outcome") == "ok", F.col("_car_id")).alias("car_id"))

@@ -31,17 +31,6 @@ def constraint_violations(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("violations", sorted_violations(*checks))
 
 
-def conform_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored row with at least one violation, over ``tables``."""
-    parts = []
-    for name, df in tables.items():
-        key = schemas.PRIMARY_KEY[name]
-        v = constraint_violations(df, name).filter(F.size("violations") > 0)
-        parts.append(v.select(F.lit(name).alias("table_name"),
-                              F.col(key).cast("bigint").alias("row_id"), "violations"))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more rows: every table's first column, plus
     customers.email and cars.registration_number compared ignoring case.
@@ -91,7 +80,6 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
 # and a password of six or more characters with upper and lower case, a
 # digit and one of the listed special characters.
 EMAIL_PATTERN = r"\A[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"
-PASSWORD_SPECIALS = "!@#$%^&*"
 CUSTOMER_FIELDS = ["first_name", "last_name", "email", "phone", "address"]
 
 

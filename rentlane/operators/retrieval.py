@@ -29,11 +29,12 @@ from pyspark.sql import types as T
 
 VECTOR = T.ArrayType(T.FloatType())
 # Reply when a message is empty, and when no stored answer is close enough.
-EMPTY_REPLY = "Please enter a message."
-FALLBACK_REPLY = ("I apologize, but I don't have specific information about that. "
-                  "Please contact our customer service for more detailed assistance.")
-# Largest squared distance (exclusive) at which a stored answer is used.
-ANSWER_THRESHOLD = 2.0
+EMPTY_REPLY = "Type a question and we will look it up for you."
+FALLBACK_REPLY = "Our FAQ has nothing on this yet. The rental desk can help you with it."
+# Least similarity (0 to 1) at which a stored answer is used.
+ANSWER_SIMILARITY = 0.6
+# FAQ entries that go to the workers together; a longer FAQ takes several turns.
+FAQ_BLOCK = 5000
 
 
 def tokens(text: str | Column) -> Column:
@@ -149,17 +150,6 @@ def embed_texts(df: DataFrame, text_col: str, dim: int = 256,
     return df.withColumn(out_col, encoder(F.col(text_col)))
 
 
-def squared_distance(q: Column, c: Column) -> Column:
-    """Sum of squared differences in double; null unless lengths agree.
-
-    A column expression for checking single pairs; bulk search uses the
-    vectorised kernel below.
-    """
-    diffs = F.zip_with(q, c, lambda a, b: (a.cast("double") - b.cast("double"))
-                       * (a.cast("double") - b.cast("double")))
-    return F.when(F.size(q) == F.size(c), F.aggregate(diffs, F.lit(0.0), lambda s, x: s + x))
-
-
 _HITS = "qid long, d double, nid long, r int"
 
 
@@ -344,32 +334,87 @@ def approx_nearest_neighbor(queries: DataFrame, corpus: DataFrame, n_lists: int
     return _as_result(queries, best)
 
 
-def answer_messages(messages: DataFrame, knowledge_base: DataFrame, dim: int = 256,
-                    threshold: float = ANSWER_THRESHOLD,
-                    encoder: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Answer each message with the stored answer of the nearest FAQ question
-    when its squared distance is below ``threshold``.
+def _faq_matcher(faq: list, n_questions: int, frequency: dict[str, int]) -> Callable[[Column, Column], Column]:
+    """Column function (words, message) -> best entry and its similarity.
+
+    ``faq`` holds (kb_id, question, words). A word weighs more the fewer
+    questions have it, and a word that no question has weighs most, so what
+    a message asks beside the FAQ's topics counts against a match.
+    """
+    import math
+
+    import pandas as pd
 
-    outcome is ``empty_message`` for a null or empty message, ``fallback``
-    when nothing is close enough or the stored answer is empty, else
-    ``answered``. No text is generated.
+    def weight(word: str) -> float:
+        return math.log(1 + n_questions / frequency.get(word, 0.5)) ** 2
+
+    exact, postings, norms = {}, {}, {}
+    for kb_id, question, words in sorted(faq, key=lambda entry: entry[0]):
+        exact.setdefault(question, kb_id)
+        norms[kb_id] = math.sqrt(sum(map(weight, set(words))))
+        for word in set(words):
+            postings.setdefault(word, []).append((kb_id, weight(word)))
+    unknown = weight("")
+
+    def best(words, message):
+        if message in exact:
+            return exact[message], 1.0
+        shared, norm = {}, 0.0
+        for word in set(words if words is not None else ()):
+            found = postings.get(word)
+            norm += weight(word) if word in frequency else unknown
+            for kb_id, w in found or ():
+                shared[kb_id] = shared.get(kb_id, 0.0) + w
+        if not shared:
+            return None, 0.0
+        score, kb_id = max((round(w / (norms[k] * math.sqrt(norm)), 9), -k) for k, w in shared.items())
+        return -kb_id, min(score, 1.0)
+
+    def match(words: pd.Series, message: pd.Series) -> pd.DataFrame:
+        found = [best(w, m) for w, m in zip(words, message)]
+        return pd.DataFrame({"similarity": [s for _, s in found], "kb_id": pd.array([k for k, _ in found], dtype="Int64")})
+
+    match.__annotations__ = {"words": pd.Series, "message": pd.Series, "return": pd.DataFrame}
+    return F.pandas_udf(match, "similarity double, kb_id bigint")
+
+
+def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
+                    least_similarity: float = ANSWER_SIMILARITY) -> DataFrame:
+    """Answer each message with the stored answer of the most similar FAQ
+    question, if it is similar enough.
+
+    Similarity is the cosine of the two texts' words, weighted by how few FAQ
+    questions have them; without a shared word it is zero. Messages are
+    scored where they lie, against blocks of the FAQ. outcome is
+    ``empty_message`` for a null or empty message, ``fallback`` when nothing
+    is similar enough or the stored answer is empty, else ``answered``. No
+    text is generated.
     """
     kb = knowledge_base.filter(F.col("question").isNotNull() & (F.trim("question") != ""))
-    corpus = embed_texts(kb, "question", dim, encoder, "v").select(F.col("kb_id").alias("id"), "v")
-    q = embed_texts(messages, "message", dim, encoder, "v").select(
-        F.col("message_id").alias("id"), "v")
-    nn = nearest_neighbor(q, corpus)
-    answers = knowledge_base.select(F.col("kb_id").alias("neighbor_id"), "answer")
-    x = (messages.select("message_id", "session_id", "ts", "message")
-         .join(nn.withColumnRenamed("query_id", "message_id"), "message_id", "left")
-         .join(answers, "neighbor_id", "left"))
+    questions = kb.select("kb_id", "question", tokens("question").alias("words"))
+    frequency = {r["word"]: r["n"] for r in questions.select(F.explode(F.array_distinct("words")).alias("word"))
+                 .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_questions = questions.count()
+    blocks = -(-n_questions // FAQ_BLOCK)
+    x = messages.select("message_id", "session_id", "ts", "message")
+    best = F.struct(F.lit(0.0).alias("similarity"), F.lit(None).cast("bigint").alias("kb_id"))
+    for i in range(blocks):
+        faq = questions.filter(F.pmod(F.xxhash64("kb_id"), F.lit(blocks)) == i).collect()
+        matcher = _faq_matcher([tuple(r) for r in faq], n_questions, frequency)
+        x = x.withColumn("_block", matcher(tokens("message"), F.col("message")))
+        x = x.withColumn("_best", F.greatest("_block", "_best") if i else F.col("_block")).drop("_block")
+    if not blocks:
+        x = x.withColumn("_best", best)
+    x = x.select("message_id", "session_id", "ts", "message", F.col("_best.kb_id").alias("kb_id"),
+                 F.col("_best.similarity").alias("similarity"))
+    x = x.join(knowledge_base.select("kb_id", "answer"), "kb_id", "left")
     empty = F.col("message").isNull() | (F.col("message") == "")
-    close = F.coalesce(F.col("distance") < threshold, F.lit(False))
+    close = F.col("similarity") >= least_similarity
     has_answer = F.coalesce(F.col("answer") != "", F.lit(False))
     outcome = (F.when(empty, "empty_message")
                .when(close & has_answer, "answered").otherwise("fallback"))
     reply = (F.when(outcome == "answered", F.col("answer"))
              .when(outcome == "empty_message", EMPTY_REPLY).otherwise(FALLBACK_REPLY))
     return x.select("message_id", "session_id", "ts", outcome.alias("outcome"),
-                    F.when(~empty, F.col("neighbor_id")).alias("kb_id"),
-                    F.when(~empty, F.col("distance")).alias("distance"), reply.alias("reply"))
+                    F.when(~empty, F.col("kb_id")).alias("kb_id"),
+                    F.when(~empty, F.col("similarity")).alias("similarity"), reply.alias("reply"))

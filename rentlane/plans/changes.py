@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changes
 from ..session import new_work_dir
-from ..sources.store import read_back, write_table, write_typed
+from ..sources.store import finish, read_back, write_table, write_typed
 from ..sources.tables import read_requests, scan_table
 
 
@@ -21,6 +21,7 @@ def _persist(spark: SparkSession, result: changes.ChangeResult, out_root: str) -
     for name, df in result.tables.items():
         write_typed(df, out_root, name)
     write_table(result.outcomes, out_root, "outcomes")
+    finish(spark, out_root, [*result.tables, "outcomes"])
     return read_back(spark, out_root, "outcomes")
 
 

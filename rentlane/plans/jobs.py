@@ -48,6 +48,7 @@ JOBS = {
     "approx_nearest_neighbor": retrieval.approx_nearest_neighbor,
     "embed_texts": retrieval.embed_texts,
     "answer_messages": retrieval.answer_messages,
+    "stream_chat_sessions": streams.stream_chat_sessions,
     "stream_rental_lifecycle": streams.stream_rental_lifecycle,
     "stream_loyalty_balances": streams.stream_loyalty_balances,
     "stream_booking_demand": streams.stream_booking_demand,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.expr import wall_time
 from ..operators import loyalty
 from ..session import new_work_dir
-from ..sources.store import read_back, write_typed
+from ..sources.store import finish, read_back, read_files, write_typed
 from ..sources.tables import scan_table
 
 # Time stamped on balances the rewards page creates.
@@ -58,6 +58,7 @@ def init_points(spark: SparkSession, root: str, as_of: dt.datetime = PAGE_AS_OF,
     new = loyalty.init_points(_t(spark, root, "customers"), _t(spark, root, "customer_points"),
                               as_of)
     write_typed(new, out_root, "customer_points")
+    finish(spark, out_root, ["customer_points"])
     return read_back(spark, out_root, "customer_points")
 
 
@@ -70,6 +71,7 @@ def accrue_points(spark: SparkSession, root: str, since: dt.datetime = dt.dateti
     batch = ledger.filter(F.col("created_at") >= wall_time(since))
     new = loyalty.accrue_points(_t(spark, root, "customer_points"), batch)
     write_typed(new, out_root, "customer_points")
+    finish(spark, out_root, ["customer_points"])
     return read_back(spark, out_root, "customer_points")
 
 
@@ -82,8 +84,9 @@ def reward_ledger(spark: SparkSession, root: str, as_of: dt.datetime = PAGE_AS_O
     new = loyalty.reward_ledger(_t(spark, root, "rentals"), ledger,
                                 _t(spark, root, "customers"), as_of)
     write_typed(new, f"{out_root}/appended", "reward_history")
-    appended = read_back(spark, f"{out_root}/appended", "reward_history")
+    appended = read_files(spark, f"{out_root}/appended", "reward_history")
     write_typed(ledger.unionByName(appended.select(*ledger.columns)), out_root, "reward_history")
+    finish(spark, out_root, ["reward_history"])
     rid = F.regexp_extract("description", r"#([0-9]+)\z", 1).cast("bigint")
     return appended.select(rid.alias("rental_id"), "history_id", "customer_id", "points_earned",
                            "transaction_type", "description")
@@ -98,5 +101,6 @@ def rewards_page(spark: SparkSession, root: str, as_of: dt.datetime = PAGE_AS_OF
     customers = _t(spark, root, "customers")
     balances = loyalty.init_points(customers, _t(spark, root, "customer_points"), as_of)
     write_typed(balances, out_root, "customer_points")
+    finish(spark, out_root, ["customer_points"])
     return loyalty.rewards_page(customers, read_back(spark, out_root, "customer_points"),
                                 _t(spark, root, "reward_history"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, signins
 from ..session import new_work_dir
-from ..sources.store import read_back, write_table, write_typed
+from ..sources.store import finish, read_back, write_table, write_typed
 from ..sources.tables import read_requests, scan_table
 
 CHECKED_TABLES = ["cars", "customers", "rentals", "payments", "customer_points",
@@ -27,11 +27,12 @@ def conform_tables(spark: SparkSession, root: str, out_root: str | None = None)
     """
     out_root = out_root or new_work_dir(spark, "conform")
     for name, df in _tables(spark, root).items():
-        checked = quality.constraint_violations(df, name).cache()
+        checked = quality.constraint_violations(df, name)
         write_typed(checked.filter(F.size("violations") == 0).drop("violations"),
                     f"{out_root}/clean", name)
         write_table(checked.filter(F.size("violations") > 0), f"{out_root}/quarantine", name)
-        checked.unpersist()
+    for part in ("clean", "quarantine"):
+        finish(spark, f"{out_root}/{part}", list(CHECKED_TABLES))
     parts = []
     for name in CHECKED_TABLES:
         q = read_back(spark, f"{out_root}/quarantine", name)

@@ -42,7 +42,7 @@ def embed_texts(spark: SparkSession, root: str, dim: int = 256) -> DataFrame:
     return retrieval.embed_texts(kb.unionByName(msgs), "text", dim)
 
 
-def answer_messages(spark: SparkSession, root: str, dim: int = 256) -> DataFrame:
+def answer_messages(spark: SparkSession, root: str) -> DataFrame:
     """Reply to every chat message from the FAQ."""
     return retrieval.answer_messages(scan_table(spark, root, "chat_messages"),
-                                     scan_table(spark, root, "knowledge_base"), dim)
+                                     scan_table(spark, root, "knowledge_base"))

@@ -36,5 +36,7 @@ def statistics_report(spark: SparkSession, root: str, out_root: str | None = Non
     out_root = out_root or new_work_dir(spark, "statistics")
     report = _statistics(scan_table(spark, root, "rentals"), scan_table(spark, root, "cars"),
                          scan_table(spark, root, "customers"))
+    report.write.parquet(f"{out_root}/report")
+    report = spark.read.parquet(f"{out_root}/report")
     report.select("chart", "json").write.partitionBy("chart").text(f"{out_root}/charts")
     return report

@@ -1,15 +1,16 @@
 """Streaming jobs run over the stored request logs: each log is landed as
-time-ordered files, then consumed by its stream until everything that
-landed is processed, and the final result is read from the sink."""
+consecutive time slices, its stream consumes each slice as it lands, and the
+final result is read from the sink."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import scan_table
 from ..streaming import jobs
-from ..streaming.replay import land_in_order
+from ..streaming.replay import SLICE_ROWS, land_in_order
 
 LIFECYCLE_COLUMNS = ["request_id", "action", "outcome", "rental_id"]
 
@@ -19,45 +20,57 @@ def _tables(spark, root, *names):
 
 
 def stream_rental_lifecycle(spark: SparkSession, root: str, out_root: str | None = None,
-                            n_files: int = 4) -> DataFrame:
+                            slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Outcome of every rental request applied as a stream, per car in order."""
     out_root = out_root or new_work_dir(spark, "lifecycle")
-    landing = land_in_order(scan_table(spark, root, "rental_requests"), f"{out_root}/landing",
-                            n_files)
     tables = _tables(spark, root, "cars", "customers", "rentals")
-    outcomes = jobs.run_rental_lifecycle(spark, landing, tables, out_root)
+    outcomes = land_in_order(scan_table(spark, root, "rental_requests"), f"{out_root}/landing",
+                             lambda landed: jobs.run_rental_lifecycle(spark, landed, tables, out_root), slice_rows)
     return spark.read.parquet(outcomes).select(*LIFECYCLE_COLUMNS)
 
 
 def stream_loyalty_balances(spark: SparkSession, root: str, out_root: str | None = None,
-                            n_files: int = 4) -> DataFrame:
+                            slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Balances and tiers from the stream's completions on top of the stored
     opening balances."""
     out_root = out_root or new_work_dir(spark, "loyalty-stream")
-    landing = land_in_order(scan_table(spark, root, "rental_requests"), f"{out_root}/landing",
-                            n_files)
     tables = _tables(spark, root, "cars", "customers", "rentals", "customer_points")
-    outcomes = jobs.run_rental_lifecycle(spark, landing, tables, out_root)
-    updates = jobs.run_loyalty_balances(spark, outcomes, out_root)
+
+    def consume(landed: str) -> str:
+        return jobs.run_loyalty_balances(spark, jobs.run_rental_lifecycle(spark, landed, tables, out_root), out_root)
+
+    updates = land_in_order(scan_table(spark, root, "rental_requests"), f"{out_root}/landing", consume, slice_rows)
     return jobs.loyalty_balances(spark, updates, tables["customer_points"])
 
 
 def stream_booking_demand(spark: SparkSession, root: str, out_root: str | None = None,
-                          n_files: int = 4) -> DataFrame:
+                          slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Hourly booking demand from the request stream, late rows included."""
     out_root = out_root or new_work_dir(spark, "demand")
-    landing = land_in_order(scan_table(spark, root, "rental_requests"), f"{out_root}/landing",
-                            n_files)
-    windows = jobs.run_booking_demand(spark, landing, out_root)
-    return jobs.booking_demand(spark, windows)
+    partials = land_in_order(scan_table(spark, root, "rental_requests"), f"{out_root}/landing",
+                             lambda landed: jobs.run_booking_demand(spark, landed, out_root), slice_rows)
+    return jobs.booking_demand(spark, partials)
 
 
-def stream_answers(spark: SparkSession, root: str, out_root: str | None = None,
-                   n_files: int = 4) -> DataFrame:
-    """Reply to every chat message of the message stream from the FAQ."""
+def _answered(spark: SparkSession, root: str, out_root: str | None, slice_rows: int) -> DataFrame:
     out_root = out_root or new_work_dir(spark, "answers")
-    landing = land_in_order(scan_table(spark, root, "chat_messages"), f"{out_root}/landing",
-                            n_files)
-    target = jobs.run_chat_answers(spark, landing, scan_table(spark, root, "knowledge_base"),
-                                   out_root)
+    faq = scan_table(spark, root, "knowledge_base")
+    target = land_in_order(scan_table(spark, root, "chat_messages"), f"{out_root}/landing",
+                           lambda landed: jobs.run_chat_answers(spark, landed, faq, out_root), slice_rows)
     return spark.read.parquet(target).drop("batch_id")
+
+
+def stream_answers(spark: SparkSession, root: str, out_root: str | None = None,
+                   slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Reply to every chat message of the message stream from the FAQ."""
+    return _answered(spark, root, out_root, slice_rows)
+
+
+def stream_chat_sessions(spark: SparkSession, root: str, out_root: str | None = None,
+                         slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Per chat session, the messages so far and the shares that were answered
+    and sent to the fallback; empty messages are neither."""
+    share = lambda outcome: F.avg((F.col("outcome") == outcome).cast("double"))
+    return (_answered(spark, root, out_root, slice_rows).groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("messages"), share("answered").alias("answered_share"),
+                 share("fallback").alias("fallback_share")))

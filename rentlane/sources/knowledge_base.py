@@ -37,9 +37,3 @@ def load_knowledge_base(spark: SparkSession, path: str) -> DataFrame:
     return (entries.filter(F.col("e.question").isNotNull() & F.col("e.answer").isNotNull())
             .select(F.col("kb_id").cast("bigint"), F.col("e.question").alias("question"),
                     F.col("e.answer").alias("answer")))
-
-
-def load_knowledge_base_lines(spark: SparkSession, path: str) -> DataFrame:
-    """FAQ entries from JSON Lines with kb_id, question and answer fields."""
-    df = spark.read.schema(schemas.KNOWLEDGE_BASE).json(path)
-    return df.filter(F.col("question").isNotNull() & F.col("answer").isNotNull())

@@ -7,7 +7,9 @@ new root only once its manifest exists, which is written last.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 from .tables import _conform, table_path
@@ -34,6 +36,12 @@ def write_manifest(spark: SparkSession, root: str, counts: dict[str, int]) -> No
      .coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{MANIFEST}"))
 
 
+def finish(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Declare a root finished once all of its tables are written; row counts
+    come from the files' metadata."""
+    write_manifest(spark, root, {name: read_files(spark, root, name).count() for name in names})
+
+
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The manifest of a finished root: table_name, row_count."""
     return spark.read.schema("table_name string, row_count bigint") \
@@ -58,7 +66,18 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     return read_manifest(spark, root)
 
 
-def read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table written by one of the jobs, read back from its files."""
+def read_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of a table under a root that may not be finished yet."""
     return spark.read.parquet(table_path(root, name))
 
+
+def read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of a finished root; a root without a manifest, or one that
+    does not list the table, is refused."""
+    try:
+        listed = not read_manifest(spark, root).filter(F.col("table_name") == name).isEmpty()
+    except AnalysisException:
+        listed = False
+    if not listed:
+        raise ValueError(f"{root} holds no finished table {name}")
+    return read_files(spark, root, name)

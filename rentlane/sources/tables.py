@@ -55,8 +55,3 @@ def read_requests(spark: SparkSession, root: str, name: str,
     if action is not None:
         df = df.filter(F.col("action") == action)
     return df.dropDuplicates(["request_id"])
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with a table's declared schema."""
-    return spark.createDataFrame([], schemas.ALL[name])

@@ -1,15 +1,18 @@
 """Streaming jobs over request logs landing as files.
 
-Each job reads its landing folder as a file stream with a bounded number of
-files per micro-batch, keeps its state in a checkpoint under ``out_root``
+Each job reads what has landed in its folder since its last run as one
+micro-batch, so a log lands in slices that a batch can hold. It keeps its state in a checkpoint under ``out_root``
 and writes through a sink whose commits are tied to that checkpoint, so a
 stopped job restarted on the same ``out_root`` resumes without losing or
 repeating output. ``trigger(availableNow=True)`` processes what has landed
-and stops, which suits scheduled runs; drop it for a continuous job.
+and stops, which suits scheduled runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,29 +20,27 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.expr import hour_start, points_for_cost, tier_of
 from ..operators.retrieval import answer_messages
-from .lifecycle import OUTCOME, open_rentals, rental_lifecycle
+from .lifecycle import OUTCOME, first_new_rental, named_bookings, open_rentals, rental_lifecycle
 
 
-def _source(spark: SparkSession, glob: str, schema, max_files: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(glob))
+def _source(spark: SparkSession, glob: str, schema) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(glob)
 
 
 def run_rental_lifecycle(spark: SparkSession, landing: str, tables: dict[str, DataFrame],
-                         out_root: str, max_files: int = 1) -> str:
+                         out_root: str) -> str:
     """Apply the landed rental requests; outcomes go to ``out_root``/outcomes.
 
-    The open stored rentals are written once under ``out_root``/seed and
-    reused when the job restarts, so every run joins the same seed.
+    What the stream joins with is derived from the stored tables and the
+    landed log at every start, into a folder of that run's own.
     """
-    seed = f"{out_root}/seed/open_rentals"
-    try:
-        open_stored = spark.read.parquet(seed)
-    except AnalysisException:
-        open_rentals(tables["rentals"], tables["customers"]).write.parquet(seed)
-        open_stored = spark.read.parquet(seed)
-    stream = _source(spark, landing, schemas.RENTAL_REQUESTS, max_files)
-    out = rental_lifecycle(stream, tables["cars"], tables["customers"], open_stored)
+    seed = f"{out_root}/seed/{uuid.uuid4().hex[:12]}"
+    offset = first_new_rental(tables["rentals"])
+    log = spark.read.schema(schemas.RENTAL_REQUESTS).parquet(landing)
+    open_rentals(tables["rentals"], tables["customers"]).write.parquet(f"{seed}/open_rentals")
+    named_bookings(log, offset).write.parquet(f"{seed}/named_bookings")
+    out = rental_lifecycle(_source(spark, landing, schemas.RENTAL_REQUESTS), tables["cars"], tables["customers"],
+                           spark.read.parquet(f"{seed}/open_rentals"), spark.read.parquet(f"{seed}/named_bookings"), offset)
     q = (out.writeStream.format("parquet")
          .option("checkpointLocation", f"{out_root}/checkpoints/lifecycle")
          .option("path", f"{out_root}/outcomes")
@@ -55,13 +56,11 @@ def _latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
             .filter(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id"))
 
 
-def run_loyalty_balances(spark: SparkSession, outcomes: str, out_root: str,
-                         max_files: int = 4) -> str:
+def run_loyalty_balances(spark: SparkSession, outcomes: str, out_root: str) -> str:
     """Running points and completions per customer from the ok completions of
     the lifecycle sink. Each micro-batch writes the updated customers under
     ``updates/batch_id=N`` (rewritten whole if the batch is replayed)."""
-    stream = (spark.readStream.schema(OUTCOME).option("maxFilesPerTrigger", max_files)
-              .parquet(outcomes))
+    stream = _source(spark, outcomes, OUTCOME)
     earned = (stream.filter((F.col("action") == "complete") & (F.col("outcome") == "ok")
                             & F.col("customer_id").isNotNull())
               .groupBy("customer_id")
@@ -92,29 +91,28 @@ def loyalty_balances(spark: SparkSession, updates: str, customer_points: DataFra
                     F.coalesce("completions", F.lit(0)).cast("bigint").alias("completions"))
 
 
-def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
-                       lateness: str = "7 days", max_files: int = 1) -> str:
+def run_booking_demand(spark: SparkSession, landing: str, out_root: str) -> str:
     """Hourly booking demand. Each micro-batch of de-duplicated book requests
     adds its partial counts per (hour, car) and per (hour, customer) under its
     batch id; ``booking_demand`` merges the partials. Late rows add to their
     own hour whenever they arrive, so none is dropped, and a replayed batch
-    rewrites only its own partials."""
-    stream = _source(spark, landing, schemas.RENTAL_REQUESTS, max_files)
+    rewrites only its own partials. Every request id is remembered; with very
+    many requests choose the RocksDB state store for the session."""
+    stream = _source(spark, landing, schemas.RENTAL_REQUESTS)
     books = (stream.filter(F.col("action") == "book")
              .select("request_id", "ts", "car_id", "customer_id")
-             .withColumn("_event_time", F.col("ts").cast("timestamp"))
-             .withWatermark("_event_time", lateness)
-             .dropDuplicatesWithinWatermark(["request_id"])
-             .drop("_event_time")
+             .dropDuplicates(["request_id"])
              .withColumn("window_start", hour_start("ts")))
     partials = f"{out_root}/partials"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # both writes share the stateful step
         (batch.groupBy("window_start", "car_id").agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{partials}/cars/batch_id={batch_id}"))
         (batch.filter(F.col("customer_id").isNotNull())
          .groupBy("window_start", "customer_id").agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{partials}/customers/batch_id={batch_id}"))
+        batch.unpersist()
 
     q = (books.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_root}/checkpoints/demand")
@@ -157,14 +155,14 @@ def booking_demand(spark: SparkSession, partials: str) -> DataFrame:
 
 
 def run_chat_answers(spark: SparkSession, landing: str, knowledge_base: DataFrame,
-                     out_root: str, max_files: int = 1, dim: int = 256) -> str:
+                     out_root: str) -> str:
     """Answer each landed chat message against a fixed FAQ. Stateless: every
     micro-batch is answered as a batch and written under its batch id."""
-    stream = _source(spark, landing, schemas.CHAT_MESSAGES, max_files)
+    stream = _source(spark, landing, schemas.CHAT_MESSAGES)
     target = f"{out_root}/answers"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (answer_messages(batch, knowledge_base, dim)
+        (answer_messages(batch, knowledge_base)
          .write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
 
     q = (stream.writeStream.foreachBatch(write_batch)

@@ -1,21 +1,23 @@
 """The rental lifecycle as a stream: book, complete and cancel requests
 applied to each car in arrival order, one outcome per request.
 
-Every request carries the car it concerns, so requests are grouped by car
-and each car's state replaces the row lock of an online system. The state
-of a car is its status, the rentals opened on it by the stream, and which
-of its stored ongoing rentals the stream has closed, so it is bounded by
-the car's open rentals. The stored tables are not loaded into state up
-front: each request is joined to its car, its customer and the open stored
-rental it names (stream-static joins against a small table of rentals in
-progress, written once before the stream starts), and a car's state is
-seeded from those columns the first time the car is seen.
-
-Within a micro-batch a car's requests are sorted by (ts, request_id);
-across micro-batches arrival order wins. Resent copies are dropped by
-request id within the lateness bound. Outcomes go to an append-only
-Parquet sink whose commit log, with the checkpoint, makes a restart
-neither lose nor repeat outcomes.
+Requests are grouped by the car they concern, and each car's state replaces
+the row lock of an online system. A booking concerns the car it asks for; a
+closing request concerns the car of the rental it names, whatever car it
+carries. The state of a car is its status, the rentals opened on it by the
+stream, and which of its stored ongoing rentals the stream has closed, so it
+is bounded by the car's open rentals. It is seeded from the stored tables the
+first time the car is seen.
+
+Requests whose outcome needs no car (a malformed booking, an unknown car or
+rental, an unknown action) are decided in column expressions and spread over
+many small groups.
+
+Within a micro-batch a car's requests are sorted by (ts, request_id); across
+micro-batches arrival order wins. Resent copies are dropped by request id,
+however late they or other rows are. Outcomes go to an append-only Parquet
+sink whose commit log, with the checkpoint, makes a restart neither lose nor
+repeat outcomes.
 """
 
 from __future__ import annotations
@@ -41,11 +43,11 @@ OUTCOME = T.StructType([
 ])
 OUTCOME_COLUMNS = [f.name for f in OUTCOME.fields]
 # Input columns the state machine reads, in the order it unpacks them.
-FIELDS = ["request_id", "action", "customer_id", "rental_id", "check", "days", "car_known",
-          "price", "customer_known", "stored_here", "stored_open", "owner", "owner_known",
-          "stored_cost"]
+FIELDS = ["request_id", "action", "customer_id", "rental_id", "days", "car_known", "price",
+          "customer_known", "stored_open", "owner", "owner_known", "stored_cost", "new_rental"]
 STATE = T.StructType([T.StructField("json", T.StringType())])
-ACTIONS = ("book", "complete", "cancel")
+# Groups that share the requests which concern no car.
+SPARE_GROUPS = 64
 
 
 def open_rentals(rentals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -64,30 +66,54 @@ def open_rentals(rentals: DataFrame, customers: DataFrame) -> DataFrame:
                     F.coalesce("owner_known", F.lit(False)).alias("owner_known")))
 
 
-def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame,
-            open_stored: DataFrame) -> DataFrame:
+def first_new_rental(rentals: DataFrame) -> int:
+    """What is added to a booking's request id to make its rental's id: the
+    largest stored rental id, so no two rentals share an id."""
+    return rentals.agg(F.coalesce(F.max("rental_id"), F.lit(0))).first()[0]
+
+
+def named_bookings(log: DataFrame, offset: int) -> DataFrame:
+    """The car of each rental that the stream may open and some request closes.
+
+    Read from the landed log before the stream starts; it holds no more rows
+    than there are such closing requests.
+    """
+    named = (log.filter(F.col("action").isin("complete", "cancel") & (F.col("rental_id") > offset))
+             .select("rental_id").distinct())
+    return (log.filter(F.col("action") == "book")
+            .select((F.col("request_id") + offset).alias("rental_id"), F.col("car_id").alias("booked_car"))
+            .join(named, "rental_id", "left_semi").dropDuplicates(["rental_id"]))
+
+
+def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame, open_stored: DataFrame,
+            booked: DataFrame, offset: int) -> DataFrame:
     """Attach to each request what its car's state machine needs from the
-    stored tables, and the car it is routed to: a closing request goes to
-    the car of the open stored rental it names (else the car it carries), a
-    booking to the car it asks for. ``open_stored`` is ``open_rentals``."""
+    stored tables, the car it is routed to, and its outcome where no car's
+    state matters. ``open_stored`` is ``open_rentals``, ``booked`` is
+    ``named_bookings``."""
     known = customers.select(F.col("customer_id").alias("_cust"), F.lit(True).alias("_cust_ok"))
-    x = booking_checks(requests).join(open_stored, "rental_id", "left")
-    closing = F.col("action").isin("complete", "cancel")
-    x = x.withColumn("route", F.when(closing, F.coalesce("stored_car", "car_id"))
-                     .otherwise(F.col("car_id")))
-    car = cars.select(F.col("car_id").alias("route"), F.col("status").alias("_car_status"),
+    x = booking_checks(requests).join(open_stored, "rental_id", "left").join(booked, "rental_id", "left")
+    booking, closing = F.col("action") == "book", F.col("action").isin("complete", "cancel")
+    x = x.withColumn("concerns", F.when(closing, F.coalesce("stored_car", "booked_car"))
+                     .when(booking, F.col("car_id")))
+    car = cars.select(F.col("car_id").alias("concerns"), F.col("status").alias("_car_status"),
                       F.col("price_per_day").alias("_price"), F.lit(True).alias("_car"))
-    x = (x.join(car, "route", "left")
+    x = (x.join(car, "concerns", "left")
          .join(known, x["customer_id"] == known["_cust"], "left"))
+    decided = (F.when(booking & (F.col("check") != "ok"), F.col("check"))
+               .when(booking & F.col("_car").isNull(), "car_not_found")
+               .when(closing & F.col("_car").isNull(), "not_found")
+               .when(~booking & ~closing, "invalid_action"))
     return x.select(
-        "route", "request_id", "ts", "action", "customer_id", "car_id", "rental_id",
-        F.col("check"), F.col("days"),
+        F.when(decided.isNull(), F.col("concerns")).alias("route"),
+        F.when(decided.isNotNull(), F.pmod(F.xxhash64("request_id"), F.lit(SPARE_GROUPS))).alias("spare"),
+        decided.alias("decided"), "request_id", "ts", "action", "customer_id", "rental_id", "days",
         F.coalesce("_car", F.lit(False)).alias("car_known"),
         F.col("_car_status").alias("car_status"), F.col("_price").alias("price"),
         F.coalesce("_cust_ok", F.lit(False)).alias("customer_known"),
-        F.col("stored_car").isNotNull().alias("stored_here"),
         "owner", F.coalesce("owner_known", F.lit(False)).alias("owner_known"),
-        "stored_cost", F.col("stored_car").isNotNull().alias("stored_open"))
+        "stored_cost", F.col("stored_car").isNotNull().alias("stored_open"),
+        (F.col("request_id") + offset).alias("new_rental"))
 
 
 def car_state_machine():
@@ -102,7 +128,6 @@ def car_state_machine():
     import numpy as np
     import pandas as pd
 
-    actions = ACTIONS
     cost_limit = COST_LIMIT
 
     def none(v):
@@ -116,6 +141,13 @@ def car_state_machine():
         """State machine of one car over one micro-batch of its requests."""
         frames = list(batches)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if none(key[0]) is None:  # no car: the outcomes are decided
+            nothing = pd.array([None] * len(pdf), dtype="Int64")
+            yield pd.DataFrame({
+                "request_id": pdf["request_id"], "ts": pdf["ts"], "action": pdf["action"],
+                "outcome": pdf["decided"], "rental_id": nothing, "car_id": nothing,
+                "customer_id": nothing, "total_cost": None})
+            return
         order = np.lexsort((pdf["request_id"].to_numpy(), pdf["ts"].to_numpy()))
         col = {c: pdf[c].to_numpy()[order] for c in pdf.columns}
         rows = zip(*(col[c].tolist() for c in FIELDS))
@@ -125,19 +157,12 @@ def car_state_machine():
             st = {"status": none(col["car_status"][0]), "open": {}, "closed": []}
         closed = set(st["closed"])
         outcomes, rentals, owners, costs = [], [], [], []
-        for (request_id, action, customer_id, rental_id, check, days, car_known, price,
-             customer_known, stored_here, stored_open, stored_owner, owner_known,
-             stored_cost) in rows:
+        for (request_id, action, customer_id, rental_id, days, car_known, price, customer_known,
+             stored_open, stored_owner, owner_known, stored_cost, new_rental) in rows:
             outcome, rid, owner, cost = None, None, None, None
-            if action not in actions:
-                outcome = "invalid_action"
-            elif action == "book":
+            if action == "book":
                 price = none(price)
-                if check != "ok":
-                    outcome = check
-                elif not car_known:
-                    outcome = "car_not_found"
-                elif (st["status"] or "").lower() != "available":
+                if (st["status"] or "").lower() != "available":
                     outcome = "car_unavailable"
                 elif price is None:
                     outcome = "no_price"
@@ -146,7 +171,7 @@ def car_state_machine():
                 elif not customer_known:
                     outcome = "customer_not_found"
                 else:
-                    outcome, rid = "ok", int(request_id)
+                    outcome, rid = "ok", int(new_rental)
                     owner, cost = to_int(customer_id), Decimal(price) * int(days)
                     st["status"] = "Rented"
                     st["open"][str(rid)] = [owner, str(cost)]
@@ -157,7 +182,7 @@ def car_state_machine():
                 if mine is not None:
                     r_owner, r_cost, owner_ok, source = mine[0], Decimal(mine[1]), True, "stream"
                     is_open = True
-                elif target is not None and stored_here and stored_open and target not in closed:
+                elif target is not None and stored_open and target not in closed:
                     r_owner, r_cost = to_int(stored_owner), none(stored_cost)
                     owner_ok, source, is_open = bool(owner_known), "stored", True
                 else:
@@ -193,15 +218,13 @@ def car_state_machine():
 
 
 def rental_lifecycle(requests: DataFrame, cars: DataFrame, customers: DataFrame,
-                     open_stored: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming outcomes of the request stream ``requests``; ``open_stored``
-    is ``open_rentals`` of the stored tables."""
-    # Watermarks need a time-zone-aware column; the session runs in UTC, so
-    # the cast keeps the wall time.
-    deduped = (requests.withColumn("_event_time", F.col("ts").cast("timestamp"))
-               .withWatermark("_event_time", lateness)
-               .dropDuplicatesWithinWatermark(["request_id"]).drop("_event_time"))
-    prepared = prepare(deduped, cars, customers, open_stored)
-    return (prepared.groupBy("route")
+                     open_stored: DataFrame, booked: DataFrame, offset: int) -> DataFrame:
+    """Streaming outcomes of the request stream ``requests``.
+
+    Every request id is remembered, so that no row is ever too late; with
+    very many requests choose the RocksDB state store for the session.
+    """
+    prepared = prepare(requests.dropDuplicates(["request_id"]), cars, customers, open_stored, booked, offset)
+    return (prepared.groupBy("route", "spare")
             .applyInPandasWithState(car_state_machine(), OUTCOME, STATE, "append",
                                     GroupStateTimeout.NoTimeout))

@@ -1,44 +1,37 @@
 """Landing folders for file streams.
 
-Request logs arrive as files in a landing folder; a stream consumes the
-files in arrival order, a bounded number per micro-batch. ``land_in_order``
-lands an existing log as ``n_files`` consecutive time slices, one file
-each, written one after another, so arrival order follows (ts, id) order.
-Used to backfill a stream from a stored log.
+``land_in_order`` replays a stored log: it lands the log as consecutive time
+slices and runs the stream's job after each, as if the rows had just arrived.
+A slice has as many files as the log's own partitions give it, and its size,
+not the size of the log, bounds what one micro-batch holds.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _micros(ts: str):
-    return F.unix_micros(F.col(ts).cast("timestamp"))
+#: Rows of a slice that one micro-batch takes comfortably.
+SLICE_ROWS = 5_000_000
 
 
-def land_in_order(df: DataFrame, folder: str, n_files: int = 4, ts: str = "ts") -> str:
-    """Write ``df`` under ``folder`` as ``n_files`` slices of ``ts`` in time
-    order; returns the glob a file stream reads (``folder/*``)."""
-    qs = [i / n_files for i in range(1, n_files)]
-    # Kept for the quantiles and every slice, so the log is read once.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+def land_in_order(df: DataFrame, folder: str, job: Callable[[str], object], slice_rows: int = SLICE_ROWS,
+                  ts: str = "ts"):
+    """Land ``df`` in slices of about ``slice_rows`` rows, in order of ``ts``,
+    and call ``job`` with the folder's glob after each; returns its last result."""
+    slices = -(-df.count() // slice_rows) or 1
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
     cuts = []
-    if qs:
-        row = df.agg(F.percentile_approx(_micros(ts), qs, 10000).alias("q")).collect()[0]
-        cuts = sorted(set(row["q"] or []))
-    bounds = [None] + cuts + [None]
-    t = _micros(ts)
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t >= lo)
-        if hi is not None:
-            cond = cond & (t < hi)
-        if i == 0:
-            cond = cond | F.col(ts).isNull()
-        df.filter(cond).coalesce(1).write.parquet(f"{folder}/slice-{i:05d}")
-    df.unpersist()
-    return f"{folder}/*"
+    if slices > 1:
+        shares = [i / slices for i in range(1, slices)]
+        cuts = sorted(set(df.agg(F.percentile_approx(micros, shares, 10000)).first()[0] or []))
+    result = None
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        rows = df if low is None else df.filter(micros >= low)
+        if high is not None:
+            rows = rows.filter((micros < high) | F.col(ts).isNull() if low is None else micros < high)
+        rows.write.parquet(f"{folder}/slice-{i:05d}")
+        result = job(f"{folder}/*")
+    return result

@@ -288,14 +288,14 @@ def insert_ignore(folder):
 
 
 def lifecycle(folder, completions=None):
-    """The interleaved stream applied one request at a time. A closing
-    request concerns the car of the open stored rental it names (else the
-    car it carries); a rental the stream opened on that car takes precedence
-    over a stored one with the same id."""
+    """The interleaved stream applied one request at a time. A closing request
+    concerns the rental it names, whatever car it carries; a rental that the
+    stream opened has the largest stored id plus its request's id."""
     cars = {c["car_id"]: dict(c) for c in rows(folder, "cars")}
     customers = {c["customer_id"] for c in rows(folder, "customers")}
     stored = {r["rental_id"]: dict(r) for r in rows(folder, "rentals")}
-    opened = {}  # (car, rental_id) -> [owner, cost]
+    offset = max(stored, default=0)
+    opened = {}  # rental_id -> (car, owner, cost)
     closed = set()
     seen, reqs = set(), []
     for r in sorted(rows(folder, "rental_requests"), key=lambda r: (r["ts"], r["request_id"])):
@@ -331,20 +331,18 @@ def lifecycle(folder, completions=None):
             else:
                 oc = "ok"
                 status[q["car_id"]] = "Rented"
-                opened[(q["car_id"], q["request_id"])] = [q["customer_id"],
-                                                          car["price_per_day"] * (e - s).days]
-            out[q["request_id"]] = (a, oc, q["request_id"] if oc == "ok" else None)
+                opened[offset + q["request_id"]] = (q["car_id"], q["customer_id"],
+                                                    car["price_per_day"] * (e - s).days)
+            out[q["request_id"]] = (a, oc, offset + q["request_id"] if oc == "ok" else None)
             continue
         rid = q["rental_id"]
         st = stored.get(rid)
-        stored_open = (st is not None and st["car_id"] is not None
-                       and lower(st["status"]) == "ongoing")
-        route = st["car_id"] if stored_open else q["car_id"]
-        if (route, rid) in opened:
-            owner, cost = opened[(route, rid)]
+        if rid in opened:
+            route, owner, cost = opened[rid]
             known_owner, source = True, "stream"
         elif (st is not None and st["car_id"] is not None and lower(st["status"]) == "ongoing"
               and rid not in closed):
+            route = st["car_id"]
             owner, cost = st["customer_id"], st["total_cost"]
             known_owner, source = owner in customers, "stored"
         else:
@@ -362,7 +360,7 @@ def lifecycle(folder, completions=None):
             if a == "complete" and completions is not None:
                 completions.append((owner, cost))
             if source == "stream":
-                del opened[(route, rid)]
+                del opened[rid]
             else:
                 closed.add(rid)
         out[q["request_id"]] = (a, oc, rid if oc == "ok" else None)

@@ -81,11 +81,12 @@ def test_answer_rules(spark):
     # Made-up FAQ and chat messages for the test.
     kb = spark.createDataFrame(
         [(0, "how do I pay by card", "Use the checkout page."),
-         (1, "opening hours", ""),
+         (1, "opening hours", ""), (3, "Help me cancel my booking please", "Open your profile."), (4, "hey there", "Hello."),
          (2, None, "orphan answer")], "kb_id long, question string, answer string")
     msgs = spark.createDataFrame(
         [(1, "s", None), (2, "s", ""), (3, "s", "Pay by CARD?"), (4, "s", "opening hours"),
-         (5, "s", "zzz qqq")], "message_id long, session_id string, message string") \
+         (5, "s", "zzz qqq"), (6, "s", "asdfgh"), (7, "s", "thanks 👍"), (8, "s", "Help me fix my bike please"),
+         (9, "s", "how can I pay by card?"), (10, "s", "Help me cancel a booking please")], "message_id long, session_id string, message string") \
         .withColumn("ts", F.lit(None).cast("timestamp_ntz"))
     got = {r.message_id: (r.outcome, r.kb_id, r.reply)
            for r in retrieval.answer_messages(msgs, kb).collect()}
@@ -94,6 +95,7 @@ def test_answer_rules(spark):
     assert got[4][0] == "fallback" and got[4][1] == 1
     assert got[5][0] == "fallback"
     assert got[5][2] == retrieval.FALLBACK_REPLY
+    assert [got[i][0] for i in (6, 7, 8, 9, 10)] == ["fallback", "fallback", "fallback", "answered", "answered"]
 
 
 def test_hashing_vectors_are_unit_or_null(spark):

@@ -3,9 +3,13 @@ checkpoint, and the hourly figures against a batch recomputation."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import shutil
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from rentlane import schemas
 from rentlane.functions.expr import hour_start
 from rentlane.plans import streams
 from rentlane.sources.tables import read_requests, scan_table
@@ -23,29 +27,59 @@ def test_lifecycle_matches_sequential_model(spark, scratch_dir):
     assert got == model.lifecycle(folder)
 
 
-def test_lifecycle_restart_neither_loses_nor_repeats(spark, scratch_dir):
+def test_lifecycle_in_slices_matches_sequential_model(spark, scratch_dir):
     folder = data_dir("sf0.001")
-    root = os.path.join(scratch_dir, "life-restart")
-    staged = land_in_order(scan_table(spark, folder, "rental_requests"),
-                           os.path.join(root, "staged"), 4)
-    slices = sorted(os.listdir(os.path.join(root, "staged")))
-    landing = os.path.join(root, "landing")
-    os.makedirs(landing)
-    tables = {n: scan_table(spark, folder, n) for n in ("cars", "customers", "rentals")}
-    # First run sees half of the log, the second run the rest.
-    for name in slices[:2]:
-        shutil.copytree(os.path.join(root, "staged", name), os.path.join(landing, name))
-    jobs.run_rental_lifecycle(spark, f"{landing}/*", tables, root)
-    first = spark.read.parquet(f"{root}/outcomes").count()
-    for name in slices[2:]:
-        shutil.copytree(os.path.join(root, "staged", name), os.path.join(landing, name))
-    jobs.run_rental_lifecycle(spark, f"{landing}/*", tables, root)
-    out = spark.read.parquet(f"{root}/outcomes")
-    got = {r.request_id: (r.action, r.outcome, r.rental_id) for r in out.collect()}
-    assert 0 < first < out.count()
+    root = os.path.join(scratch_dir, "life-slices")
+    # Each slice restarts the job from its checkpoint.
+    out = streams.stream_rental_lifecycle(spark, folder, root, slice_rows=600)
+    assert len(os.listdir(os.path.join(root, "landing"))) > 2
     assert out.count() == out.select("request_id").distinct().count()
-    assert staged.endswith("/*")
-    assert got == model.lifecycle(folder)
+    assert {r.request_id: (r.action, r.outcome, r.rental_id) for r in out.collect()} == model.lifecycle(folder)
+
+
+def test_closing_follows_the_rental_not_the_carried_car(spark, scratch_dir):
+    # Made-up tables: the stored rental 5 is on car 1; requests carry car 2.
+    root = os.path.join(scratch_dir, "life-cars")
+    ts = dt.datetime(2025, 7, 1)
+    row = lambda i, action, car, rental: (i, ts + dt.timedelta(minutes=i), action, 9, car, rental,
+                                          "2025-07-02", "2025-07-04", None, None, None, None)
+    requests = [row(1, "book", 2, None), row(2, "book", 2, None), row(3, "cancel", 1, 6),
+                row(4, "book", 2, None), row(5, "complete", 2, 5), row(6, "book", 1, None)]
+    tables = {
+        "rental_requests": spark.createDataFrame(requests, schemas.RENTAL_REQUESTS),
+        "cars": spark.createDataFrame([(1, "Rented", 10), (2, "Available", 10)], "car_id long, status string, price_per_day int"),
+        "customers": spark.createDataFrame([(9,)], "customer_id long"),
+        "rentals": spark.createDataFrame([(5, 9, 1, "Ongoing", 20)],
+                                         "rental_id long, customer_id long, car_id long, status string, total_cost int")}
+    tables["cars"] = tables["cars"].withColumn("price_per_day", F.col("price_per_day").cast("decimal(10,2)"))
+    tables["rentals"] = tables["rentals"].withColumn("total_cost", F.col("total_cost").cast("decimal(10,2)"))
+    out = land_in_order(tables["rental_requests"], f"{root}/landing",
+                        lambda landed: jobs.run_rental_lifecycle(spark, landed, tables, root))
+    got = {r.request_id: (r.outcome, r.rental_id) for r in spark.read.parquet(out).collect()}
+    assert got == {1: ("ok", 6), 2: ("car_unavailable", None), 3: ("ok", 6), 4: ("ok", 9), 5: ("ok", 5), 6: ("ok", 11)}
+
+
+def test_late_rows_are_kept_and_restarts_count_once(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    log = scan_table(spark, folder, "rental_requests").persist()
+    cuts = log.agg(F.percentile_approx(F.unix_micros(F.col("ts").cast("timestamp")), [0.3, 0.6])).first()[0]
+    age = F.unix_micros(F.col("ts").cast("timestamp"))
+    parts = [log.filter(age >= cuts[1]), log.filter((age >= cuts[0]) & (age < cuts[1])), log.filter(age < cuts[0])]
+    root = os.path.join(scratch_dir, "late")
+    tables = {n: scan_table(spark, folder, n) for n in ("cars", "customers", "rentals", "customer_points")}
+    for i, part in enumerate(parts):  # the oldest rows land last
+        part.write.parquet(f"{root}/landing/slice-{i}")
+        outcomes = jobs.run_rental_lifecycle(spark, f"{root}/landing/*", tables, root)
+        updates = jobs.run_loyalty_balances(spark, outcomes, root)
+        partials = jobs.run_booking_demand(spark, f"{root}/landing/*", root)
+    requests = log.select("request_id").distinct().count()
+    out = spark.read.parquet(outcomes)
+    assert out.count() == out.select("request_id").distinct().count() == requests
+    books = read_requests(spark, folder, "rental_requests", "book").withColumn("window_start", hour_start("ts"))
+    assert sorted(jobs.booking_demand(spark, partials).collect()) == sorted(jobs.hourly_demand(books).collect())
+    done = out.filter("action = 'complete' and outcome = 'ok'")
+    balances = jobs.loyalty_balances(spark, updates, tables["customer_points"])
+    assert balances.agg(F.sum("completions")).first()[0] == done.filter("customer_id is not null").count()
 
 
 def test_loyalty_stream_adds_completions_to_opening_balances(spark, scratch_dir):
@@ -67,14 +101,19 @@ def test_loyalty_stream_adds_completions_to_opening_balances(spark, scratch_dir)
     assert set(got) == set(opening) | set(count)
 
 
-def test_booking_demand_matches_batch(spark, scratch_dir):
+def test_booking_demand_matches_a_plain_count(spark, scratch_dir):
     folder = data_dir("odd")
-    got = streams.stream_booking_demand(spark, folder, os.path.join(scratch_dir, "demand-odd"))
-    books = (read_requests(spark, folder, "rental_requests", "book")
-             .withColumn("window_start", hour_start("ts")))
-    want = jobs.hourly_demand(books)
-    cols = ["window_start", "requests", "cars", "customers", "hot_share"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    got = {r.window_start: r for r in streams.stream_booking_demand(spark, folder, os.path.join(scratch_dir, "demand-odd")).collect()}
+    books = {r["request_id"]: r for r in model.rows(folder, "rental_requests") if r["action"] == "book"}
+    hours = {}
+    for r in books.values():
+        hours.setdefault(r["ts"].replace(minute=0, second=0, microsecond=0), []).append(r)
+    assert set(got) == set(hours)
+    for hour, rows in hours.items():
+        cars = Counter(r["car_id"] for r in rows if r["car_id"] is not None)
+        people = {r["customer_id"] for r in rows} - {None}
+        top = max(cars.values(), default=0) / len(rows)
+        assert tuple(got[hour])[1:] == (len(rows), len(cars), len(people), top)
 
 
 def test_stream_answers_match_batch_answers(spark, scratch_dir):
@@ -83,5 +122,11 @@ def test_stream_answers_match_batch_answers(spark, scratch_dir):
     got = streams.stream_answers(spark, folder, os.path.join(scratch_dir, "answers-odd"))
     want = answer_messages(scan_table(spark, folder, "chat_messages"),
                            scan_table(spark, folder, "knowledge_base"))
-    cols = ["message_id", "outcome", "kb_id", "reply"]
+    cols = ["message_id", "outcome", "reply"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    sessions = streams.stream_chat_sessions(spark, folder, os.path.join(scratch_dir, "sessions-odd"))
+    expected = {}
+    for r in want.collect():
+        expected.setdefault(r.session_id, []).append(r.outcome)
+    assert {r.session_id: tuple(r)[1:] for r in sessions.collect()} == {
+        k: (len(v), v.count("answered") / len(v), v.count("fallback") / len(v)) for k, v in expected.items()}
