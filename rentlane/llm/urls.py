@@ -73,7 +73,7 @@ def fit(labelled: DataFrame, columns: int = 1 << 16) -> PipelineModel:
     return PipelineModel([terms, model])
 
 
-def judge(urls: DataFrame, block: list[str], allow: list[str], labelled: DataFrame, threshold: float = 0.5,
+def judge(urls: DataFrame, block: list[str], allow: list[str], labelled: DataFrame, threshold: float = 0.4,
           id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Allow or block every URL.
 
