@@ -166,7 +166,7 @@ def repeated_in_block(key: np.ndarray, contents: list[bytes], windows: np.ndarra
 
 
 def drop_repeated_phrases(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop every word that lies in a run of ``width`` words (2 to 120) which
+    """Drop every word that lies in a run of ``width`` words which
     also begins anywhere else, in the same document or another.
 
     Words are runs of anything but ASCII white space, compared as they are;

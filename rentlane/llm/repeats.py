@@ -21,13 +21,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import chunks, mixed, text_bytes
 
-#: Bytes of windows that are compared at once, unless one key has more.
-BLOCK_BYTES = 1_000_000
+#: Bytes of windows that are compared at once, unless one key has more. Small
+#: blocks stay in a processor's cache.
+BLOCK_BYTES = 300_000
+#: Rows that are added to a block at once.
+STEP_ROWS = 2000
 
 
 @dataclass
@@ -53,8 +57,9 @@ Cut = Callable[[list[bytes]], Anchors]
 Compare = Callable[[np.ndarray, list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 
-def repeated_keys(rows: DataFrame, cut: Cut) -> DataFrame:
-    """Per ``row_id``, the anchor keys (``keys``) that occur elsewhere too."""
+def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
+    """Per ``row_id``, the anchor keys (``keys``) that occur elsewhere too;
+    with ``across`` in another text."""
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "settled", "keys", "rows"]
 
@@ -66,12 +71,16 @@ def repeated_keys(rows: DataFrame, cut: Cut) -> DataFrame:
             texts, ids = text_bytes(batch.column("text")), np.asarray(batch.column("row_id")).view(np.uint64)
             parts = [(a.key, ids[part][a.row]) for part in chunks(texts) for a in [cut(texts[part])]]
             key, row = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, np.uint64),) * 2
+            if across:  # one of each key and text is enough
+                _, one = np.unique(key ^ mixed(row), return_index=True)
+                one.sort()
+                key, row = key[one], row[one]
             order = np.argsort(key)
-            key, row = key[order], row[order]
-            first = np.ones(len(key), bool)
-            first[1:] = key[1:] != key[:-1]
-            again = ~first
-            again[:-1] |= ~first[1:]
+            new = np.ones(len(key), bool)
+            new[1:] = key[order[1:]] != key[order[:-1]]
+            first, again = np.zeros(len(key), bool), np.zeros(len(key), bool)
+            first[order[new]] = True
+            again[order] = ~new | np.append(~new[1:], False)[:len(key)]
             # A key that the batch has twice is settled; one of it is sent on.
             for settled, chosen, place in ((False, first, key), (True, again, row)):
                 bucket = (mixed(place[chosen]) % np.uint64(buckets)).astype(np.int64)
@@ -116,10 +125,10 @@ def repeated_keys(rows: DataFrame, cut: Cut) -> DataFrame:
 def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, across: bool) -> DataFrame:
     """Per ``row_id``, the spans that repeated windows of ``width`` cover.
 
-    A span is a long: its start times 256 plus its length. ``across`` counts
+    A span is a long: its start times 2**31 plus its length. ``across`` counts
     only repeats of a document with a smaller id; else any other place counts.
     """
-    shape = "key long, row_id long, doc_id long, start long, windows int, content binary"
+    shape = "key long, row_id long, doc_id long, start long, windows long, content binary"
     names = [x.split()[0] for x in shape.split(", ")]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +156,22 @@ def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, acro
                 witness[order[first]] = True
                 sent = np.flatnonzero(~settled | witness)
                 done = np.flatnonzero(settled)
-                for rows_, keys, what in ((sent, key[sent], content.take(pa.array(sent))),
-                                          (done, row[done] + start[done], pa.nulls(len(done), pa.binary()))):
+                # Runs of settled windows that follow one another go on as one.
+                place = a.row[chosen][done]
+                joined = np.zeros(len(done), bool)
+                joined[1:] = (place[1:] == place[:-1]) & (start[done[1:]] == (start + windows)[done[:-1]])
+                head = np.flatnonzero(~joined)
+                total = np.add.reduceat(windows[done], head) if len(head) else head
+                done = done[head]
+                for rows_, keys, count, what in (
+                        (sent, key[sent], windows[sent], content.take(pa.array(sent))),
+                        (done, row[done] + start[done], total, pa.nulls(len(done), pa.binary()))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys), pa.array(row[rows_]), pa.array(doc[rows_]), pa.array(start[rows_], pa.int64()),
-                         pa.array(windows[rows_], pa.int32()), what], names)
+                         pa.array(count, pa.int64()), what], names)
 
     def spans(row: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(start * 256 + windows + width - 1)], ["row_id", "span"])
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array((start << 31) + windows + width - 1)], ["row_id", "span"])
 
     def solve(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
@@ -177,21 +194,21 @@ def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, acro
                 done = batch.filter(pa.array(settled))
                 yield spans(*(np.asarray(done.column(c)).astype(np.int64) for c in ("row_id", "start", "windows")))
             batch = batch.filter(pa.array(~settled))
-            if not len(batch):
-                continue
-            held.append(batch)
-            size += batch.column("content").nbytes
-            last = np.asarray(batch.column("key"))
-            if size >= BLOCK_BYTES and last[0] != last[-1]:
-                # Keys come in order: all but the last one are complete.
-                cut_at = int(np.searchsorted(last, last[-1]))
-                held[-1] = batch.slice(0, cut_at)
-                yield solve(held)
-                held, size = [batch.slice(cut_at)], 0
+            for at in range(0, len(batch), STEP_ROWS):
+                part = batch.slice(at, STEP_ROWS)
+                held.append(part)
+                size += 8 * len(part) + pc.sum(pc.binary_length(part.column("content"))).as_py()
+                key = np.asarray(part.column("key"))
+                if size >= BLOCK_BYTES and key[0] != key[-1]:
+                    # Keys come in order: all but the last one are complete.
+                    whole = int(np.searchsorted(key, key[-1]))
+                    held[-1] = part.slice(0, whole)
+                    yield solve(held)
+                    held, size = [part.slice(whole)], 0
         if held:
             yield solve(held)
 
-    known = rows.join(repeated_keys(rows, cut), "row_id")
+    known = rows.join(repeated_keys(rows, cut, across), "row_id")
     return (known.mapInArrow(send, shape).repartition("key").sortWithinPartitions("key")
             .mapInArrow(receive, "row_id long, span long")
             .groupBy("row_id").agg(F.collect_list("span").alias("spans")))
@@ -201,6 +218,6 @@ def covered(spans: list[int] | None, size: int) -> np.ndarray:
     """A flag for each place of a text that some span covers."""
     depth = np.zeros(size + 1, np.int64)
     s = np.array(spans or [], np.int64)
-    np.add.at(depth, s >> 8, 1)
-    np.add.at(depth, (s >> 8) + (s & 255), -1)
+    np.add.at(depth, s >> 31, 1)
+    np.add.at(depth, (s >> 31) + (s & (1 << 31) - 1), -1)
     return np.cumsum(depth[:-1]) > 0

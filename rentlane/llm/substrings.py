@@ -111,23 +111,36 @@ def told_apart(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
 
 
 def in_smaller_document(contents: list[bytes], windows: np.ndarray, doc: np.ndarray, least: int) -> np.ndarray:
-    """Which windows also begin in a document with a smaller id."""
-    text = np.frombuffer(b"".join(contents), np.uint8)
+    """Which windows also begin in a document with a smaller id.
+
+    Equal contents are laid down once, with the smallest of their documents.
+    """
+    kinds = pa.array(contents, pa.binary()).dictionary_encode()
+    kind = np.asarray(kinds.indices)
+    distinct = kinds.dictionary.to_pylist()
+    text = np.frombuffer(b"".join(distinct), np.uint8)
+    owner = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(owner, kind, doc)
+    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+    own = sizes - least + 1
+    before = np.cumsum(own) - own
+    run = np.repeat(np.arange(len(own)), own)
+    place = np.arange(len(run)) + (np.cumsum(sizes) - sizes - before)[run]
+
     order = rotation_order(text, least)
-    group = np.cumsum(told_apart(text, order, least)) - 1
-    sizes = windows + least - 1
-    run = np.repeat(np.arange(len(windows)), windows)
-    place = np.arange(len(run)) + (np.cumsum(sizes) - sizes - (np.cumsum(windows) - windows))[run]
     group_of = np.empty(len(text), np.int64)
-    group_of[order] = group
-    mine = group_of[place]
+    group_of[order] = np.cumsum(told_apart(text, order, least)) - 1
+    group = group_of[place]
     smallest = np.full(len(text), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, mine, doc[run])
-    return smallest[mine] < doc[run]
+    np.minimum.at(smallest, group, owner[run])
+
+    occurrence = np.repeat(np.arange(len(windows)), windows)
+    turn = np.arange(len(occurrence)) - (np.cumsum(windows) - windows)[occurrence]
+    return smallest[group[before[kind[occurrence]] + turn]] < doc[occurrence]
 
 
 def drop_repeated_substrings(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop every byte that lies in a string of ``least`` bytes (16 to 135)
+    """Drop every byte that lies in a string of ``least`` bytes (16 or more)
     which also begins in a document with a smaller id.
 
     Texts are UTF-8 bytes, matches do not cross documents, and all strings are
