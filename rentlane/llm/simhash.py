@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,6 +26,8 @@ from .components import components
 
 #: Members of a block beyond which it is dealt out again by further bits.
 BLOCK_MEMBERS = 8192
+#: Fingerprints that share an index; small blocks are put together.
+INDEX_MEMBERS = 2048
 LEAF, FAN_OUT = 16, 8
 
 
@@ -133,9 +134,30 @@ def close_links(prints: DataFrame, most: int, block_members: int = BLOCK_MEMBERS
     signed = lambda m: m - (1 << 64) if m >> 63 else m
     link = "a long, b long"
 
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        a, b = links_in_block(block["fingerprint"].to_numpy().view(np.uint64), block["node"].to_numpy(), most)
-        return pd.DataFrame({"a": a, "b": b})
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come block by block. Any close pair is a link, so several small
+        # blocks may share one index.
+        held, size = [], 0
+        for batch in batches:
+            columns = [np.asarray(batch.column(c)) for c in ("fingerprint", "node", "mask", "value")]
+            for at in range(0, len(batch), INDEX_MEMBERS):
+                part = [c[at:at + INDEX_MEMBERS] for c in columns]
+                held.append(part)
+                size += len(part[0])
+                same = (part[2] == part[2][-1]) & (part[3] == part[3][-1])
+                if size >= INDEX_MEMBERS and not same.all():
+                    whole = int(np.flatnonzero(~same)[-1]) + 1
+                    held[-1] = [c[:whole] for c in part]
+                    yield index(held)
+                    held = [[c[whole:] for c in part]]
+                    size = len(held[0][0])
+        if held:
+            yield index(held)
+
+    def index(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        values, first = np.unique(np.concatenate([h[0] for h in held]), return_index=True)
+        a, b = links_in_block(values.view(np.uint64), np.concatenate([h[1] for h in held])[first], most)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     found = None
     masks = _parts(0, most + 1)
@@ -145,7 +167,8 @@ def close_links(prints: DataFrame, most: int, block_members: int = BLOCK_MEMBERS
         sizes = stored(left.groupBy("mask", "value").count().where(F.col("count") > block_members), "large-blocks")
         any_large = not sizes.isEmpty() and min(64 - m.bit_count() for m in masks) > 12
         small = left.join(sizes, ["mask", "value"], "left_anti") if any_large else left
-        links = small.groupBy("mask", "value").applyInPandas(search, link)
+        links = (small.select("fingerprint", "node", "mask", "value").repartition("mask", "value")
+                 .sortWithinPartitions("mask", "value").mapInArrow(search, link))
         found = links if found is None else found.unionByName(links)
         if not any_large:
             return found
