@@ -63,8 +63,10 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "settled", "keys", "rows"]
 
-    def lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values.view(np.int64)))
+    # A key travels as its lower half; the bucket stands for more of its bits.
+    # Keys that are alike by chance only bring more windows to compare.
+    def lists(values: np.ndarray, cuts: np.ndarray, kind: type) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values.astype(kind)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +91,7 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
                 cuts = np.append(at, len(order))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found, pa.int32()), pa.array(np.full(len(found), settled)),
-                     lists(key[chosen][order], cuts), lists(row[chosen][order], cuts)], names)
+                     lists(key[chosen][order], cuts, np.int32), lists(row[chosen][order], cuts, np.int64)], names)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -97,28 +99,29 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
             settled = batch.column("settled").to_numpy(zero_copy_only=False)
             for done in (False, True):
                 part = batch.filter(pa.array(settled == done))
-                key, row = (np.asarray(part.column(c).flatten()).view(np.uint64) for c in ("keys", "rows"))
+                key, row = (np.asarray(part.column(c).flatten()) for c in ("keys", "rows"))
                 if done:
                     yield from answer(key, row)
                 else:
-                    held.append((key, row))
+                    bucket = np.repeat(np.asarray(part.column("bucket")).astype(np.int64), np.asarray(pc.list_value_length(part.column("keys"))))
+                    held.append((bucket << 32 | key.view(np.uint32), row))
         if held:
             key, row = (np.concatenate(x) for x in zip(*held, strict=True))
             order = np.argsort(key)
             key, row = key[order], row[order]
             same = key[1:] == key[:-1]
             again = np.append(same, False) | np.insert(same, 0, False) if len(key) else np.empty(0, bool)
-            yield from answer(key[again], row[again])
+            yield from answer(key[again].astype(np.int32), row[again])
 
     def answer(key: np.ndarray, row: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.argsort(row, kind="stable")
         found, at = np.unique(row[order], return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), lists(key[order], np.append(at, len(order)))],
+        yield pa.RecordBatch.from_arrays([pa.array(found), lists(key[order], np.append(at, len(order)), np.int32)],
                                          ["row_id", "keys"])
 
     return (rows.select("row_id", "text")
-            .mapInArrow(send, "bucket int, settled boolean, keys array<long>, rows array<long>")
-            .repartition("bucket").mapInArrow(match, "row_id long, keys array<long>")
+            .mapInArrow(send, "bucket int, settled boolean, keys array<int>, rows array<long>")
+            .repartition("bucket").mapInArrow(match, "row_id long, keys array<int>")
             .groupBy("row_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
 
 
@@ -137,8 +140,8 @@ def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, acro
             ids, docs = (np.asarray(batch.column(c)) for c in ("row_id", "doc_id"))
             for part in chunks(texts):
                 a = cut(texts[part])
-                left = np.asarray(known.slice(part.start, part.stop - part.start).flatten()).view(np.uint64)
-                chosen = np.flatnonzero(np.isin(a.key, left))
+                left = np.asarray(known.slice(part.start, part.stop - part.start).flatten())
+                chosen = np.flatnonzero(np.isin(a.key.astype(np.int32), left))
                 content = pa.array(a.content(chosen), pa.binary())
                 doc, row, key = docs[part][a.row[chosen]], ids[part][a.row[chosen]], a.key[chosen].view(np.int64)
                 start, windows = a.start[chosen], a.windows[chosen]
