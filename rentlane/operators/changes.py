@@ -367,10 +367,7 @@ def book_rentals(tables: dict[str, DataFrame], requests: DataFrame,
     request after a car's winner is car_unavailable.
     """
     cars, customers, rentals = tables["cars"], tables["customers"], tables["rentals"]
-    r = booking_checks(requests)
-    if policy == "checkout":
-        r = r.withColumn("check", F.when(F.col("check") == "invalid_range", "ok")
-                         .otherwise(F.col("check")))
+    r = booking_checks(requests, policy)
     car = cars.select("car_id", F.col("status").alias("_car_status"),
                       F.col("price_per_day").alias("_price"), F.lit(True).alias("_car"))
     r = r.join(car, "car_id", "left")

@@ -1,29 +1,30 @@
-"""Overlapping rentals of one car without comparing rentals pairwise.
-
-Rental j overlaps rental i (both on one car, days [s, e), end excluded)
-exactly when either
-  (a) j covers i's first day: s_j <= s_i < e_j, or
-  (b) j starts strictly inside i: s_i < s_j < e_i.
-The two cases are disjoint, so counts add up and minima combine.
-
-Both are answered with a dyadic (segment-tree) decomposition of the day
-axis. For (a), every rental is filed under the O(log D) maximal dyadic
-blocks that tile its days; the rentals covering a day are exactly those
-filed under the day's O(log D) ancestors. For (b), every start day is
-counted in its ancestors, and the open range (s_i, e_i) is tiled by
-O(log D) blocks. Each rental therefore meets O(log D) aggregated blocks by
-equi-joins on (car, level, block): no pair of rentals is ever emitted, and
-a car with a third of all rentals is spread over thousands of blocks.
+"""Rentals and booking requests whose days meet, without comparing them pairwise.
+
+Interval j meets interval i (days [s, e), end excluded) exactly when either
+  (a) j starts earlier and covers i's first day: s_j < s_i < e_j, or
+  (b) j starts on one of i's days: s_i <= s_j < e_i.
+The two cases are disjoint, so counts add up and smallest ids combine.
+
+Equal intervals of one car are first put together, with their number and their
+smallest id. What is left for a car is bounded by the calendar, however many
+rentals it has. Both cases are then answered with a dyadic (segment-tree)
+decomposition of the day axis. For (a), an interval is filed under the O(log D)
+largest dyadic blocks that tile its days after the first; those that cover a
+day are exactly those filed under the day's O(log D) ancestors, where D is the
+longest interval. For (b), an interval is filed under the ancestors of its first
+day, and i's days are tiled.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import ci_equals
+from .quality import booking_checks
+
+#: What makes two intervals equal.
+INTERVAL = ["car_id", "start", "end"]
 
 
 def _levels(L: int) -> Column:
@@ -31,12 +32,12 @@ def _levels(L: int) -> Column:
 
 
 def _block(p: Column, level: Column) -> Column:
-    """Index of the level-``level`` block holding day ``p`` (p >= 0)."""
+    """Index of the level-``level`` block holding day ``p``."""
     return F.floor(p / F.pow(F.lit(2.0), level)).cast("long")
 
 
 def _ancestors(p: Column, L: int) -> Column:
-    """(level, block) of every dyadic block containing day ``p``."""
+    """(level, block) of every dyadic block up to level ``L`` containing day ``p``."""
     return F.transform(_levels(L), lambda l: F.struct(
         l.alias("lvl"), _block(p, l).alias("blk")))
 
@@ -54,6 +55,41 @@ def _tiling(lo: Column, hi: Column, L: int) -> Column:
     return F.filter(F.flatten(F.transform(_levels(L), per_level)), lambda x: x.isNotNull())
 
 
+def _tagged(blocks: Column, case: str) -> Column:
+    return F.transform(blocks, lambda b: F.struct(F.lit(case).alias("case"), b["lvl"].alias("lvl"), b["blk"].alias("blk")))
+
+
+def _meeting(asked: DataFrame, filed: DataFrame, same_start: bool = True) -> DataFrame:
+    """Per distinct ``asked`` interval that shares a day with ``filed`` ones:
+    their number (``n``) and smallest id (``first``). Without ``same_start``,
+    those that start on the same day do not count."""
+    longest = asked.select("start", "end").union(filed.select("start", "end")) \
+        .agg(F.max(F.datediff("end", "start"))).collect()[0][0]
+    levels = (longest or 1).bit_length() - 1  # no larger block fits into any interval
+    s, e = (F.unix_date(c).cast("long") for c in ("start", "end"))
+    node = ["car_id", "case", "lvl", "blk"]
+    nodes = (filed.groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+             .select("car_id", "n", "first", F.explode(F.concat(
+                 _tagged(_tiling(s + 1, e, levels), "covers"), _tagged(_ancestors(s, levels), "starts"))).alias("_b"))
+             .select("car_id", "_b.*", "n", "first")
+             .groupBy(*node).agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+    return (asked.select(*INTERVAL).distinct()
+            .select(*INTERVAL, F.explode(F.concat(
+                _tagged(_ancestors(s, levels), "covers"),
+                _tagged(_tiling(s if same_start else s + 1, e, levels), "starts"))).alias("_b"))
+            .select(*INTERVAL, "_b.*").join(nodes, node)
+            .groupBy(*INTERVAL).agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+
+
+def _held_days(rentals: DataFrame) -> DataFrame:
+    """Id and interval of the rentals that hold their car for at least a day:
+    those with a car and both dates that are not Cancelled (null counts)."""
+    return (rentals.filter(F.col("car_id").isNotNull() & (F.col("end_date") > F.col("start_date"))
+                           & F.coalesce(~ci_equals("status", "Cancelled"), F.lit(True)))
+            .select(F.col("rental_id").alias("id"), "car_id", F.col("start_date").alias("start"),
+                    F.col("end_date").alias("end")))
+
+
 def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     """Rentals sharing at least one day with another non-cancelled rental of
     the same car: the number of such rentals and the smallest of their ids.
@@ -61,91 +97,21 @@ def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     Counted rentals have a car, both dates, end after start, and a status
     other than Cancelled (null included). Orphan car ids count.
     """
-    r = (rentals.filter(F.col("car_id").isNotNull() & F.col("start_date").isNotNull()
-                        & F.col("end_date").isNotNull() & (F.col("end_date") > F.col("start_date"))
-                        & F.coalesce(~ci_equals("status", "Cancelled"), F.lit(True)))
-         .select("rental_id", "car_id", "start_date", "end_date"))
-    bounds = r.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
-        return rentals.sparkSession.createDataFrame(
-            [], "rental_id bigint, car_id bigint, overlaps bigint, first_conflict bigint")
-    span = (bounds["hi"] - bounds["lo"]).days
-    L = max(1, math.ceil(math.log2(span + 2)))
-    origin = F.lit(bounds["lo"])
-    r = r.select("rental_id", "car_id",
-                 F.datediff("start_date", origin).cast("long").alias("s"),
-                 F.datediff("end_date", origin).cast("long").alias("e"))
-    key = ["car_id", "lvl", "blk"]
-
-    # (a) rentals filed under the blocks tiling their days.
-    filed = r.select("car_id", "rental_id", F.explode(_tiling(F.col("s"), F.col("e"), L)).alias("n")) \
-        .select("car_id", "rental_id", "n.lvl", "n.blk")
-    first = filed.groupBy(*key).agg(F.count(F.lit(1)).alias("cnt"), F.min("rental_id").alias("m1"))
-    second = (filed.join(first.select(*key, "m1"), key)
-              .filter(F.col("rental_id") > F.col("m1"))
-              .groupBy(*key).agg(F.min("rental_id").alias("m2")))
-    cover = first.join(second, key, "left")
-    at_start = (r.select("rental_id", "car_id", F.explode(_ancestors(F.col("s"), L)).alias("n"))
-                .select("rental_id", "car_id", "n.lvl", "n.blk")
-                .join(cover, key)
-                .groupBy("rental_id")
-                .agg((F.sum("cnt") - 1).alias("a_n"),
-                     F.min(F.when(F.col("m1") == F.col("rental_id"), F.col("m2"))
-                           .otherwise(F.col("m1"))).alias("a_min")))
-
-    # (b) start days counted in their ancestor blocks.
-    starts = (r.select("car_id", "rental_id", F.explode(_ancestors(F.col("s"), L)).alias("n"))
-              .select("car_id", "rental_id", "n.lvl", "n.blk")
-              .groupBy(*key).agg(F.count(F.lit(1)).alias("sn"), F.min("rental_id").alias("sm")))
-    inside = (r.select("rental_id", "car_id",
-                       F.explode(_tiling(F.col("s") + 1, F.col("e"), L)).alias("n"))
-              .select("rental_id", "car_id", "n.lvl", "n.blk")
-              .join(starts, key)
-              .groupBy("rental_id").agg(F.sum("sn").alias("b_n"), F.min("sm").alias("b_min")))
-
-    out = (r.select("rental_id", "car_id")
-           .join(at_start, "rental_id", "left").join(inside, "rental_id", "left"))
-    overlaps = F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))
-    return (out.select("rental_id", "car_id", overlaps.cast("bigint").alias("overlaps"),
-                       F.least("a_min", "b_min").alias("first_conflict"))
+    held = _held_days(rentals)
+    day = ["car_id", "start"]
+    # A rental starts on its own first day, so there the two smallest ids are needed.
+    place = F.row_number().over(Window.partitionBy(*day).orderBy("id"))
+    two = (held.withColumn("_place", place).filter(F.col("_place") <= 2)
+           .groupBy(*day).agg(F.min("id").alias("_id1"), F.max("id").alias("_id2")))
+    same = held.groupBy(*day).agg(F.count(F.lit(1)).alias("_same")).join(two, day)
+    other = F.when(F.col("_same") > 1, F.when(F.col("id") == F.col("_id1"), F.col("_id2")).otherwise(F.col("_id1")))
+    overlaps = F.coalesce("n", F.lit(0)) + F.col("_same") - 1
+    return (held.join(same, day).join(_meeting(held, held, same_start=False), INTERVAL, "left")
+            .select(F.col("id").alias("rental_id"), "car_id", overlaps.alias("overlaps"),
+                    F.least("first", other).alias("first_conflict"))
             .filter(F.col("overlaps") > 0))
 
 
-def interval_conflicts(left: DataFrame, right: DataFrame, key: str, left_id: str,
-                       right_id: str) -> DataFrame:
-    """For each ``left`` interval [start, end) the number of ``right``
-    intervals with the same ``key`` sharing at least one day, and the
-    smallest of their ids; left rows without any are dropped.
-
-    Both inputs have ``key``, their id, ``s`` and ``e`` (day numbers from a
-    common origin, s < e, s >= 0). Same decomposition as
-    ``overlapping_rentals``, across two tables instead of within one.
-    """
-    span = left.select(F.max("e").alias("m")).union(right.select(F.max("e"))) \
-        .agg(F.max("m")).collect()[0][0]
-    L = max(1, math.ceil(math.log2((span or 0) + 2)))
-    node = [key, "lvl", "blk"]
-    # (a) right intervals covering the left start day.
-    cover = (right.select(key, right_id, F.explode(_tiling(F.col("s"), F.col("e"), L)).alias("n"))
-             .select(key, right_id, "n.lvl", "n.blk")
-             .groupBy(*node).agg(F.count(F.lit(1)).alias("cn"), F.min(right_id).alias("cm")))
-    a = (left.select(left_id, key, F.explode(_ancestors(F.col("s"), L)).alias("n"))
-         .select(left_id, key, "n.lvl", "n.blk").join(cover, node)
-         .groupBy(left_id).agg(F.sum("cn").alias("a_n"), F.min("cm").alias("a_min")))
-    # (b) right intervals starting strictly inside the left interval.
-    starts = (right.select(key, right_id, F.explode(_ancestors(F.col("s"), L)).alias("n"))
-              .select(key, right_id, "n.lvl", "n.blk")
-              .groupBy(*node).agg(F.count(F.lit(1)).alias("sn"), F.min(right_id).alias("sm")))
-    b = (left.select(left_id, key, F.explode(_tiling(F.col("s") + 1, F.col("e"), L)).alias("n"))
-         .select(left_id, key, "n.lvl", "n.blk").join(starts, node)
-         .groupBy(left_id).agg(F.sum("sn").alias("b_n"), F.min("sm").alias("b_min")))
-    out = left.select(left_id, key).join(a, left_id, "left").join(b, left_id, "left")
-    n = F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))
-    return (out.select(left_id, key, n.cast("bigint").alias("conflicts"),
-                       F.least("a_min", "b_min").alias("first_conflict"))
-            .filter(F.col("conflicts") > 0))
-
-
 def booking_conflicts(requests: DataFrame, rentals: DataFrame) -> DataFrame:
     """Valid booking requests whose days overlap a rental of the same car
     that is not cancelled: the number of such rentals and the smallest id.
@@ -153,26 +119,6 @@ def booking_conflicts(requests: DataFrame, rentals: DataFrame) -> DataFrame:
     Booking only checks the car's status flag, so these requests show where
     a calendar check would have refused or moved a booking.
     """
-    from .quality import booking_checks
-    req = (booking_checks(requests).filter(F.col("check") == "ok")
-           .select("request_id", "car_id", "start", "end"))
-    rent = (rentals.filter(F.col("car_id").isNotNull() & F.col("start_date").isNotNull()
-                           & F.col("end_date").isNotNull()
-                           & (F.col("end_date") > F.col("start_date"))
-                           & F.coalesce(~ci_equals("status", "Cancelled"), F.lit(True)))
-            .select("rental_id", "car_id", F.col("start_date").alias("start"),
-                    F.col("end_date").alias("end")))
-    lo = req.select(F.min("start").alias("m")).union(rent.select(F.min("start"))) \
-        .agg(F.min("m")).collect()[0][0]
-    if lo is None:
-        return requests.sparkSession.createDataFrame(
-            [], "request_id bigint, car_id bigint, start date, end date, conflicts bigint, "
-                "first_conflict bigint")
-    origin = F.lit(lo)
-
-    def days(df):
-        return (df.withColumn("s", F.datediff("start", origin).cast("long"))
-                  .withColumn("e", F.datediff("end", origin).cast("long")))
-    hits = interval_conflicts(days(req), days(rent), "car_id", "request_id", "rental_id")
-    return (req.join(hits.drop("car_id"), "request_id")
-            .select("request_id", "car_id", "start", "end", "conflicts", "first_conflict"))
+    asked = booking_checks(requests).filter(F.col("check") == "ok").select("request_id", *INTERVAL)
+    return (asked.join(_meeting(asked, _held_days(rentals)), INTERVAL)
+            .select("request_id", *INTERVAL, F.col("n").alias("conflicts"), F.col("first").alias("first_conflict")))

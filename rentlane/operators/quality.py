@@ -7,6 +7,7 @@ return their rows with a sorted ``violations`` array.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -130,26 +131,33 @@ def validate_cars(requests: DataFrame) -> DataFrame:
             .select("request_id", "action", sorted_violations(*checks).alias("violations")))
 
 
-def booking_checks(requests: DataFrame) -> DataFrame:
+def booking_checks(requests: DataFrame, policy: str = "strict", as_of: dt.date | None = None) -> DataFrame:
     """Booking requests with parsed dates, days and the first failed check.
 
-    ``check`` is missing_fields, invalid_date, invalid_range or ok.
+    ``check`` is missing_fields, invalid_date, past_date, invalid_range or ok.
+    Dates are past when they lie before ``as_of``, if that is given. The
+    ``checkout`` policy accepts zero or negative days, ``strict`` does not.
     """
+    if policy not in ("strict", "checkout"):
+        raise ValueError(f"unknown booking policy: {policy}")
     start = parse_form_date("start_date")
     end = parse_form_date("end_date")
     x = requests.withColumn("start", start).withColumn("end", end)
     days = F.datediff("end", "start")
+    past = F.least("start", "end") < F.lit(as_of).cast("date")
     check = (F.when(F.col("customer_id").isNull() | F.col("car_id").isNull()
                     | F.col("start_date").isNull() | F.col("end_date").isNull(), "missing_fields")
              .when(F.col("start").isNull() | F.col("end").isNull(), "invalid_date")
-             .when(days < 1, "invalid_range")
+             .when(past, "past_date")
+             .when((days < 1) & F.lit(policy == "strict"), "invalid_range")
              .otherwise("ok"))
     return x.withColumn("days", days).withColumn("check", check)
 
 
-def validate_bookings(requests: DataFrame) -> DataFrame:
-    """Booking requests: fields present, real dates, at least one day."""
-    return (booking_checks(requests.filter(F.col("action") == "book"))
+def validate_bookings(requests: DataFrame, policy: str = "strict", as_of: dt.date | None = None) -> DataFrame:
+    """Booking requests: fields present, real dates that are not past, at least
+    one day; see ``booking_checks``."""
+    return (booking_checks(requests.filter(F.col("action") == "book"), policy, as_of)
             .select("request_id", F.col("check").alias("outcome"), "start", "end", "days"))
 
 

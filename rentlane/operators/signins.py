@@ -1,8 +1,9 @@
-"""Reconciling the sign-in log with customer accounts.
+"""Reconciling the sign-in log with customer or admin accounts.
 
 Passwords are stored as unsalted lower-case hex SHA-256 digests; an attempt
-matches when its login equals an account e-mail ignoring case and its
-password hashes to that account's digest. Joining on the (login, digest)
+matches when its login equals an account's login name ignoring case and its
+password hashes to that account's digest. Customers sign in with their e-mail,
+admins with their username. Joining on the (login, digest)
 pair rather than the login alone keeps a login that is guessed at
 thousands of times spread over as many join keys.
 """
@@ -15,21 +16,25 @@ from pyspark.sql import functions as F
 from ..functions.expr import sha256_hex
 
 
-def with_account(attempts: DataFrame, customers: DataFrame) -> DataFrame:
-    """``attempts`` plus the matching ``customer_id`` (smallest if several)."""
-    accounts = (customers.filter(F.col("email").isNotNull() & F.col("password").isNotNull())
-                .groupBy(F.lower("email").alias("_login"), F.lower("password").alias("_digest"))
-                .agg(F.min("customer_id").alias("customer_id")))
+def with_account(attempts: DataFrame, accounts: DataFrame, key: str = "email",
+                 id_col: str = "customer_id") -> DataFrame:
+    """``attempts`` plus the matching account's ``id_col`` (smallest if several)."""
+    known = (accounts.filter(F.col(key).isNotNull() & F.col("password").isNotNull())
+             .groupBy(F.lower(key).alias("_login"), F.lower("password").alias("_digest"))
+             .agg(F.min(id_col).alias(id_col)))
     keyed = (attempts.withColumn("_login", F.lower("login"))
              .withColumn("_digest", sha256_hex("password")))
-    return keyed.join(accounts, ["_login", "_digest"], "left").drop("_login", "_digest")
+    return keyed.join(known, ["_login", "_digest"], "left").drop("_login", "_digest")
 
 
-def match_credentials(attempts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per attempt: the matching customer (smallest id if several) or null."""
-    return (with_account(attempts.select("attempt_id", "login", "password"), customers)
-            .select("attempt_id", "customer_id",
-                    F.col("customer_id").isNotNull().alias("success")))
+def match_credentials(attempts: DataFrame, accounts: DataFrame, key: str = "email",
+                      id_col: str = "customer_id") -> DataFrame:
+    """Per attempt: the matching account (smallest id if several) or null.
+
+    For admins, pass their table with ``key="username", id_col="admin_id"``.
+    """
+    return (with_account(attempts.select("attempt_id", "login", "password"), accounts, key, id_col)
+            .select("attempt_id", id_col, F.col(id_col).isNotNull().alias("success")))
 
 
 def failed_signins(attempts: DataFrame, customers: DataFrame) -> DataFrame:

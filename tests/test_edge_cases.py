@@ -136,3 +136,14 @@ def test_overlaps_counted_for_a_busy_car(spark):
         if others:
             brute[a[0]] = (len(others), min(others))
     assert got == brute
+
+
+def test_equal_rentals_of_one_car_all_overlap(spark):
+    d = dt.date(2025, 3, 1)
+    rows = [(i, 1, 7, d, d + dt.timedelta(days=2), None, None) for i in range(1, 301)]
+    rows.append((301, 1, 7, d + dt.timedelta(days=1), d + dt.timedelta(days=900), None, "Ongoing"))
+    rows.append((302, 1, 7, d + dt.timedelta(days=900), d + dt.timedelta(days=901), None, "Ongoing"))
+    got = {r.rental_id: (r.overlaps, r.first_conflict)
+           for r in overlapping_rentals(_rentals(spark, rows)).collect()}
+    assert got == {1: (300, 2), 301: (300, 1)} | {i: (300, 1) for i in range(2, 301)}
+    assert overlapping_rentals(_rentals(spark, [])).count() == 0

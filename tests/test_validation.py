@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from rentlane.functions.expr import sha256_hex
 from rentlane.operators.quality import validate_bookings, validate_cars, validate_customers
+from rentlane.operators.signins import match_credentials
 
 CUSTOMER = ("request_id long, action string, first_name string, last_name string, email string, "
             "phone string, address string, password string")
@@ -49,3 +53,31 @@ def test_booking_checks(spark):
     got = {r.request_id: (r.outcome, r.days) for r in validate_bookings(df).collect()}
     assert got == {1: ("ok", 1), 2: ("invalid_date", None), 3: ("invalid_range", 0),
                    4: ("missing_fields", None)}
+
+
+def test_bookings_before_the_given_day_are_refused(spark):
+    rows = [(1, "2025-06-10", "2025-06-12"), (2, "2025-06-09", "2025-06-12"),
+            (3, "2025-06-12", "2025-06-10"), (4, "2025-06-12", "2025-06-01"), (5, "2025-06-31", "2025-07-01")]
+    requests = spark.createDataFrame([(i, "book", 1, 1, a, b) for i, a, b in rows],
+                                     "request_id long, action string, customer_id long, car_id long, "
+                                     "start_date string, end_date string")
+
+    def outcomes(**options):
+        got = validate_bookings(requests, **options).orderBy("request_id").collect()
+        return [r.outcome for r in got]
+
+    today = dt.date(2025, 6, 10)
+    assert outcomes() == ["ok", "ok", "invalid_range", "invalid_range", "invalid_date"]
+    assert outcomes(as_of=today) == ["ok", "past_date", "invalid_range", "past_date", "invalid_date"]
+    assert outcomes(as_of=today, policy="checkout") == ["ok", "past_date", "ok", "past_date", "invalid_date"]
+
+
+def test_admins_sign_in_with_their_username(spark):
+    # Made-up accounts and passwords for the test.
+    admins = spark.createDataFrame([(1, "Desk", "open-1"), (2, "garage", "open-2"), (3, None, "open-3")],
+                                   "admin_id long, username string, password string") \
+        .withColumn("password", sha256_hex("password"))
+    attempts = spark.createDataFrame([(1, "desk", "open-1"), (2, "desk", "open-2"), (3, None, "open-3"),
+                                      (4, "garage ", "open-2")], "attempt_id long, login string, password string")
+    got = match_credentials(attempts, admins, "username", "admin_id").collect()
+    assert {tuple(r) for r in got} == {(1, 1, True), (2, None, False), (3, None, False), (4, None, False)}
