@@ -9,19 +9,17 @@ caller with a trained model passes ``pandas_encoder`` instead, which runs
 the model once per Arrow batch on the executors.
 
 Distances are squared Euclidean, computed in double precision. Search cuts
-the corpus into blocks of at most a few hundred vectors and the queries
-into blocks of a few thousand; every (corpus block, query block) pair is one
-cogroup that a NumPy kernel solves exactly, and the per-block winners are
-merged with a partial ``min`` aggregate. Nothing is collected to the driver
-and no group grows with the data. Approximate search is an inverted-file
-index: corpus vectors are filed under their nearest k-means centroid and
-each query is compared only with the vectors under its closest centroids.
+corpus and queries into blocks of bounded size; every (corpus block, query
+block) pair is one cogroup, and the winners of the blocks are merged with a
+partial ``min`` aggregate. A kernel first ranks a block's vectors by one matrix
+product, then measures the few that can be closest. Sentence vectors have many
+dimensions and little structure, so bounds from clusters exclude hardly any of
+them; a plain scan needs no index and no tuning.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,8 +127,6 @@ def pandas_encoder(encode: Callable, dim: int) -> Callable[[Column], Column]:
     import numpy as np
     import pandas as pd
 
-    from collections.abc import Iterator
-
     def _encode(batches):
         for texts in batches:
             vectors = np.asarray(encode(texts.fillna("").tolist()), dtype="float32")
@@ -150,188 +146,112 @@ def embed_texts(df: DataFrame, text_col: str, dim: int = 256,
     return df.withColumn(out_col, encoder(F.col(text_col)))
 
 
-_HITS = "qid long, d double, nid long, r int"
+#: Bytes of vectors in a block, counted in double precision.
+BLOCK_BYTES = 64 << 20
+#: Numbers that a kernel holds at once beside its two blocks.
+KERNEL_CELLS = 4_000_000
 
 
-def _block_top(top: int):
-    """Cogroup kernel: the ``top`` closest corpus vectors of one block for
-    each query of one query block, exact squared distances in float64.
+def _closest(finalists: int | None) -> Callable:
+    """Cogroup kernel: the closest vector of a corpus block for each query of a
+    query block.
 
-    Both sides are bounded (a corpus block and a query block), so the
-    distance matrix is computed in slices of at most a few MB.
+    A matrix product gives every distance up to a rounding error. Measured
+    again are all vectors that this error allows to be closest or, with
+    ``finalists``, that many of a ranking in single precision.
     """
     import numpy as np
-    import pandas as pd
-
-    def empty() -> pd.DataFrame:
-        return pd.DataFrame({"qid": [], "d": [], "nid": [], "r": []}).astype(
-            {"qid": "int64", "d": "float64", "nid": "int64", "r": "int32"})
-
-    def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        # Null vectors are dropped here rather than by a filter in the plan,
-        # which the optimizer would evaluate as a second copy of the encoder.
-        qdf = qdf[qdf["_qv"].notna()]
-        cdf = cdf[cdf["_cv"].notna()].sort_values("_cid")
-        if qdf.empty or cdf.empty:
-            return empty()
-        clen = cdf["_cv"].map(len).to_numpy()
-        qlen = qdf["_qv"].map(len).to_numpy()
-        for n in np.unique(qlen):
-            cm = cdf[clen == n]
-            if cm.empty:
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def by_length(block: pa.Table) -> Iterator[tuple]:
+        block = block.filter(pc.is_valid(block["v"]))
+        lengths = pc.list_value_length(block["v"]).to_numpy()
+        for n in np.unique(lengths).tolist():
+            part = block.filter(pa.array(lengths == n))
+            x = pc.list_flatten(part["v"]).to_numpy().astype("float64").reshape(len(part), n)
+            whole = np.isfinite(x).all(axis=1)
+            if whole.any():
+                yield n, part["id"].to_numpy()[whole], x[whole]
+
+    def candidates(q: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        c2 = (c * c).sum(axis=1)
+        if finalists:
+            rough = c2.astype("float32") - 2 * (q.astype("float32") @ c.astype("float32").T)
+            most = min(finalists, len(c))
+            best = np.argpartition(rough, most - 1, axis=1)[:, :most]
+            return np.repeat(np.arange(len(q)), most), best.ravel()
+        rough = c2 - 2 * (q @ c.T)
+        size = np.sqrt((q * q).sum(axis=1)) + np.sqrt(c2.max())
+        error = (q.shape[1] + 8) * np.finfo("float64").eps * size * size
+        return np.nonzero(rough <= (rough.min(axis=1) + 2 * error)[:, None])
+
+    def kernel(queries: pa.Table, corpus: pa.Table) -> pa.Table:
+        known = {n: (ids, x) for n, ids, x in by_length(corpus)}
+        found = [(np.empty(0, "int64"), np.empty(0), np.empty(0, "int64"))]
+        for n, qid, q in by_length(queries):
+            if n not in known:
                 continue
-            cids = cm["_cid"].to_numpy()
-            C = np.stack(cm["_cv"].to_numpy()).astype("float64")
-            qm = qdf[qlen == n]
-            qids = qm["_qid"].to_numpy()
-            Q = np.stack(qm["_qv"].to_numpy()).astype("float64")
-            k = min(top, len(cids))
-            step = max(1, int(4_000_000 // max(1, C.size)))
-            for i in range(0, len(qids), step):
-                diff = Q[i:i + step, None, :] - C[None, :, :]
-                d = np.einsum("qcd,qcd->qc", diff, diff)
-                order = np.argsort(d, axis=1, kind="stable")[:, :k]
-                rows = np.repeat(np.arange(order.shape[0]), k)
-                cols = order.reshape(-1)
-                out.append(pd.DataFrame({
-                    "qid": np.repeat(qids[i:i + step], k).astype("int64"),
-                    "d": d[rows, cols], "nid": cids[cols].astype("int64"),
-                    "r": np.tile(np.arange(k), order.shape[0]).astype("int32")}))
-        return pd.concat(out, ignore_index=True) if out else empty()
+            cid, c = known[n]
+            step = max(1, KERNEL_CELLS // len(c))
+            for at in range(0, len(q), step):
+                row, col = candidates(q[at:at + step], c)
+                row = row + at
+                few = max(1, KERNEL_CELLS // max(n, 1))
+                d = np.concatenate([((q[row[i:i + few]] - c[col[i:i + few]]) ** 2).sum(axis=1)
+                                    for i in range(0, len(row), few)])
+                order = np.lexsort((cid[col], d, row))
+                first = order[np.unique(row[order], return_index=True)[1]]
+                found.append((qid[row[first]], d[first], cid[col[first]]))
+        return pa.table(dict(zip(("query_id", "d", "id"), map(np.concatenate, zip(*found)))))
 
     return kernel
 
 
-def _probe_search(probes: DataFrame, corpus: DataFrame, top: int = 1,
-                  block_size: int = 512, query_block: int = 2048) -> DataFrame:
-    """Closest ``top`` corpus vectors per query among the lists it probes.
+def _search(queries: DataFrame, corpus: DataFrame, finalists: int | None, block_bytes: int) -> DataFrame:
+    def blocks(df: DataFrame) -> int:
+        numbers = df.agg(F.sum(F.size("v").cast("long"))).collect()[0][0] or 0
+        return max(1, -(-8 * numbers // block_bytes))
 
-    ``probes``: (qid, v, list) one row per query and probed list.
-    ``corpus``: (id, v, list). Each list is cut into blocks of about
-    ``block_size`` vectors and the queries probing a list into blocks of
-    about ``query_block``; every (corpus block, query block) pair is one
-    bounded cogroup, so neither a crowded list nor a popular one lands in a
-    single task. Returns qid, d, nid ordered candidates (r = rank).
-    """
-    live = corpus.filter(F.col("v").isNotNull())
-    sizes = live.groupBy("list").agg(F.count(F.lit(1)).alias("_n"))
-    asks = probes.groupBy("list").agg(F.count(F.lit(1)).alias("_q"))
-    # One row per list: bounded by the number of lists.
-    shape = (sizes.join(asks, "list")
-             .select("list", F.ceil(F.col("_n") / block_size).cast("int").alias("_parts"),
-                     F.ceil(F.col("_q") / query_block).cast("int").alias("_qblocks")))
-    shape = F.broadcast(shape)
-    c = (live.join(shape, "list")
-         .withColumn("_part", F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int"))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qblocks") - 1)))
-         .select("list", "_part", "_qb", F.col("id").alias("_cid"), F.col("v").alias("_cv")))
-    q = (probes.join(shape, "list")
-         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-         .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_qblocks")).cast("int"))
-         .select("list", "_part", "_qb", F.col("qid").alias("_qid"), F.col("v").alias("_qv")))
-    keys = ["list", "_part", "_qb"]
-    hits = q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInPandas(_block_top(top), _HITS)
-    if top == 1:
-        return (hits.groupBy("qid").agg(F.min(F.struct("d", "nid")).alias("_b"))
-                .select("qid", F.col("_b.d").alias("d"), F.col("_b.nid").alias("nid"),
-                        F.lit(0).alias("r")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("qid").orderBy("d", "nid")
-    return (hits.withColumn("r", F.row_number().over(w) - 1).filter(F.col("r") < top))
-
-
-def _as_result(queries: DataFrame, best: DataFrame) -> DataFrame:
-    return (queries.select(F.col("id").alias("query_id"))
-            .join(best.select(F.col("qid").alias("query_id"), F.col("nid").alias("neighbor_id"),
-                              F.col("d").alias("distance")), "query_id", "left"))
-
-
-def nearest_neighbor(queries: DataFrame, corpus: DataFrame, block_size: int = 512,
-                     query_block: int = 2048) -> DataFrame:
+    def cut(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        """``df`` in ``n_own`` blocks, each copied for every block of the other side."""
+        return df.select(F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other),
+                         F.col("id").cast("long").alias("id"), "v")
+
+    queries, corpus = (df.select("id", "v") for df in (queries, corpus))
+    asked, known = (df.filter(F.col("v").isNotNull()) for df in (queries, corpus))
+    n_asked, n_known = blocks(asked), blocks(known)
+    pair = ["q_block", "c_block"]
+    hits = (cut(asked, "q_block", n_asked, "c_block", n_known).groupBy(*pair)
+            .cogroup(cut(known, "c_block", n_known, "q_block", n_asked).groupBy(*pair))
+            .applyInArrow(_closest(finalists), "query_id long, d double, id long"))
+    best = hits.groupBy("query_id").agg(F.min(F.struct("d", "id")).alias("best"))
+    return (queries.select(F.col("id").alias("query_id")).join(best, "query_id", "left")
+            .select("query_id", F.col("best.id").alias("neighbor_id"), F.col("best.d").alias("distance")))
+
+
+def nearest_neighbor(queries: DataFrame, corpus: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exact nearest corpus vector per query by squared distance.
 
     ``queries`` and ``corpus`` have columns ``id`` and ``v``. Only corpus
-    vectors of the query's length count; ties go to the lower id. Queries
-    with a null vector or no comparable corpus vector get nulls. Every
-    query is compared with every corpus block, each pair of blocks in its
-    own bounded task. Returns query_id, neighbor_id, distance.
+    vectors of the query's length count; ties go to the lower id. Vectors that
+    are null or hold a null, NaN or infinite number match nothing. Queries
+    without a match get nulls. Returns query_id, neighbor_id, distance.
     """
-    probes = queries.select(F.col("id").alias("qid"), "v", F.lit(0).alias("list"))
-    corpus = corpus.select("id", "v", F.lit(0).alias("list"))
-    best = _probe_search(probes, corpus, 1, block_size, query_block)
-    return _as_result(queries, best)
+    return _search(queries, corpus, None, block_bytes)
 
 
-def _kmeans_centroids(live: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
-    """k centroids: a hash sample of the corpus refined by Lloyd steps.
+def approx_nearest_neighbor(queries: DataFrame, corpus: DataFrame, finalists: int = 8,
+                            block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Nearest corpus vector per query, with rare misses for half the arithmetic.
 
-    Each step files every vector under its nearest centroid (the exact
-    search above) and averages each list dimension by dimension.
-    """
-    cents = (live.orderBy(F.xxhash64("id", F.lit(seed))).limit(k)
-             .select(F.xxhash64("id", F.lit(seed)).alias("id"), "v"))
-    for _ in range(iterations):
-        filed = nearest_neighbor(live, cents)
-        coords = (live.join(filed.select(F.col("query_id").alias("id"),
-                                         F.col("neighbor_id").alias("cid")), "id")
-                  .select("cid", F.posexplode("v").alias("pos", "x"))
-                  .groupBy("cid", "pos").agg(F.avg("x").alias("x")))
-        cents = (coords.groupBy("cid")
-                 .agg(F.array_sort(F.collect_list(F.struct("pos", "x"))).alias("_p"))
-                 .select(F.col("cid").alias("id"),
-                         F.transform("_p", lambda p: p["x"].cast("float")).alias("v")))
-        # Cut the lineage of each step; the list is small (k rows).
-        cents = cents.checkpoint(eager=True)
-    return cents
-
-
-def approx_nearest_neighbor(queries: DataFrame, corpus: DataFrame, n_lists: int | None = None,
-                            n_probe: int | None = None, target_recall: float = 0.97,
-                            calibration: int = 512, iterations: int = 3,
-                            block_size: int = 512, seed: int = 17) -> DataFrame:
-    """Nearest corpus vector per query through an inverted-file index.
-
-    ``n_lists`` centroids (default about the square root of the corpus size)
-    come from k-means over the corpus; each corpus vector is filed under
-    its nearest centroid and each query searches the vectors of its
-    ``n_probe`` nearest lists. Without an explicit ``n_probe``, it is
-    calibrated on a held-out sample of ``calibration`` queries: the
-    smallest number of lists that holds the exact neighbour of
-    ``target_recall`` of them. Clustered data needs few lists; data with no
-    structure needs nearly all of them, and then the search is as exact as
-    it is slow. The returned distance is the exact distance to the
-    returned neighbour.
+    As ``nearest_neighbor``, but vectors are ranked in single precision and only
+    the first ``finalists`` of each block are measured. A miss needs that many
+    vectors whose distances differ by less than single precision can tell. The
+    returned distance is the exact distance to the returned neighbour.
     """
-    live = corpus.filter(F.col("v").isNotNull())
-    n = live.count()
-    if n == 0:
-        return nearest_neighbor(queries, corpus)
-    k = min(n_lists or max(1, int(math.sqrt(n))), n, 4096)
-    cents = _kmeans_centroids(live, k, iterations, seed)
-    filed = (nearest_neighbor(live, cents)
-             .select(F.col("query_id").alias("id"), F.col("neighbor_id").alias("list"))
-             .checkpoint(eager=True))
-    indexed = live.join(filed, "id")
-    q = queries.filter(F.col("v").isNotNull()).select(F.col("id").alias("qid"), "v",
-                                                      F.lit(0).alias("list"))
-    lists = cents.select("id", "v", F.lit(0).alias("list"))
-    if n_probe is None:
-        # Held-out sample: where does each sample query's exact neighbour sit
-        # in its ranking of the lists?
-        sample = q.orderBy(F.xxhash64("qid", F.lit(seed))).limit(calibration)
-        exact = nearest_neighbor(sample.select(F.col("qid").alias("id"), "v"), live) \
-            .select(F.col("query_id").alias("qid"), F.col("neighbor_id").alias("id"))
-        home = exact.join(filed, "id").select("qid", F.col("list").alias("home"))
-        ranks = _probe_search(sample, lists, top=k)
-        found = (ranks.join(home, "qid").filter(F.col("nid") == F.col("home"))
-                 .agg(F.percentile(F.col("r") + 1, target_recall).alias("p")).collect()[0]["p"])
-        n_probe = int(math.ceil(found)) if found is not None else k
-    probe = max(1, min(k, n_probe))
-    near = _probe_search(q, lists, top=probe)
-    probes = q.drop("list").join(near.select("qid", F.col("nid").alias("list")), "qid")
-    best = _probe_search(probes, indexed, 1, block_size)
-    return _as_result(queries, best)
+    return _search(queries, corpus, finalists, block_bytes)
 
 
 def _faq_matcher(faq: list, n_questions: int, frequency: dict[str, int]) -> Callable[[Column, Column], Column]:

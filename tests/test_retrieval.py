@@ -62,6 +62,29 @@ def test_approximate_search_meets_recall_and_exact_distances(spark):
     assert hits >= 0.95 * len(got)
 
 
+def test_search_in_small_blocks_with_odd_vectors(spark):
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(6, 8)) * 50
+    vectors = (centers[rng.integers(6, size=900)] + rng.normal(size=(900, 8))).astype("float32")
+    vectors[100:400] = vectors[100]  # a third of the corpus is one vector
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    odd = [(1000, None), (1001, []), (1002, [float("nan")] * 8), (1003, [None] + [0.0] * 7), (1004, [1.0])]
+    corpus = spark.createDataFrame(rows[:800] + odd[:4], "id long, v array<float>")
+    queries = spark.createDataFrame(rows[800:] + [(900, rows[100][1])] + odd, "id long, v array<float>")
+    exact = vectors.astype("float64")
+    for search in (retrieval.nearest_neighbor, retrieval.approx_nearest_neighbor):
+        got = {r.query_id: (r.neighbor_id, r.distance) for r in search(queries, corpus, block_bytes=8000).collect()}
+        assert len(got) == 106 and got[1001] == (1001, 0.0) and got[900][1] == 0.0
+        assert all(got[i] == (None, None) for i in (1000, 1002, 1003, 1004))
+        for i in range(800, 900):
+            d = ((exact[i] - exact[:800]) ** 2).sum(axis=1)
+            assert abs(got[i][1] - d.min()) <= 1e-9 * d.min()
+            if search is retrieval.nearest_neighbor:
+                assert got[i][0] == int(d.argmin())
+        if search is retrieval.nearest_neighbor:
+            assert got[900][0] == 100
+
+
 def test_empty_corpus_gives_no_match(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0])], "id long, v array<float>")
     empty = spark.createDataFrame([], "id long, v array<float>")
