@@ -29,9 +29,11 @@ from .common import chunks, mixed, text_bytes
 
 #: Bytes of windows that are compared at once, unless one key has more. Small
 #: blocks stay in a processor's cache.
-BLOCK_BYTES = 300_000
+BLOCK_BYTES = 100_000
 #: Rows that are added to a block at once.
-STEP_ROWS = 2000
+STEP_ROWS = 1000
+#: Bytes of texts whose anchors are searched at once, for the same reason.
+CUT_BYTES = 200_000
 
 
 @dataclass
@@ -40,7 +42,8 @@ class Anchors:
 
     ``row`` is the text's place in the batch, ``start`` the first window's
     place in the text, ``windows`` their number, ``key`` the anchor's content
-    as a hash. ``content`` gives the windows of chosen anchors as bytes.
+    as a hash. ``content`` gives the windows of chosen anchors, named in ascending
+    order, as bytes.
     """
 
     row: np.ndarray
@@ -57,6 +60,20 @@ Cut = Callable[[list[bytes]], Anchors]
 Compare = Callable[[np.ndarray, list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 
+def find_anchors(cut: Cut, texts: list[bytes]) -> Anchors:
+    """The anchors of one or more texts, searched in short runs of texts."""
+    runs = list(chunks(texts, CUT_BYTES))
+    found = [cut(texts[run]) for run in runs]
+    first = np.cumsum([0] + [len(a.key) for a in found])
+
+    def content(chosen: np.ndarray) -> list[bytes]:
+        at = np.searchsorted(chosen, first)
+        return [c for i, a in enumerate(found) for c in a.content(chosen[at[i]:at[i + 1]] - first[i])]
+
+    return Anchors(np.concatenate([a.row + run.start for a, run in zip(found, runs, strict=True)]),
+                   *(np.concatenate([getattr(a, name) for a in found]) for name in ("start", "windows", "key")), content)
+
+
 def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
     """Per ``row_id``, the anchor keys (``keys``) that occur elsewhere too;
     with ``across`` in another text."""
@@ -71,7 +88,7 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = text_bytes(batch.column("text")), np.asarray(batch.column("row_id")).view(np.uint64)
-            parts = [(a.key, ids[part][a.row]) for part in chunks(texts) for a in [cut(texts[part])]]
+            parts = [(a.key, ids[part][a.row]) for part in chunks(texts) for a in [find_anchors(cut, texts[part])]]
             key, row = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, np.uint64),) * 2
             if across:  # one of each key and text is enough
                 _, one = np.unique(key ^ mixed(row), return_index=True)
@@ -139,7 +156,7 @@ def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, acro
             texts, known = text_bytes(batch.column("text")), batch.column("keys")
             ids, docs = (np.asarray(batch.column(c)) for c in ("row_id", "doc_id"))
             for part in chunks(texts):
-                a = cut(texts[part])
+                a = find_anchors(cut, texts[part])
                 left = np.asarray(known.slice(part.start, part.stop - part.start).flatten())
                 chosen = np.flatnonzero(np.isin(a.key.astype(np.int32), left))
                 content = pa.array(a.content(chosen), pa.binary())
