@@ -16,6 +16,7 @@ import bisect
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .common import id_and_text, restore_id, stored
 
@@ -54,16 +56,25 @@ def tokenized_pieces(docs: DataFrame, length: int, tokenizer_file: str, id_col:
     that task's pieces of equal length.
     """
     ranks, special = load_vocabulary(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = f.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        slower = cache(lambda: Tokenizer.from_str(definition))
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoder.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # tiktoken can't split very long runs of white space
+                return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
+
         seen = [0] * (length + 1)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encoder.encode_to_numpy(text, allowed_special="all")
-                ids = np.append(ids, END).astype("<u4")
+                ids = np.append(encode(text), END).astype("<u4")
                 first = len(ids) % length or length
                 for piece, end in enumerate(range(first, len(ids) + 1, length)):
                     start = max(0, end - length)

@@ -96,7 +96,8 @@ def test_shared_lines(spark, rows):
 def test_packing_places_every_token_once(spark, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Tokenizer.from_file(path)
-    texts = [*rows, (500, "<|endoftext|> ends\n\n  a text "), (501, "it's 42 \u2028 x")]
+    texts = [*rows, (500, "<|endoftext|> ends\n\n  a text "), (501, "it's 42 \u2028 x"),
+             (502, " " * 1_000_000), (503, "\n" * 1_000_000), (504, "a b" + " \n" * 500_000 + "<|endoftext|> c")]
     got = packing.pack(table(spark, texts), length=128, tokenizer_file=path).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
