@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from .common import mixed, restore_id, text_bytes, with_row_id
-from .repeats import Anchors, covered, repeated_spans
+from .repeats import Anchors, covered, repeated_spans, single_out
 
 #: Rounds of recompression. Symbols of the last stand for some 2.5 words each.
 ROUNDS = 3
@@ -82,8 +82,9 @@ def smallest_between(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> np
     return place[out]
 
 
-def symbol_anchors(texts: list[bytes], width: int) -> Anchors:
-    """Each window of ``width`` words names a symbol that lies inside it.
+def symbol_anchors(texts: list[bytes], width: int, crowded: np.ndarray) -> Anchors:
+    """Each window of ``width`` words names a symbol that lies inside it, or
+    all of its words if that symbol is ``crowded``.
 
     ``low`` and ``high`` bound the symbols that a window is sure to share with
     its copies: those next to its ends may join with words outside and are
@@ -136,14 +137,19 @@ def symbol_anchors(texts: list[bytes], width: int) -> Anchors:
     new = np.ones(len(row), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1]) | (row[1:] != row[:-1])
     run = np.flatnonzero(new)
+    run, alone = single_out(run, key[run], len(row), crowded)
     windows = np.diff(np.append(run, len(row)))
     first = at[run]
+    name = key[run]
+    if alone.any():
+        # Not the hash itself, which is the window's content.
+        name[alone] = mixed(window_hashes(words, width)[first[alone]] + np.uint64(1))
 
     def content(chosen: np.ndarray) -> list[bytes]:
         hashes = window_hashes(words, width).tobytes()
         return [hashes[8 * a:8 * b] for a, b in zip(first[chosen].tolist(), (first + windows)[chosen].tolist(), strict=True)]
 
-    return Anchors(row[run], start[run], windows, key[run], content)
+    return Anchors(row[run], start[run], windows, name, content)
 
 
 def _choose(key: np.ndarray, anchor: np.ndarray, names: np.ndarray, place: np.ndarray, low: np.ndarray,
@@ -177,7 +183,7 @@ def drop_repeated_phrases(docs: DataFrame, width: int = 35, id_col: str = "doc_i
     are ignored, and an empty table gives no rows.
     """
     rows = with_row_id(docs, id_col, text_col)
-    found = repeated_spans(rows, lambda texts: symbol_anchors(texts, width),
+    found = repeated_spans(rows, lambda texts, crowded: symbol_anchors(texts, width, crowded),
                            lambda key, contents, windows, doc: repeated_in_block(key, contents, windows), width, False)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,10 @@ content, so equal windows name equal anchors. Few anchors serve all windows:
    them, by key, to where they are compared.
 3. Each text gets back the spans that its repeated windows cover.
 
+An anchor that very many windows name, such as one in a common heading, would
+bring them all to one task. A sample of the texts shows these anchors, and each
+window that names one goes by a hash of its whole content instead.
+
 What is alike within one batch is settled there, and one copy goes on as a
 witness for the others, so a passage with very many copies costs each task no
 more than a few rows for each batch.
@@ -34,6 +38,10 @@ BLOCK_BYTES = 100_000
 STEP_ROWS = 1000
 #: Bytes of texts whose anchors are searched at once, for the same reason.
 CUT_BYTES = 200_000
+#: Share of texts that are searched for crowded anchors, and how many different
+#: runs of windows name one of those there: some 5,000 in all texts.
+SAMPLE = 0.002
+CROWD = 10
 
 
 @dataclass
@@ -55,6 +63,8 @@ class Anchors:
 
 #: Finds the anchors of some texts.
 Cut = Callable[[list[bytes]], Anchors]
+#: The same, given the keys of crowded anchors.
+CrowdedCut = Callable[[list[bytes], np.ndarray], Anchors]
 #: Marks the repeated windows among runs of windows: gets their keys, contents,
 #: numbers of windows and documents, returns a flag for each window in turn.
 Compare = Callable[[np.ndarray, list[bytes], np.ndarray, np.ndarray], np.ndarray]
@@ -74,6 +84,41 @@ def find_anchors(cut: Cut, texts: list[bytes]) -> Anchors:
                    *(np.concatenate([getattr(a, name) for a in found]) for name in ("start", "windows", "key")), content)
 
 
+def single_out(run: np.ndarray, key: np.ndarray, windows: int, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut runs whose key is crowded into single windows.
+
+    ``run`` has the first of each run among all ``windows``. Returns the same
+    for the new runs, and which of them were cut.
+    """
+    alone = np.isin(key, crowded)
+    if not alone.any():
+        return run, alone
+    own = np.repeat(alone, np.diff(np.append(run, windows)))
+    begins = own.copy()
+    begins[run] = True
+    run = np.flatnonzero(begins)
+    return run, own[run]
+
+
+def crowded_keys(rows: DataFrame, cut: Cut) -> np.ndarray:
+    """Keys of anchors that a sample of the texts has amid much different text.
+
+    Equal runs of windows need no spreading: each batch settles its own.
+    """
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_bytes(batch.column("text"))
+            for part in chunks(texts):
+                a = find_anchors(cut, texts[part])
+                content = pa.array(a.content(np.arange(len(a.key))), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(a.key.view(np.int64)), content], ["key", "content"])
+
+    often = (rows.select("text").sample(SAMPLE, 1).mapInArrow(named, "key long, content binary")
+             .select("key", F.xxhash64("content").alias("content")).distinct()
+             .groupBy("key").agg(F.count("content").alias("n")).where(F.col("n") >= CROWD))
+    return np.array([r["key"] for r in often.collect()], np.int64).view(np.uint64)
+
+
 def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
     """Per ``row_id``, the anchor keys (``keys``) that occur elsewhere too;
     with ``across`` in another text."""
@@ -142,7 +187,7 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
             .groupBy("row_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
 
 
-def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, across: bool) -> DataFrame:
+def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: int, across: bool) -> DataFrame:
     """Per ``row_id``, the spans that repeated windows of ``width`` cover.
 
     A span is a long: its start times 2**31 plus its length. ``across`` counts
@@ -150,6 +195,10 @@ def repeated_spans(rows: DataFrame, cut: Cut, compare: Compare, width: int, acro
     """
     shape = "key long, row_id long, doc_id long, start long, windows long, content binary"
     names = [x.split()[0] for x in shape.split(", ")]
+    crowded = crowded_keys(rows, lambda texts: find(texts, np.empty(0, np.uint64)))
+
+    def cut(texts: list[bytes]) -> Anchors:
+        return find(texts, crowded)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

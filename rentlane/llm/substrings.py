@@ -17,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .common import mixed, restore_id, text_bytes, with_row_id
-from .repeats import Anchors, covered, repeated_spans
+from .repeats import Anchors, covered, repeated_spans, single_out
 
 #: Bytes that make up an anchor.
 ANCHOR = 16
 
 
-def byte_anchors(texts: list[bytes], least: int) -> Anchors:
+def byte_anchors(texts: list[bytes], least: int, crowded: np.ndarray) -> Anchors:
     """Each window of ``least`` bytes names the 16 bytes in it with the
-    smallest hash, the leftmost of equal ones."""
+    smallest hash, the leftmost of equal ones; if those are ``crowded``, all
+    of its bytes."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
     text = b"".join(texts)
@@ -49,13 +50,20 @@ def byte_anchors(texts: list[bytes], least: int) -> Anchors:
     new = np.ones(len(row), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
     run = np.flatnonzero(new)
+    run, alone = single_out(run, key[anchor[run]], len(row), crowded)
     windows = np.diff(np.append(run, len(row)))
     begin = at[run]
+    name = key[anchor[run]]
+    if alone.any():
+        whole = np.zeros(int(alone.sum()), np.uint64)
+        for offset in [*range(0, least - 8, 8), least - 8]:
+            whole = mixed(whole * np.uint64(0x9E3779B97F4A7C15) ^ word[begin[alone] + offset])
+        name[alone] = whole
 
     def content(chosen: np.ndarray) -> list[bytes]:
         return [text[a:b] for a, b in zip(begin[chosen].tolist(), (begin + windows + least - 1)[chosen].tolist(), strict=True)]
 
-    return Anchors(row[run], start[run], windows, key[anchor[run]], content)
+    return Anchors(row[run], start[run], windows, name, content)
 
 
 def rotation_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -152,7 +160,7 @@ def drop_repeated_substrings(docs: DataFrame, least: int = 50, id_col: str = "do
     columns are ignored; an empty table gives no rows.
     """
     rows = with_row_id(docs, id_col, text_col)
-    found = repeated_spans(rows, lambda texts: byte_anchors(texts, least),
+    found = repeated_spans(rows, lambda texts, crowded: byte_anchors(texts, least, crowded),
                            lambda key, contents, windows, doc: in_smaller_document(contents, windows, doc, least), least, True)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

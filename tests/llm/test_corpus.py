@@ -15,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from rentlane.llm import contamination, exact, lines, packing, phrases, quality, simhash, substrings, toxicity, urls
+from rentlane.llm import contamination, exact, lines, packing, phrases, quality, repeats, simhash, substrings, toxicity, urls
 
 # The extra columns clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, key long, row_id string, length int, score double, lang string"
@@ -209,6 +209,35 @@ def test_repeated_phrases(spark, rows, width):
         assert (r.n_words, r.n_removed, r.kept_text) == (len(words), len(gone), kept)
 
 
+@pytest.mark.parametrize("unit", ["bytes", "words"])
+def test_common_heading_does_not_gather_its_texts(spark, unit):
+    """Texts of their own under one heading, shorter than a window; the last
+    ten are there twice."""
+    count = 20000
+    if unit == "bytes":
+        heading, width, across = "Minutes of the weekly meeting, present: ", 50, True
+        find = lambda texts, crowded: substrings.byte_anchors(texts, width, crowded)
+        compare = lambda key, contents, windows, doc: substrings.in_smaller_document(contents, windows, doc, width)
+        drop = substrings.drop_repeated_substrings
+    else:
+        heading, width, across = " ".join(f"heading{i}" for i in range(30)) + " ", 35, False
+        find = lambda texts, crowded: phrases.symbol_anchors(texts, width, crowded)
+        compare = lambda key, contents, windows, doc: phrases.repeated_in_block(key, contents, windows)
+        drop = phrases.drop_repeated_phrases
+
+    def few(key, contents, windows, doc):
+        if np.unique(key, return_counts=True)[1].max() > 1000:
+            raise ValueError("one key has too many rows")
+        return compare(key, contents, windows, doc)
+
+    own = lambda i: " ".join(f"{i:05d}{j}" for j in range(8))
+    docs = table(spark, [(i, heading + own(min(i, i - (i >= count) * 10))) for i in range(count + 10)])
+    spans = repeats.repeated_spans(substrings.with_row_id(docs), find, few, width, across)
+    assert spans.count() == (10 if across else 20)
+    removed = {r.doc_id for r in drop(docs).where("n_removed > 0").select("doc_id").collect()}
+    assert removed == set(range(count if across else count - 10, count + 10))
+
+
 def labelled(spark, bad):
     """Made-up documents of two kinds, with labels for most."""
     pick = random.Random(11)
