@@ -1,4 +1,4 @@
-"""Reading the FAQ file: a JSON array of {question, answer} objects.
+"""Reading an FAQ file: JSON Lines, or a JSON array of {question, answer} objects.
 
 An entry's id is its 0-based position in the array. Entries missing a
 question or an answer are dropped without reusing their positions. A
@@ -37,3 +37,12 @@ def load_knowledge_base(spark: SparkSession, path: str) -> DataFrame:
     return (entries.filter(F.col("e.question").isNotNull() & F.col("e.answer").isNotNull())
             .select(F.col("kb_id").cast("bigint"), F.col("e.question").alias("question"),
                     F.col("e.answer").alias("answer")))
+
+
+def load_knowledge_base_lines(spark: SparkSession, path: str) -> DataFrame:
+    """FAQ entries from JSON Lines with kb_id, question and answer fields."""
+    try:
+        entries = spark.read.schema(schemas.KNOWLEDGE_BASE).json(path)
+    except AnalysisException:
+        return _empty(spark)
+    return entries.filter(F.col("question").isNotNull() & F.col("answer").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentlane import schemas
 from rentlane.operators.sequence import ordinal, running_sum
 from rentlane.plans import sources
-from rentlane.sources.knowledge_base import load_knowledge_base
+from rentlane.sources.knowledge_base import load_knowledge_base, load_knowledge_base_lines
 from rentlane.sources.store import read_back, read_manifest
 
 from .conftest import data_dir
@@ -40,6 +40,16 @@ def test_knowledge_base_positions_and_bad_files(spark, scratch_dir):
     assert load_knowledge_base(spark, os.path.join(scratch_dir, "missing.json")).count() == 0
 
 
+def test_knowledge_base_lines(spark, scratch_dir):
+    # Made-up FAQ entries for the test.
+    items = [{"kb_id": 0, "question": "hi", "answer": "Hello!"}, {"kb_id": 1, "question": "no answer"},
+             {"kb_id": 2, "question": "", "answer": "two\nlines"}]
+    path = _write(os.path.join(scratch_dir, "faq.jsonl"), "\n".join(map(json.dumps, items)) + '\n{"kb_id": 3, "que')
+    rows = [tuple(r) for r in load_knowledge_base_lines(spark, path).orderBy("kb_id").collect()]
+    assert rows == [(0, "hi", "Hello!"), (2, "", "two\nlines")]
+    assert load_knowledge_base_lines(spark, os.path.join(scratch_dir, "missing.jsonl")).count() == 0
+
+
 def test_export_keeps_nulls_and_never_the_password(spark, scratch_dir):
     folder = data_dir("odd")
     out = sources.export_json(spark, folder, os.path.join(scratch_dir, "export-odd"))
