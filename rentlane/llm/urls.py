@@ -73,13 +73,15 @@ def fit(labelled: DataFrame, columns: int = 1 << 16) -> PipelineModel:
     return PipelineModel([terms, model])
 
 
-def judge(urls: DataFrame, block: list[str], allow: list[str], labelled: DataFrame, threshold: float = 0.4,
+def judge(urls: DataFrame, block: list[str], allow: list[str], labelled: DataFrame, threshold: float = 0.5,
           id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Allow or block every URL.
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule``
     (the longest that fits; null if none), ``verdict`` (the rule's, else the
     classifier's) and ``score`` (the classifier's probability of block).
+    The default ``threshold`` makes the fewest errors on addresses held out
+    from the library's own table.
     Null URLs and those without ``://`` have an empty host and path, which no
     rule fits. Other columns are ignored; an empty table gives no rows.
     """

@@ -15,7 +15,8 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from rentlane.llm import contamination, exact, lines, packing, phrases, quality, repeats, simhash, substrings, toxicity, urls
+from rentlane.llm import contamination, exact, labelled_urls, lines, packing, phrases, quality, repeats, simhash, substrings, toxicity, urls
+from tests.llm.held_out_urls import ORDINARY, UNWANTED
 
 # The extra columns clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, key long, row_id string, length int, score double, lang string"
@@ -301,6 +302,14 @@ def test_url_rules_and_classifier(spark):
     assert {r[1:4] for r in got if r[0] == 10} == {("notnet", "/x://y", None), ("b.org", "", None)}
 
 
+def test_url_classifier_on_held_out_addresses(spark):
+    pages = [*enumerate(ORDINARY), *enumerate(UNWANTED, 1000)]
+    assert not {u for _, u in pages} & {*labelled_urls.ALLOWED, *labelled_urls.BLOCKED}
+    got = urls.judge(spark.createDataFrame(pages, "page_id long, url string"), [], [], urls.labelled_urls(spark)).collect()
+    blocked = {r.page_id for r in got if r.verdict == "block"}
+    assert sum(i < 1000 for i in blocked) <= 1 and sum(i >= 1000 for i in blocked) >= 28
+
+
 @pytest.mark.parametrize("run", [
     exact.duplicate_groups, lines.drop_shared_lines, packing.pack, simhash.near_duplicates,
     substrings.drop_repeated_substrings, phrases.drop_repeated_phrases])
