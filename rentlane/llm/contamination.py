@@ -46,6 +46,17 @@ def question_and_answer(text: bytes) -> tuple[bytes, bytes]:
     return (b" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (parts[0], b"")
 
 
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What scores depend on, over all non-empty items: how many have each
+    word, how many there are, their mean and greatest number of words."""
+
+    found: dict[bytes, int]
+    count: int
+    mean: float
+    longest: int
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Inverted index whose weights are shares of each item's own score."""
@@ -56,23 +67,36 @@ class ItemIndex:
     reach: int
 
 
-def build_index(items: list[list[bytes]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index the words of non-empty items."""
-    found = Counter(w for x in items for w in set(x))
-    terms = {w: i for i, w in enumerate(sorted(found))}
-    mean = sum(map(len, items)) / len(items)
+def item_statistics(items: DataFrame, parts: list[str]) -> ItemStatistics:
+    """Gather the statistics of a benchmark of any number of indexes."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(*(text_bytes(batch.column(c)) for c in parts), strict=True)
+            words = [w for w in ([w for text in x for w in words_of(text)] for x in texts) if w]
+            yield pa.RecordBatch.from_arrays([pa.array([list(set(w)) for w in words], pa.list_(pa.binary())),
+                                              pa.array(list(map(len, words)), pa.int64())], ["words", "length"])
+
+    rows = items.select(*parts).mapInArrow(split, "words array<binary>, length long")
+    count, total, longest = rows.agg(F.count("length"), F.sum("length"), F.max("length")).first()
+    found = rows.select(F.explode("words").alias("word")).groupBy("word").count().collect()
+    return ItemStatistics({bytes(r["word"]): r["count"] for r in found}, count, (total or 0) / max(count, 1), longest or 0)
+
+
+def build_index(items: list[list[bytes]], known: ItemStatistics, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    """Index the words of non-empty items, which are some or all of the benchmark."""
+    terms = {w: i for i, w in enumerate(sorted({w for x in items for w in x}))}
     block_most = np.zeros((len(terms), -(-len(items) // BLOCK_ITEMS)), np.float32)
     postings = []
     for i, words in enumerate(items):
         tf = Counter(words)
         at = np.array([terms[w] for w in tf])
         n = np.array(list(tf.values()), float)
-        df = np.array([found[w] for w in tf], float)
-        weight = np.log(1 + (len(items) - df + 0.5) / (df + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / mean))
+        df = np.array([known.found[w] for w in tf], float)
+        weight = np.log(1 + (known.count - df + 0.5) / (df + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / known.mean))
         weight = (weight / weight.sum()).astype(np.float32)
         postings.append((at, weight))
         block_most[at, i // BLOCK_ITEMS] = np.maximum(block_most[at, i // BLOCK_ITEMS], weight)
-    return ItemIndex(terms, block_most, postings, max(map(len, items)))
+    return ItemIndex(terms, block_most, postings, known.longest)
 
 
 def retrieve(index: ItemIndex, words: list[bytes], least: float) -> Iterator[tuple[int, int, float]]:
@@ -111,6 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5,
     items = benchmark.select("item_id", *(F.coalesce(c, F.lit("")).alias(c) for c in parts))
     size = items.agg(F.sum(sum((F.octet_length(c) for c in parts), F.lit(0)))).first()[0] or 0
     passes = -(-size // INDEX_BYTES) or 1
+    known = item_statistics(items, parts)
     rows = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, item_id long, score double, item_overlap double"
 
@@ -123,7 +148,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5,
                 ids.append(item_id)
                 answers.append(set(answer))
                 texts.append(question + answer)
-        index = build_index(texts) if texts else None
+        index = build_index(texts, known) if texts else None
         runs = [shingles(t, shingle_words) for t in texts]
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

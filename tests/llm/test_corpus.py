@@ -285,6 +285,19 @@ def test_benchmark_leaks(spark):
     assert contamination.find_leaks(table(spark, docs), benchmark.limit(0)).isEmpty()
 
 
+def test_leak_scores_do_not_depend_on_the_size_of_an_index(spark, monkeypatch):
+    pick = random.Random(6)
+    prose = lambda n: " ".join("".join(pick.choice("aeinorst") for _ in range(2)) for _ in range(n))
+    items = [(i, f"{prose(pick.randint(20, 40))}. {prose(6)}.") for i in range(40)]
+    docs = table(spark, [(i, f"{prose(50)} {t[12:]} {prose(50)}") for i, t in items])  # without the first words
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    leaks = lambda: {(r.doc_id, r.item_id): (round(r.score, 4), r.item_overlap)
+                     for r in contamination.find_leaks(docs, benchmark).collect()}
+    whole = leaks()
+    monkeypatch.setattr(contamination, "INDEX_BYTES", 1000)
+    assert len(whole) > 10 and leaks() == whole
+
+
 def test_url_rules_and_classifier(spark):
     pages = [(1, "http://A.Example.NET/en/1?x=/de/"), (2, "https://x.net/"), (3, "https://x.net"), (4, None), (5, "net/"),
              (6, "http://a.example.com/de/2#top"), (7, "http://b.org/fr/"), (8, "http://casino-pills.example.org/en/win"),
