@@ -257,6 +257,9 @@ def approx_nearest_neighbor(queries: DataFrame, corpus: DataFrame, finalists: in
 def _faq_matcher(faq: list, n_questions: int, frequency: dict[str, int]) -> Callable[[Column, Column], Column]:
     """Column function (words, message) -> best entry and its similarity.
 
+    The result's order is that of preference: similarity, whether the message
+    is the question itself, and the negated kb_id.
+
     ``faq`` holds (kb_id, question, words). A word weighs more the fewer
     questions have it, and a word that no question has weighs most, so what
     a message asks beside the FAQ's topics counts against a match.
@@ -278,7 +281,7 @@ def _faq_matcher(faq: list, n_questions: int, frequency: dict[str, int]) -> Call
 
     def best(words, message):
         if message in exact:
-            return exact[message], 1.0
+            return 1.0, True, -exact[message]
         shared, norm = {}, 0.0
         for word in set(words if words is not None else ()):
             found = postings.get(word)
@@ -286,16 +289,17 @@ def _faq_matcher(faq: list, n_questions: int, frequency: dict[str, int]) -> Call
             for kb_id, w in found or ():
                 shared[kb_id] = shared.get(kb_id, 0.0) + w
         if not shared:
-            return None, 0.0
+            return 0.0, False, None
         score, kb_id = max((round(w / (norms[k] * math.sqrt(norm)), 9), -k) for k, w in shared.items())
-        return -kb_id, min(score, 1.0)
+        return min(score, 1.0), False, kb_id
 
     def match(words: pd.Series, message: pd.Series) -> pd.DataFrame:
         found = [best(w, m) for w, m in zip(words, message)]
-        return pd.DataFrame({"similarity": [s for _, s in found], "kb_id": pd.array([k for k, _ in found], dtype="Int64")})
+        return pd.DataFrame({"similarity": [s for s, _, _ in found], "exact": [e for _, e, _ in found],
+                             "negated_id": pd.array([k for _, _, k in found], dtype="Int64")})
 
     match.__annotations__ = {"words": pd.Series, "message": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(match, "similarity double, kb_id bigint")
+    return F.pandas_udf(match, "similarity double, exact boolean, negated_id bigint")
 
 
 def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
@@ -317,7 +321,7 @@ def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
     n_questions = questions.count()
     blocks = -(-n_questions // FAQ_BLOCK)
     x = messages.select("message_id", "session_id", "ts", "message")
-    best = F.struct(F.lit(0.0).alias("similarity"), F.lit(None).cast("bigint").alias("kb_id"))
+    best = F.struct(F.lit(0.0).alias("similarity"), F.lit(None).cast("bigint").alias("negated_id"))
     for i in range(blocks):
         faq = questions.filter(F.pmod(F.xxhash64("kb_id"), F.lit(blocks)) == i).collect()
         matcher = _faq_matcher([tuple(r) for r in faq], n_questions, frequency)
@@ -325,7 +329,7 @@ def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
         x = x.withColumn("_best", F.greatest("_block", "_best") if i else F.col("_block")).drop("_block")
     if not blocks:
         x = x.withColumn("_best", best)
-    x = x.select("message_id", "session_id", "ts", "message", F.col("_best.kb_id").alias("kb_id"),
+    x = x.select("message_id", "session_id", "ts", "message", (-F.col("_best.negated_id")).alias("kb_id"),
                  F.col("_best.similarity").alias("similarity"))
     x = x.join(knowledge_base.select("kb_id", "answer"), "kb_id", "left")
     empty = F.col("message").isNull() | (F.col("message") == "")

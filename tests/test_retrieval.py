@@ -100,6 +100,16 @@ def test_ties_go_to_the_lower_id_and_lengths_must_agree(spark):
     assert (row.neighbor_id, row.distance) == (4, 1.0)
 
 
+def test_answers_do_not_depend_on_the_blocks_of_the_faq(spark, monkeypatch):
+    # Made-up FAQ and chat messages for the test.
+    kb = spark.createDataFrame([(i, "car pay" if i == 7 else "pay car", f"Answer {i}.") for i in range(12)],
+                               "kb_id long, question string, answer string")
+    msgs = spark.createDataFrame([(1, "s", "Pay, car!"), (2, "s", "car pay")], "message_id long, session_id string, message string") \
+        .withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+    monkeypatch.setattr(retrieval, "FAQ_BLOCK", 3)
+    assert {r.message_id: r.kb_id for r in retrieval.answer_messages(msgs, kb).collect()} == {1: 0, 2: 7}
+
+
 def test_answer_rules(spark):
     # Made-up FAQ and chat messages for the test.
     kb = spark.createDataFrame(
