@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import contamination, exact, lines, packing, phrases, quality, simhash, substrings, toxicity, urls
+from . import alignment, contamination, exact, lines, packing, phrases, quality, simhash, substrings, toxicity, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality."""
     return quality.quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of each document overlap."""
+    return alignment.align(_table(spark, root, "documents"))
