@@ -18,7 +18,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from hashlib import sha256
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ BLANK_END = re.compile(f"[{WHITE}]\\Z")
 #: Segments that are encoded as one text.
 RUN = 20_000
 #: Bytes of text that are aligned together.
-CHUNK = 8_000_000
+CHUNK = 16_000_000
 #: Most token pairs whose counts go to every task (17 bytes each).
 BROADCAST_PAIRS = 1_000_000
 
@@ -124,20 +123,6 @@ def last_of_group(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.
         to = beyond
 
 
-class Segments(NamedTuple):
-    """What is known of distinct segments: whether both sides hold their bytes,
-    numbers of tokens and groups, groups as text, and links segment by segment."""
-
-    whole: np.ndarray
-    n_a: np.ndarray
-    n_b: np.ndarray
-    n_groups: np.ndarray
-    groups: list[bytes]
-    link_segment: np.ndarray
-    link_a: np.ndarray
-    link_b: np.ndarray
-
-
 def _runs(segments: list[str]) -> Iterator[slice]:
     """Runs of segments to encode as one text. Segments with white space at
     their end close a text, so they close a run."""
@@ -150,48 +135,61 @@ def _runs(segments: list[str]) -> Iterator[slice]:
         yield slice(start, len(segments))
 
 
-def align_segments(segments: list[str], tokenizers: Tokenizers) -> Segments:
-    """Align all segments of a list at once."""
-    whole = np.ones(len(segments), bool)
-    found = []
-    for run in _runs(segments):
-        ids = tokenizers.encode("".join(segments[run]))
-        if ids:
-            found.append(ids)
-            continue
-        for i in range(run.start, run.stop):
-            ids = tokenizers.encode(segments[i])
+class Segments:
+    """Distinct segments, aligned all at once.
+
+    ``whole`` says for which of them both sides give their bytes back; the
+    others have no tokens.
+    """
+
+    def __init__(self, segments: list[str], tokenizers: Tokenizers):
+        self.whole = np.ones(len(segments), bool)
+        found = []
+        for run in _runs(segments):
+            ids = tokenizers.encode("".join(segments[run]))
             if ids:
                 found.append(ids)
-            else:
-                whole[i] = False
-    a, b = (np.concatenate([np.empty(0, np.int64), *(x[side] for x in found)]) for side in (0, 1))
-    a_end, b_end = np.cumsum(tokenizers.a_lengths[a]), np.cumsum(tokenizers.b_lengths[b])
-    end = np.cumsum([len(s.encode()) if ok else 0 for s, ok in zip(segments, whole, strict=True)])
-
-    a_last, b_last = last_of_group(a_end, b_end)
-    lasts = np.flatnonzero(a_last == np.arange(len(a)))
-    a_group, b_group = np.searchsorted(lasts, a_last), np.searchsorted(lasts, b_last)
-    # Tokens in writing order, group by group and A before B, each before its separator.
-    a_sizes, b_sizes = np.bincount(a_group, minlength=len(lasts)), np.bincount(b_group, minlength=len(lasts))
-    a_place = np.arange(len(a)) + (np.cumsum(b_sizes) - b_sizes)[a_group]
-    b_place = np.arange(len(b)) + np.cumsum(a_sizes)[b_group]
-    written = np.full(2 * (len(a) + len(b)), b",", object)
-    written[2 * a_place] = [b"%d" % i for i in a.tolist()]
-    written[2 * b_place] = [b"%d" % i for i in b.tolist()]
-    written[2 * a_place[lasts] + 1] = b"|"
-    written[2 * np.cumsum(a_sizes + b_sizes) - 1] = b";"
-
-    a_upto, b_upto = np.searchsorted(a_end, end, side="right"), np.searchsorted(b_end, end, side="right")
-    upto = (2 * (a_upto + b_upto)).tolist()
-    written = written.tolist()
-    # Two tokens overlap in one run of bytes, which ends where either ends.
-    ends = np.union1d(a_end, b_end)
-    return Segments(
-        whole, np.diff(a_upto, prepend=0), np.diff(b_upto, prepend=0),
-        np.diff(np.searchsorted(a_end[lasts], end, side="right"), prepend=0),
-        [b"".join(written[i:max(i, j - 1)]) for i, j in zip([0, *upto], upto)],
-        np.searchsorted(end, ends), a[np.searchsorted(a_end, ends)], b[np.searchsorted(b_end, ends)])
+                continue
+            for i in range(run.start, run.stop):
+                ids = tokenizers.encode(segments[i])
+                if ids:
+                    found.append(ids)
+                else:
+                    self.whole[i] = False
+        self.a, self.b = (np.concatenate([np.empty(0, np.int64), *(x[side] for x in found)]) for side in (0, 1))
+        self.a_end, self.b_end = np.cumsum(tokenizers.a_lengths[self.a]), np.cumsum(tokenizers.b_lengths[self.b])
+        self.end = np.cumsum([len(s.encode()) if ok else 0 for s, ok in zip(segments, self.whole, strict=True)])
+
+    def per_segment(self, ends: np.ndarray) -> np.ndarray:
+        """How many of these places, in rising order, lie in each segment."""
+        return np.diff(np.searchsorted(ends, self.end, side="right"), prepend=0)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Segment, A id and B id of each link. Two tokens overlap in one run
+        of bytes, which ends where either ends."""
+        ends = np.union1d(self.a_end, self.b_end)
+        return (np.searchsorted(self.end, ends), self.a[np.searchsorted(self.a_end, ends)],
+                self.b[np.searchsorted(self.b_end, ends)])
+
+    def groups(self) -> tuple[np.ndarray, list[bytes]]:
+        """How many groups each segment has, and their ids as text."""
+        n_a, n_b = len(self.a), len(self.b)
+        a_last, b_last = last_of_group(self.a_end, self.b_end)
+        lasts = np.flatnonzero(a_last == np.arange(n_a))
+        a_group, b_group = np.searchsorted(lasts, a_last), np.searchsorted(lasts, b_last)
+        a_sizes, b_sizes = np.bincount(a_group, minlength=len(lasts)), np.bincount(b_group, minlength=len(lasts))
+        # Places of the ids, group by group and A before B, each before its separator.
+        a_place = 2 * (np.arange(n_a) + (np.cumsum(b_sizes) - b_sizes)[a_group])
+        b_place = 2 * (np.arange(n_b) + np.cumsum(a_sizes)[b_group])
+        numbers = np.array([b"%d" % i for i in range(1 + max(self.a.max(initial=0), self.b.max(initial=0)))], object)
+        written = np.full(2 * (n_a + n_b), b",", object)
+        written[a_place], written[b_place] = numbers[self.a], numbers[self.b]
+        written[a_place[lasts] + 1] = b"|"
+        written[2 * np.cumsum(a_sizes + b_sizes) - 1] = b";"
+        upto = (2 * np.cumsum(self.per_segment(self.a_end) + self.per_segment(self.b_end))).tolist()
+        written = written.tolist()
+        return (self.per_segment(self.a_end[lasts]),
+                [b"".join(written[i:max(i, j - 1)]) for i, j in zip([0, *upto], upto)])
 
 
 def _aligned(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Iterator[tuple[slice, list[np.ndarray], Segments]]:
@@ -201,18 +199,25 @@ def _aligned(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Iterator[tuple[sl
     for part in chunks(texts, CHUNK):
         number: dict[str, int] = defaultdict(lambda: len(number))
         rows = [np.array([number[s] for s in SEGMENT.findall(" " + t)] if t else [], np.int64) for t in texts[part]]
-        known = align_segments(list(number), tokenizers)
+        known = Segments(list(number), tokenizers)
         yield part, [r if known.whole[r].all() else r[:0] for r in rows], known
 
 
+def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Exact sums of integers by group, for groups in rising order."""
+    before = np.append(0, np.cumsum(values, dtype=np.int64))
+    return np.diff(before[np.searchsorted(groups, np.arange(size + 1))])
+
+
 def pair_counts(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """How many links of the corpus hold each pair of ids: ``a``, ``b``, ``n``,
     and whether no other ``a`` has more links with ``b``: ``best``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, rows, known in _aligned(batch, tokenizers):
-                times = np.bincount(np.concatenate(rows), minlength=len(known.whole))[known.link_segment]
-                pairs, at = np.unique(known.link_a << 32 | known.link_b, return_inverse=True)
+                segment, a, b = known.links()
+                times = np.bincount(np.concatenate(rows), minlength=len(known.whole))[segment]
+                pairs, at = np.unique(a << 32 | b, return_inverse=True)
                 n = np.bincount(at, weights=times, minlength=len(pairs)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x[n > 0]) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], ["a", "b", "n"])
@@ -260,32 +265,26 @@ def align(docs: DataFrame, byte_file: str | None = None, piece_file: str | None
         pair, n, best = top.value
         for batch in batches:
             for part, rows, known in _aligned(batch, tokenizers):
-                links = known.link_a << 32 | known.link_b
+                segment, a, b = known.links()
+                links, size = a << 32 | b, len(known.whole)
                 at = np.minimum(np.searchsorted(pair, links), max(len(pair) - 1, 0))
                 hit = pair[at] == links if len(pair) else np.zeros(len(links), bool)
-                at = at[hit]
-                size = len(known.whole)
-
-                def by_segment(values: np.ndarray, where: np.ndarray) -> np.ndarray:
-                    total = np.zeros(size, np.int64)
-                    np.add.at(total, known.link_segment[where], values)
-                    return total
-
-                every = np.ones(len(links), bool)
-                sums = [known.n_a, known.n_b, known.n_groups, by_segment(1, every),
-                        by_segment(best[at].astype(np.int64), hit), by_segment(n[at], hit)]
-                left: dict[int, list[int]] = defaultdict(list)
-                for segment, link in zip(known.link_segment[~hit].tolist(), links[~hit].tolist(), strict=True):
-                    left[segment].append(link)
-                has_left = np.zeros(size, bool)
-                has_left[list(left)] = True
-                columns = [[int(s[r].sum()) for r in rows] for s in sums]
-                digests = [sha256(b";".join([known.groups[i] for i in r.tolist()])).hexdigest() if len(r) else ""
-                           for r in rows]
-                rare = [[link for i in r[has_left[r]].tolist() for link in left[i]] for r in rows]
+                at, rare_at = at[hit], np.flatnonzero(~hit)
+                n_groups, groups = known.groups()
+                per_segment = np.stack([
+                    known.per_segment(known.a_end), known.per_segment(known.b_end), n_groups,
+                    np.bincount(segment, minlength=size), _sums(segment[hit], best[at], size), _sums(segment[hit], n[at], size)])
+                sums = np.stack([per_segment[:, r].sum(axis=1) for r in rows])
+                digests = [sha256(b";".join([groups[i] for i in r.tolist()])).hexdigest() if len(r) else "" for r in rows]
+                rest = defaultdict(list)
+                for i, link in zip(segment[rare_at].tolist(), links[rare_at].tolist(), strict=True):
+                    rest[i].append(link)
+                has_rest = np.zeros(size, bool)
+                has_rest[list(rest)] = True
+                rare = [[link for i in r[has_rest[r]].tolist() for link in rest[i]] for r in rows]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(part.start, part.stop - part.start),
-                     *(pa.array(c, pa.int64()) for c in columns), pa.array(digests, pa.string()),
+                     *map(pa.array, sums.T), pa.array(digests, pa.string()),
                      pa.array(rare, pa.list_(pa.int64()))], names)
 
     measured = stored(texts.mapInArrow(
