@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import alignment, contamination, exact, lines, packing, phrases, quality, simhash, substrings, toxicity, urls
+from . import (alignment, contamination, exact, likelihood, lines, packing, phrases, quality, simhash, substrings,
+               toxicity, urls)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +66,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How two tokenizers' tokens of each document overlap."""
     return alignment.align(_table(spark, root, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a language model of the others."""
+    return likelihood.score_texts(_table(spark, root, "documents"))
