@@ -115,7 +115,7 @@ def expected_uses(words: list[bytes], pieces: Pieces, weights: np.ndarray) -> np
     return np.bincount(links.piece, weights=np.nan_to_num(share), minlength=len(weights))
 
 
-def runs(words: list[bytes], most: int = 400_000) -> Iterator[list[bytes]]:
+def runs(words: list[bytes], most: int = 200_000) -> Iterator[list[bytes]]:
     """Cut a list into runs of about ``most`` bytes, to bound a lattice's size."""
     run, held = [], 0
     for w in words:

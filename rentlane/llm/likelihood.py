@@ -38,6 +38,8 @@ END = b""
 TURNS = 3
 #: Most words whose probabilities go to every task.
 BROADCAST_WORDS = 200_000
+#: Bytes of text whose words a task holds at once.
+CHUNK = 4_000_000
 #: How many words the urn of a text starts with.
 URN = 1000.0
 
@@ -109,7 +111,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in batches:
             found = text_bytes(batch.column("text"))
             out = batch.column("held_out").to_pylist()
-            for part in chunks(found, 16_000_000):
+            for part in chunks(found, CHUNK):
                 known, other = (Counter(chain.from_iterable(
                     [*t.lower().split(), END] for t, held in zip(found[part], out[part], strict=True) if held == side))
                     for side in (False, True))
@@ -187,7 +189,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, piece_file:
         place, c, p = top.value
         for batch in batches:
             found = text_bytes(batch.column("text"))
-            for part in chunks(found, 16_000_000):
+            for part in chunks(found, CHUNK):
                 split = [t.lower().split() for t in found[part]]
                 size = np.array([len(s) for s in split], np.int64)
                 text = np.repeat(np.arange(len(split)), size)
