@@ -83,6 +83,24 @@ def parse_form_date(c: str | Column) -> Column:
     return F.when(c.rlike(_FORM_DATE), F.try_to_date(c, "yyyy-M-d"))
 
 
+def parse_whole_number(c: str | Column) -> Column:
+    """A typed whole number: an optional sign and digits, nothing around them;
+    null unless it fits 32 bits."""
+    c = col(c)
+    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("int"))
+
+
+def parse_money(c: str | Column) -> Column:
+    """A typed amount: an optional sign, digits and, after a point, more digits.
+
+    Rounded to cents, halves away from zero; null unless decimal(10,2) holds it.
+    """
+    c = col(c)
+    # Only the third decimal decides how to round.
+    digits = F.regexp_extract(c, r"\A([+-]?[0-9]+(?:\.[0-9]{1,3})?)(?:[0-9]*)\z", 1)
+    return F.round(F.nullif(digits, F.lit("")).try_cast("decimal(38,3)"), 2).try_cast("decimal(10,2)")
+
+
 def like_term(term: str) -> str:
     """A search term as a LIKE pattern matching it anywhere in the text.
 

@@ -226,3 +226,23 @@ def cancellation_rate_by_make(rentals: DataFrame, cars: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("rentals"),
                  F.sum("c").cast("bigint").alias("cancelled"))
             .withColumn("cancel_rate", F.col("cancelled") / F.col("rentals")))
+
+
+def renter_retention(rentals: DataFrame) -> DataFrame:
+    """Of the customers who first rented in a month, how many rented again in
+    each later month.
+
+    Rentals of any status count if they name a customer and a start. Each
+    customer's distinct months are gathered first, of which there are few
+    however often they rent. Returns ``cohort`` (yyyy-MM), ``months_later``,
+    ``renters`` and ``share`` of the cohort.
+    """
+    month = F.year("start_date") * 12 + F.month("start_date")
+    per = (rentals.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull())
+           .groupBy("customer_id").agg(F.min("start_date").alias("first"), F.min(month).alias("start"), F.collect_set(month).alias("months")))
+    counts = (per.select(month_of("first").alias("cohort"), F.explode("months").alias("month"), "start")
+              .groupBy("cohort", (F.col("month") - F.col("start")).cast("int").alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("renters")))
+    # All of a cohort rented in its first month.
+    cohort = F.max("renters").over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("renters") / cohort)

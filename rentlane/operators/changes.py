@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions.expr import ci_equals, points_for_cost, sha256_hex
+from ..functions.expr import ci_equals, parse_whole_number, points_for_cost, sha256_hex
 from ..session import checkpoint_root
 from . import loyalty
 from .quality import booking_checks
@@ -235,7 +235,6 @@ def delete_customers(tables: dict[str, DataFrame], requests: DataFrame) -> Chang
 def _car_values(r: DataFrame) -> DataFrame:
     """Parse the typed car form: year, price rounded to cents (half away from
     zero) and status in its declared spelling; flags for each bad value."""
-    year_ok = F.col("year").rlike(r"\A-?[0-9]{1,9}\z")
     price_num = F.col("price_per_day").rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     price = F.round(F.expr("try_cast(price_per_day AS DECIMAL(38, 18))"), 2)
     price_ok = price_num & F.coalesce(F.abs(price) <= F.lit(99999999.99).cast("decimal(10,2)"),
@@ -243,7 +242,7 @@ def _car_values(r: DataFrame) -> DataFrame:
     status = F.lit(None).cast("string")
     for s in reversed(schemas.CAR_STATUSES):
         status = F.when(F.lower("status") == s.lower(), F.lit(s)).otherwise(status)
-    return (r.withColumn("_year", F.when(year_ok, F.col("year").cast("int")))
+    return (r.withColumn("_year", parse_whole_number("year"))
              .withColumn("_price", F.when(price_ok, price.cast(MONEY)))
              .withColumn("_status", status)
              .withColumn("_bad_year", F.col("year").isNotNull() & F.col("_year").isNull())

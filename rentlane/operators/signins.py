@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import sha256_hex
+from .sequence import ordinal, running_sum
 
 
 def with_account(attempts: DataFrame, accounts: DataFrame, key: str = "email",
@@ -55,3 +56,28 @@ def failed_signins(attempts: DataFrame, customers: DataFrame) -> DataFrame:
     return (per.join(known, "login_key", "left")
             .select("login_key", "attempts", "failures", "last_failure",
                     F.coalesce("known", F.lit(False)).alias("known")))
+
+
+def signin_audit(attempts: DataFrame, customers: DataFrame, admins: DataFrame) -> DataFrame:
+    """Every successful sign-in with the failures since the one before it.
+
+    An attempt succeeds as an admin's or a customer's; ``role`` is admin if it
+    is both. Failures count per ``login_key`` (trimmed, lower case) in order of
+    time. Returns ``attempt_id``, ``login_key``, ``role``, ``account_id`` and
+    ``failures_before``.
+
+    Failures are summed up in slices of the log, and each success meets the one
+    before it by number, so a login may have any share of all attempts.
+    """
+    order = ["ts", "attempt_id"]
+    x = with_account(attempts.select("attempt_id", "ts", "login", "password"), customers)
+    x = with_account(x, admins, "username", "admin_id").select(
+        *order, F.lower(F.trim("login")).alias("login_key"),
+        F.when(F.col("admin_id").isNotNull(), "admin").when(F.col("customer_id").isNotNull(), "customer").alias("role"),
+        F.coalesce("admin_id", "customer_id").alias("account_id"))
+    x = running_sum(x, F.col("role").isNull().cast("int"), order, ["login_key"], "failures")
+    x = ordinal(x.where(F.col("role").isNotNull()), order, ["login_key"], "turn")
+    before = x.select("login_key", (F.col("turn") + 1).alias("turn"), F.col("failures").alias("earlier"))
+    return x.join(before, ["login_key", "turn"], "left").select(
+        "attempt_id", "login_key", "role", F.col("account_id").cast("bigint").alias("account_id"),
+        (F.col("failures") - F.coalesce("earlier", F.lit(0))).alias("failures_before"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes
+from ..operators import accounts, changes
 from ..session import new_work_dir
 from ..sources.store import finish, read_back, write_table, write_typed
 from ..sources.tables import read_requests, scan_table
@@ -84,6 +84,13 @@ def cancel_rentals(spark: SparkSession, root: str, out_root: str | None = None)
                 "cancel", "rentals", "cars")
 
 
+def merge_duplicate_customers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge accounts that share an email, so that their rentals and points are
+    together again."""
+    tables = _tables(spark, root, "customers", "rentals", "customer_points", "reward_history")
+    return _persist(spark, accounts.merge_duplicate_customers(tables), out_root or new_work_dir(spark, "merge-customers"))
+
+
 def quote_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Price every booking request; changes nothing."""
     return changes.quote_rentals(read_requests(spark, root, "rental_requests", "book"),

@@ -41,6 +41,7 @@ JOBS = {
     "payment_method_mix": reports.payment_method_mix,
     "cancellation_rate_by_make": reports.cancellation_rate_by_make,
     "booking_conflicts": reports.booking_conflicts,
+    "renter_retention": reports.renter_retention,
     "seed_store": sources.seed_store,
     "export_json": sources.export_json,
     "statistics_report": sources.statistics_report,
@@ -54,6 +55,7 @@ JOBS = {
     "stream_booking_demand": streams.stream_booking_demand,
     "stream_answers": streams.stream_answers,
     "conform_tables": quality.conform_tables,
+    "load_raw_tables": quality.load_raw_tables,
     "duplicate_keys": quality.duplicate_keys,
     "orphan_rows": quality.orphan_rows,
     "validate_customers": quality.validate_customers,
@@ -81,6 +83,7 @@ JOBS = {
     "add_cars": changes.add_cars,
     "update_cars": changes.update_cars,
     "delete_cars": changes.delete_cars,
+    "merge_duplicate_customers": changes.merge_duplicate_customers,
     "quote_rentals": changes.quote_rentals,
     "insert_ignore": changes.insert_ignore,
     "assign_ids": changes.assign_ids,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality, signins
+from ..operators import quality, raw, signins
 from ..session import new_work_dir
 from ..sources.store import finish, read_back, write_table, write_typed
 from ..sources.tables import read_requests, scan_table
@@ -44,6 +44,31 @@ def conform_tables(spark: SparkSession, root: str, out_root: str | None = None)
     return out
 
 
+def load_raw_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load car and booking requests as rows of cars and rentals.
+
+    Rows that fit the declared types are written under ``out_root``/typed, with
+    their request_id; rows with bad values go as they came, with a list of
+    those values, under ``out_root``/quarantine. Returns one row per bad value
+    (table_name, row_id, column_name, value).
+    """
+    out_root = out_root or new_work_dir(spark, "raw-tables")
+    sources = {"cars": read_requests(spark, root, "car_requests").where(F.col("action").isin("add", "update")),
+               "rentals": read_requests(spark, root, "rental_requests", "book")}
+    parts = []
+    for name, rows in sources.items():
+        loaded = raw.load_raw(rows, name, "request_id")
+        write_table(loaded.where(F.size("bad") == 0).select("typed.*", "request_id"), f"{out_root}/typed", name)
+        write_table(loaded.where(F.size("bad") > 0).select("raw.*", "bad"), f"{out_root}/quarantine", name)
+    for part in ("typed", "quarantine"):
+        finish(spark, f"{out_root}/{part}", list(sources))
+    for name in sources:
+        parts.append(read_back(spark, f"{out_root}/quarantine", name)
+                     .select(F.lit(name).alias("table_name"), F.col("request_id").alias("row_id"), F.explode("bad").alias("bad"))
+                     .select("table_name", "row_id", "bad.column_name", "bad.value"))
+    return parts[0].unionByName(parts[1])
+
+
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_keys(_tables(spark, root))
 

@@ -155,3 +155,8 @@ def booking_conflicts(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import read_requests
     return conflicts(read_requests(spark, root, "rental_requests", "book"),
                      _t(spark, root, "rentals"))
+
+
+def renter_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of customers by the month in which they first rented."""
+    return analytics.renter_retention(_t(spark, root, "rentals"))

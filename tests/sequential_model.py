@@ -186,7 +186,7 @@ def delete_customers(folder):
 
 
 def _int_ok(s):
-    return s is not None and re.fullmatch(r"-?[0-9]{1,9}", s) is not None
+    return s is not None and re.fullmatch(r"[+-]?[0-9]+", s) is not None and -2**31 <= int(s) < 2**31
 
 
 def _price(s):
