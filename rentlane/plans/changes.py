@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts, changes
+from ..operators import replay as replays
 from ..session import new_work_dir
 from ..sources.store import finish, read_back, write_table, write_typed
 from ..sources.tables import read_requests, scan_table
@@ -91,6 +92,14 @@ def merge_duplicate_customers(spark: SparkSession, root: str, out_root: str | No
     return _persist(spark, accounts.merge_duplicate_customers(tables), out_root or new_work_dir(spark, "merge-customers"))
 
 
+def replay_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replay all customer, car and rental requests in the order they came, and
+    write every stored table as the last one leaves it."""
+    tables = _tables(spark, root, "cars", "customers", "rentals", "payments", "customer_points", "reward_history")
+    logs = {name: read_requests(spark, root, name) for name in replays.ACTIONS}
+    return _persist(spark, replays.replay_requests(tables, logs), out_root or new_work_dir(spark, "replay"))
+
+
 def quote_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Price every booking request; changes nothing."""
     return changes.quote_rentals(read_requests(spark, root, "rental_requests", "book"),

@@ -84,6 +84,7 @@ JOBS = {
     "update_cars": changes.update_cars,
     "delete_cars": changes.delete_cars,
     "merge_duplicate_customers": changes.merge_duplicate_customers,
+    "replay_requests": changes.replay_requests,
     "quote_rentals": changes.quote_rentals,
     "insert_ignore": changes.insert_ignore,
     "assign_ids": changes.assign_ids,
