@@ -15,12 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from .common import mixed, restore_id, text_bytes, with_row_id
+from .common import mixed, restore_id, stored, text_bytes, with_row_id
 from .repeats import Anchors, covered, repeated_spans, single_out
 
 #: Bytes that make up an anchor.
 ANCHOR = 16
+#: Most copied texts whose digests go to every task (some 100 bytes each).
+BROADCAST_TEXTS = 200_000
 
 
 def byte_anchors(texts: list[bytes], least: int, crowded: np.ndarray) -> Anchors:
@@ -147,6 +150,21 @@ def in_smaller_document(contents: list[bytes], windows: np.ndarray, doc: np.ndar
     return smallest[group[before[kind[occurrence]] + turn]] < doc[occurrence]
 
 
+def whole_copies(rows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Rows to search, and rows whose whole text a document with a smaller id
+    has. Nothing of the latter stays, and whatever they repeat or others repeat
+    of them lies in that document too. ``rows`` as of ``with_row_id``."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    long_enough = F.octet_length("text") >= least
+    first = stored(rows.where(long_enough).select(digest, "doc_id").groupBy("digest")
+                   .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "copied-texts")
+    if first.count() <= BROADCAST_TEXTS:  # else the texts are shuffled once more
+        first = F.broadcast(first)
+    marked = rows.select("*", digest).join(first, "digest", "left")
+    copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
+    return tuple(marked.where(side).select(*rows.columns) for side in (~copy, copy))
+
+
 def drop_repeated_substrings(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop every byte that lies in a string of ``least`` bytes (16 or more)
     which also begins in a document with a smaller id.
@@ -159,7 +177,7 @@ def drop_repeated_substrings(docs: DataFrame, least: int = 50, id_col: str = "do
     all others; rows that share an id do not count against each other. Other
     columns are ignored; an empty table gives no rows.
     """
-    rows = with_row_id(docs, id_col, text_col)
+    rows, copies = whole_copies(with_row_id(docs, id_col, text_col), least)
     found = repeated_spans(rows, lambda texts, crowded: byte_anchors(texts, least, crowded),
                            lambda key, contents, windows, doc: in_smaller_document(contents, windows, doc, least), least, True)
 
@@ -178,5 +196,8 @@ def drop_repeated_substrings(docs: DataFrame, least: int = 50, id_col: str = "do
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
+    size = F.octet_length("text").cast("long")
+    dropped = copies.select("doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+                            F.sha2(F.lit(b""), 256).alias("kept_sha256"), F.lit(b"").alias("kept"))
     return restore_id(rows.join(found, "row_id", "left").mapInArrow(
-        clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+        clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").unionByName(dropped))
