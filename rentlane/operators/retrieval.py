@@ -314,13 +314,20 @@ def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
     is similar enough or the stored answer is empty, else ``answered``. No
     text is generated.
     """
+    found = with_replies(messages.select("message_id", "session_id", "ts", "message"), knowledge_base, least_similarity)
+    return found.select("message_id", "session_id", "ts", "outcome", "kb_id", "similarity", "reply")
+
+
+def with_replies(texts: DataFrame, knowledge_base: DataFrame, least_similarity: float = ANSWER_SIMILARITY) -> DataFrame:
+    """``texts`` plus outcome, kb_id, similarity and reply for its column
+    ``message``, as ``answer_messages`` gives them."""
     kb = knowledge_base.filter(F.col("question").isNotNull() & (F.trim("question") != ""))
     questions = kb.select("kb_id", "question", tokens("question").alias("words"))
     frequency = {r["word"]: r["n"] for r in questions.select(F.explode(F.array_distinct("words")).alias("word"))
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_questions = questions.count()
     blocks = -(-n_questions // FAQ_BLOCK)
-    x = messages.select("message_id", "session_id", "ts", "message")
+    x = texts
     best = F.struct(F.lit(0.0).alias("similarity"), F.lit(None).cast("bigint").alias("negated_id"))
     for i in range(blocks):
         faq = questions.filter(F.pmod(F.xxhash64("kb_id"), F.lit(blocks)) == i).collect()
@@ -329,7 +336,7 @@ def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
         x = x.withColumn("_best", F.greatest("_block", "_best") if i else F.col("_block")).drop("_block")
     if not blocks:
         x = x.withColumn("_best", best)
-    x = x.select("message_id", "session_id", "ts", "message", (-F.col("_best.negated_id")).alias("kb_id"),
+    x = x.select(*texts.columns, (-F.col("_best.negated_id")).alias("kb_id"),
                  F.col("_best.similarity").alias("similarity"))
     x = x.join(knowledge_base.select("kb_id", "answer"), "kb_id", "left")
     empty = F.col("message").isNull() | (F.col("message") == "")
@@ -339,6 +346,6 @@ def answer_messages(messages: DataFrame, knowledge_base: DataFrame,
                .when(close & has_answer, "answered").otherwise("fallback"))
     reply = (F.when(outcome == "answered", F.col("answer"))
              .when(outcome == "empty_message", EMPTY_REPLY).otherwise(FALLBACK_REPLY))
-    return x.select("message_id", "session_id", "ts", outcome.alias("outcome"),
+    return x.select(*texts.columns, outcome.alias("outcome"),
                     F.when(~empty, F.col("kb_id")).alias("kb_id"),
                     F.when(~empty, F.col("similarity")).alias("similarity"), reply.alias("reply"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import retrieval
+from ..operators import retrieval, topics
 from ..sources.tables import scan_table
 
 
@@ -46,3 +46,9 @@ def answer_messages(spark: SparkSession, root: str) -> DataFrame:
     """Reply to every chat message from the FAQ."""
     return retrieval.answer_messages(scan_table(spark, root, "chat_messages"),
                                      scan_table(spark, root, "knowledge_base"))
+
+
+def faq_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """What customers ask that the FAQ has no answer to, by topic."""
+    return topics.unanswered_topics(scan_table(spark, root, "chat_messages"),
+                                    scan_table(spark, root, "knowledge_base"))
