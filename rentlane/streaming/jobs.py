@@ -1,7 +1,8 @@
 """Streaming jobs over request logs landing as files.
 
-Each job reads what has landed in its folder since its last run as one
-micro-batch, so a log lands in slices that a batch can hold. It keeps its state in a checkpoint under ``out_root``
+Each job reads what has landed in its folder since its last run, as one
+micro-batch or, with the file source's limits among its ``options``, as several
+that a batch can hold. It keeps its state in a checkpoint under ``out_root``
 and writes through a sink whose commits are tied to that checkpoint, so a
 stopped job restarted on the same ``out_root`` resumes without losing or
 repeating output. ``trigger(availableNow=True)`` processes what has landed
@@ -23,12 +24,12 @@ from ..operators.retrieval import answer_messages
 from .lifecycle import OUTCOME, first_new_rental, named_bookings, open_rentals, rental_lifecycle
 
 
-def _source(spark: SparkSession, glob: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(glob)
+def _source(spark: SparkSession, glob: str, schema, options: dict[str, str] | None = None) -> DataFrame:
+    return spark.readStream.options(**(options or {})).schema(schema).parquet(glob)
 
 
 def run_rental_lifecycle(spark: SparkSession, landing: str, tables: dict[str, DataFrame],
-                         out_root: str) -> str:
+                         out_root: str, options: dict[str, str] | None = None) -> str:
     """Apply the landed rental requests; outcomes go to ``out_root``/outcomes.
 
     What the stream joins with is derived from the stored tables and the
@@ -39,7 +40,8 @@ def run_rental_lifecycle(spark: SparkSession, landing: str, tables: dict[str, Da
     log = spark.read.schema(schemas.RENTAL_REQUESTS).parquet(landing)
     open_rentals(tables["rentals"], tables["customers"]).write.parquet(f"{seed}/open_rentals")
     named_bookings(log, offset).write.parquet(f"{seed}/named_bookings")
-    out = rental_lifecycle(_source(spark, landing, schemas.RENTAL_REQUESTS), tables["cars"], tables["customers"],
+    requests = _source(spark, landing, schemas.RENTAL_REQUESTS, options)
+    out = rental_lifecycle(requests, tables["cars"], tables["customers"],
                            spark.read.parquet(f"{seed}/open_rentals"), spark.read.parquet(f"{seed}/named_bookings"), offset)
     q = (out.writeStream.format("parquet")
          .option("checkpointLocation", f"{out_root}/checkpoints/lifecycle")
@@ -91,14 +93,15 @@ def loyalty_balances(spark: SparkSession, updates: str, customer_points: DataFra
                     F.coalesce("completions", F.lit(0)).cast("bigint").alias("completions"))
 
 
-def run_booking_demand(spark: SparkSession, landing: str, out_root: str) -> str:
+def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
+                       options: dict[str, str] | None = None) -> str:
     """Hourly booking demand. Each micro-batch of de-duplicated book requests
     adds its partial counts per (hour, car) and per (hour, customer) under its
     batch id; ``booking_demand`` merges the partials. Late rows add to their
     own hour whenever they arrive, so none is dropped, and a replayed batch
     rewrites only its own partials. Every request id is remembered; with very
     many requests choose the RocksDB state store for the session."""
-    stream = _source(spark, landing, schemas.RENTAL_REQUESTS)
+    stream = _source(spark, landing, schemas.RENTAL_REQUESTS, options)
     books = (stream.filter(F.col("action") == "book")
              .select("request_id", "ts", "car_id", "customer_id")
              .dropDuplicates(["request_id"])
@@ -155,10 +158,10 @@ def booking_demand(spark: SparkSession, partials: str) -> DataFrame:
 
 
 def run_chat_answers(spark: SparkSession, landing: str, knowledge_base: DataFrame,
-                     out_root: str) -> str:
+                     out_root: str, options: dict[str, str] | None = None) -> str:
     """Answer each landed chat message against a fixed FAQ. Stateless: every
     micro-batch is answered as a batch and written under its batch id."""
-    stream = _source(spark, landing, schemas.CHAT_MESSAGES)
+    stream = _source(spark, landing, schemas.CHAT_MESSAGES, options)
     target = f"{out_root}/answers"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -170,3 +173,32 @@ def run_chat_answers(spark: SparkSession, landing: str, knowledge_base: DataFram
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return target
+
+
+def run_chat_sessions(spark: SparkSession, landing: str, knowledge_base: DataFrame,
+                      out_root: str, options: dict[str, str] | None = None) -> str:
+    """Running counts of each chat session's messages and their outcomes. Each
+    micro-batch writes the sessions that got messages under
+    ``sessions/batch_id=N`` (rewritten whole if the batch is replayed)."""
+    answers = answer_messages(_source(spark, landing, schemas.CHAT_MESSAGES, options), knowledge_base)
+    counts = answers.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("outcome") == "answered").alias("answered"),
+        F.count_if(F.col("outcome") == "fallback").alias("fallback"))
+    target = f"{out_root}/sessions"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+         .option("checkpointLocation", f"{out_root}/checkpoints/sessions")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return target
+
+
+def chat_sessions(spark: SparkSession, sessions: str) -> DataFrame:
+    """Each session as it stands: its messages and the shares that were
+    answered and sent to the fallback; empty messages are neither."""
+    latest = _latest_per_key(spark.read.parquet(sessions), ["session_id"])
+    return latest.select("session_id", "messages", (F.col("answered") / F.col("messages")).alias("answered_share"),
+                         (F.col("fallback") / F.col("messages")).alias("fallback_share"))

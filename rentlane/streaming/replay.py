@@ -1,37 +1,42 @@
 """Landing folders for file streams.
 
-``land_in_order`` replays a stored log: it lands the log as consecutive time
-slices and runs the stream's job after each, as if the rows had just arrived.
-A slice has as many files as the log's own partitions give it, and its size,
-not the size of the log, bounds what one micro-batch holds.
+``land_in_order`` replays a stored log as a stream's input: it lands the log as
+consecutive time slices, one file each. A job that takes one file per
+micro-batch (``LANDED``) then sees the rows in order of time, and the size of a
+slice, not that of the log, bounds what a micro-batch holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a slice that one micro-batch takes comfortably.
 SLICE_ROWS = 5_000_000
+#: Source options of a job that reads a folder filled by ``land_in_order``.
+LANDED = {"maxFilesPerTrigger": "1"}
+
 
+def land_in_order(df: DataFrame, folder: str, staging: str, slice_rows: int = SLICE_ROWS,
+                  order: tuple[str, ...] = ("ts", "request_id")) -> str:
+    """Land ``df`` under ``folder`` in slices of about ``slice_rows`` rows, by
+    ``order``; returns the glob that a stream reads.
 
-def land_in_order(df: DataFrame, folder: str, job: Callable[[str], object], slice_rows: int = SLICE_ROWS,
-                  ts: str = "ts"):
-    """Land ``df`` in slices of about ``slice_rows`` rows, in order of ``ts``,
-    and call ``job`` with the folder's glob after each; returns its last result."""
+    The log is sorted into slices once, in parallel, under ``staging``. Each
+    slice is then copied from its own files, one after another, since a file
+    source takes files by their time of arrival. So every row is read a fixed
+    number of times, however many slices there are.
+    """
+    spark = df.sparkSession
     slices = -(-df.count() // slice_rows) or 1
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    cuts = []
-    if slices > 1:
-        shares = [i / slices for i in range(1, slices)]
-        cuts = sorted(set(df.agg(F.percentile_approx(micros, shares, 10000)).first()[0] or []))
-    result = None
-    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
-        rows = df if low is None else df.filter(micros >= low)
-        if high is not None:
-            rows = rows.filter((micros < high) | F.col(ts).isNull() if low is None else micros < high)
-        rows.write.parquet(f"{folder}/slice-{i:05d}")
-        result = job(f"{folder}/*")
-    return result
+    if slices == 1:
+        df.coalesce(1).write.parquet(f"{folder}/slice-00000")
+        return f"{folder}/*"
+    (df.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+     .write.partitionBy("slice").parquet(staging))
+    # Sampled borders can leave a slice without rows.
+    filled = spark.read.parquet(staging).select("slice").distinct().orderBy("slice").collect()
+    for (i,) in filled:
+        (spark.read.schema(df.schema).parquet(f"{staging}/slice={i}").coalesce(1)
+         .write.parquet(f"{folder}/slice-{i:05d}"))
+    return f"{folder}/*"

@@ -30,9 +30,10 @@ def test_lifecycle_matches_sequential_model(spark, scratch_dir):
 def test_lifecycle_in_slices_matches_sequential_model(spark, scratch_dir):
     folder = data_dir("sf0.001")
     root = os.path.join(scratch_dir, "life-slices")
-    # Each slice restarts the job from its checkpoint.
     out = streams.stream_rental_lifecycle(spark, folder, root, slice_rows=600)
-    assert len(os.listdir(os.path.join(root, "landing"))) > 2
+    slices = len(os.listdir(os.path.join(root, "landing")))
+    assert slices > 2
+    assert len([n for n in os.listdir(os.path.join(root, "checkpoints", "lifecycle", "commits")) if n.isdigit()]) >= slices
     assert out.count() == out.select("request_id").distinct().count()
     assert {r.request_id: (r.action, r.outcome, r.rental_id) for r in out.collect()} == model.lifecycle(folder)
 
@@ -53,12 +54,27 @@ def test_closing_follows_the_rental_not_the_carried_car(spark, scratch_dir):
                                          "rental_id long, customer_id long, car_id long, status string, total_cost int")}
     tables["cars"] = tables["cars"].withColumn("price_per_day", F.col("price_per_day").cast("decimal(10,2)"))
     tables["rentals"] = tables["rentals"].withColumn("total_cost", F.col("total_cost").cast("decimal(10,2)"))
-    out = land_in_order(tables["rental_requests"], f"{root}/landing",
-                        lambda landed: jobs.run_rental_lifecycle(spark, landed, tables, root))
+    landed = land_in_order(tables["rental_requests"], f"{root}/landing", f"{root}/staging")
+    out = jobs.run_rental_lifecycle(spark, landed, tables, root)
     got = {r.request_id: (r.outcome, r.rental_id) for r in spark.read.parquet(out).collect()}
     assert got == {1: ("ok", 6), 2: ("car_unavailable", None), 3: ("ok", 6), 4: ("ok", 9), 5: ("ok", 5), 6: ("ok", 11)}
 
 
+def test_a_log_lands_whole_and_in_order_of_time(spark, scratch_dir):
+    log = scan_table(spark, data_dir("odd"), "rental_requests")
+    root = os.path.join(scratch_dir, "in-order")
+    land_in_order(log, f"{root}/landing", f"{root}/staging", slice_rows=4000)
+    folders = sorted(os.listdir(f"{root}/landing"))
+    slices = [spark.read.parquet(f"{root}/landing/{f}") for f in folders]
+    assert len(folders) > 3 and sum(s.count() for s in slices) == log.count()
+    spans = [s.agg(F.min("ts"), F.max("ts")).first() for s in slices]
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    files = [[n for n in os.listdir(f"{root}/landing/{f}") if n.endswith(".parquet")] for f in folders]
+    assert all(len(n) == 1 for n in files)
+    arrived = [os.stat(f"{root}/landing/{f}/{n[0]}").st_mtime_ns for f, n in zip(folders, files)]
+    assert arrived == sorted(arrived)
+
+
 def test_late_rows_are_kept_and_restarts_count_once(spark, scratch_dir):
     folder = data_dir("sf0.001")
     log = scan_table(spark, folder, "rental_requests").persist()
@@ -124,9 +140,21 @@ def test_stream_answers_match_batch_answers(spark, scratch_dir):
                            scan_table(spark, folder, "knowledge_base"))
     cols = ["message_id", "outcome", "reply"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
-    sessions = streams.stream_chat_sessions(spark, folder, os.path.join(scratch_dir, "sessions-odd"))
+    # Several micro-batches, so most sessions are updated more than once.
+    sessions = streams.stream_chat_sessions(spark, folder, os.path.join(scratch_dir, "sessions-odd"), slice_rows=700)
     expected = {}
     for r in want.collect():
         expected.setdefault(r.session_id, []).append(r.outcome)
     assert {r.session_id: tuple(r)[1:] for r in sessions.collect()} == {
         k: (len(v), v.count("answered") / len(v), v.count("fallback") / len(v)) for k, v in expected.items()}
+
+
+def test_chat_sessions_resume_and_count_each_message_once(spark, scratch_dir):
+    folder, root = data_dir("odd"), os.path.join(scratch_dir, "sessions-resumed")
+    log, faq = scan_table(spark, folder, "chat_messages"), scan_table(spark, folder, "knowledge_base")
+    for i in range(3):  # the job stops after each part and starts again on the next
+        log.filter(F.pmod("message_id", F.lit(3)) == i).write.parquet(f"{root}/landing/part-{i}")
+        sessions = jobs.run_chat_sessions(spark, f"{root}/landing/*", faq, root)
+    sessions = jobs.run_chat_sessions(spark, f"{root}/landing/*", faq, root)  # nothing new
+    got = {r.session_id: r.messages for r in jobs.chat_sessions(spark, sessions).collect()}
+    assert got == {r.session_id: r["count"] for r in log.groupBy("session_id").count().collect()}
