@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -36,9 +36,16 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def row_hash(doc_id: Column, text: Column) -> Column:
+    """Tells rows of one document id apart. Among billions of rows some hashes
+    of different documents are equal, so it names a row only beside the id."""
+    return F.xxhash64(doc_id, text)
+
+
 def with_row_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row_id``, ``doc_id`` and ``text``; only rows alike in both others share a row id."""
-    return id_and_text(docs, id_col, text_col).select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", "text")
+    """``row_id``, ``doc_id`` and ``text``; rows are the same if alike in ``doc_id`` and ``row_id``."""
+    rows = id_and_text(docs, id_col, text_col)
+    return rows.select(row_hash(rows.doc_id, rows.text).alias("row_id"), "doc_id", "text")
 
 
 def restore_id(df: DataFrame, *columns: str) -> DataFrame:

@@ -125,7 +125,7 @@ def suspected_repeats(steps: DataFrame) -> DataFrame:
     """Keys offered while the index may hold them already, each once.
 
     ``steps`` has ``key`` and ``step``: INSERT, DELETE or OFFER, applied in
-    this order. An offered key that is new becomes live.
+    this order; inserted keys are distinct. An offered key that is new becomes live.
     """
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A batch sends each key once, so a text with very many copies costs
@@ -150,15 +150,17 @@ def suspected_repeats(steps: DataFrame) -> DataFrame:
                 keys, place, counts = np.unique(key[mine], return_inverse=True, return_counts=True)
                 if not len(keys):
                     continue
+                if s == INSERT:
+                    live.insert(keys)  # also a key that looks present: deleting its double must not hide it
+                    continue
                 if s == DELETE:
                     live.delete(keys)
                     continue
                 held = live.contains(keys)
                 live.insert(keys[~held])
-                if s == OFFER:
-                    repeated = held | (counts > 1)
-                    repeated[place[again[mine]]] = True
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[repeated].view(np.int64))], ["key"])
+                repeated = held | (counts > 1)
+                repeated[place[again[mine]]] = True
+                yield pa.RecordBatch.from_arrays([pa.array(keys[repeated].view(np.int64))], ["key"])
 
     return (steps.select("key", F.col("step").cast("int").alias("step"))
             .mapInArrow(thin, "key long, step int, again boolean")
@@ -180,9 +182,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = stored(digests(docs, id_col, text_col), "digests")
     suspects = suspected_repeats(found.select("key", F.lit(OFFER).alias("step")))
     # The whole digest decides; the filter only spares the others the grouping.
-    groups = (found.join(suspects, "key", "left_semi").groupBy("digest")
+    # Stored, since Spark can split the join of a very common text only where it doesn't follow the grouping.
+    groups = stored(found.join(suspects, "key", "left_semi").groupBy("digest")
               .agg(F.min(F.struct((-F.col("n_points")).alias("shortness"), "doc_id")).alias("best"),
-                   F.count(F.lit(1)).alias("size")))
+                   F.count(F.lit(1)).alias("size")), "equal-texts")
     alone = F.col("best").isNull()
     out = found.join(groups, "digest", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
@@ -193,14 +196,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def repeats_of_live(incoming: DataFrame, live: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Incoming digests whose text is in the live corpus or came before.
+    """Incoming digests whose text is in the live corpus.
 
     All three are results of ``digests``; what ``withdrawn`` lists has left
     the corpus. Returns the rows of ``incoming`` with an equal digest among
     the live ones that were not withdrawn.
     """
     gone = withdrawn.select("digest").distinct()
-    rows = (live.select("key", F.lit(INSERT).alias("step"))
+    rows = (live.select("key", F.lit(INSERT).alias("step")).distinct()
             .unionByName(withdrawn.select("key", F.lit(DELETE).alias("step")))
             .unionByName(incoming.select("key", F.lit(OFFER).alias("step"))))
     suspects = suspected_repeats(rows)

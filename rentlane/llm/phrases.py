@@ -199,5 +199,5 @@ def drop_repeated_phrases(docs: DataFrame, width: int = 35, id_col: str = "doc_i
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    return restore_id(rows.join(found, "row_id", "left").mapInArrow(
+    return restore_id(rows.join(found, ["row_id", "doc_id"], "left").mapInArrow(
         clean, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"))

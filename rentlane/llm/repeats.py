@@ -188,7 +188,7 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
 
 
 def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: int, across: bool) -> DataFrame:
-    """Per ``row_id``, the spans that repeated windows of ``width`` cover.
+    """Per row (``row_id`` and ``doc_id``), the spans that repeated windows of ``width`` cover.
 
     A span is a long: its start times 2**31 plus its length. ``across`` counts
     only repeats of a document with a smaller id; else any other place counts.
@@ -239,8 +239,9 @@ def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: i
                         [pa.array(keys), pa.array(row[rows_]), pa.array(doc[rows_]), pa.array(start[rows_], pa.int64()),
                          pa.array(count, pa.int64()), what], names)
 
-    def spans(row: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array((start << 31) + windows + width - 1)], ["row_id", "span"])
+    def spans(row: np.ndarray, doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(doc), pa.array((start << 31) + windows + width - 1)],
+                                          ["row_id", "doc_id", "span"])
 
     def solve(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
@@ -252,7 +253,7 @@ def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: i
         begins = flags & ~(np.insert(flags[:-1], 0, False) & (turn > 0))
         at = np.flatnonzero(begins)
         length = np.add.reduceat(flags, at, dtype=np.int64) if len(at) else at
-        return spans(row[run[at]], start[run[at]] + turn[at], length)
+        return spans(row[run[at]], doc[run[at]], start[run[at]] + turn[at], length)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -261,7 +262,7 @@ def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: i
             settled = np.asarray(batch.column("content").is_null())
             if settled.any():
                 done = batch.filter(pa.array(settled))
-                yield spans(*(np.asarray(done.column(c)).astype(np.int64) for c in ("row_id", "start", "windows")))
+                yield spans(*(np.asarray(done.column(c)).astype(np.int64) for c in ("row_id", "doc_id", "start", "windows")))
             batch = batch.filter(pa.array(~settled))
             for at in range(0, len(batch), STEP_ROWS):
                 part = batch.slice(at, STEP_ROWS)
@@ -279,8 +280,8 @@ def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: i
 
     known = rows.join(repeated_keys(rows, cut, across), "row_id")
     return (known.mapInArrow(send, shape).repartition("key").sortWithinPartitions("key")
-            .mapInArrow(receive, "row_id long, span long")
-            .groupBy("row_id").agg(F.collect_list("span").alias("spans")))
+            .mapInArrow(receive, "row_id long, doc_id long, span long")
+            .groupBy("row_id", "doc_id").agg(F.collect_list("span").alias("spans")))
 
 
 def covered(spans: list[int] | None, size: int) -> np.ndarray:

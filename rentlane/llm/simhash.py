@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     labelled = distinct.join(reached, distinct.fingerprint == reached.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(least, "component").select("fingerprint", "component_id")
+    named = stored(labelled.join(least, "component").select("fingerprint", "component_id"), "named-fingerprints")
     out = rows.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
     return restore_id(out, "doc_id", "component_id")

@@ -199,5 +199,5 @@ def drop_repeated_substrings(docs: DataFrame, least: int = 50, id_col: str = "do
     size = F.octet_length("text").cast("long")
     dropped = copies.select("doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
                             F.sha2(F.lit(b""), 256).alias("kept_sha256"), F.lit(b"").alias("kept"))
-    return restore_id(rows.join(found, "row_id", "left").mapInArrow(
+    return restore_id(rows.join(found, ["row_id", "doc_id"], "left").mapInArrow(
         clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").unionByName(dropped))
