@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.expr import ci_equals, parse_whole_number, points_for_cost, sha256_hex
-from ..session import checkpoint_root
+from ..session import checkpoint_root, stored
 from . import loyalty
 from .quality import booking_checks
 from .sequence import max_id, ordinal
@@ -52,6 +52,16 @@ def _first_per(df: DataFrame, keys: list[str], name: str = "_first") -> DataFram
     return df.groupBy(*keys).agg(F.min(_order_struct()).alias(name))
 
 
+def with_first(df: DataFrame, counted: Column, key: str, name: str) -> DataFrame:
+    """``df`` plus the (ts, request_id) of the earliest row of its key for which
+    ``counted`` holds.
+
+    The earliest rows are stored first. Joined straight after the grouping they
+    would share its partitioning, and Spark could not split a very common key.
+    """
+    return df.join(stored(_first_per(df.filter(counted), [key], name), "first"), key, "left")
+
+
 def _is_first(name: str = "_first") -> Column:
     return F.coalesce(_order_struct() == F.col(name), F.lit(False))
 
@@ -377,8 +387,7 @@ def book_rentals(tables: dict[str, DataFrame], requests: DataFrame,
     free = F.coalesce(ci_equals("_car_status", "Available"), F.lit(False))
     overflow = F.coalesce(F.col("_cost") >= COST_LIMIT, F.lit(False))
     wins = valid & free & F.col("_price").isNotNull() & ~overflow & F.col("_customer")
-    first = _first_per(r.filter(wins), ["car_id"], "_winner")
-    r = r.join(first, "car_id", "left")
+    r = with_first(r, wins, "car_id", "_winner")
     after = F.coalesce(_order_struct() > F.col("_winner"), F.lit(False))
     outcome = (F.when(F.col("check") != "ok", F.col("check"))
                .when(F.col("_car").isNull(), "car_not_found")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import stored
 from .retrieval import tokens, with_replies
 
 # Words that only phrase a question, greet or thank.
@@ -28,12 +28,6 @@ VARIANT_WORDS = 20
 VARIANT_RATIO = 2
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = new_work_dir(df.sparkSession, "topics")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def topic_words(text: str) -> Column:
     """The sorted, distinct words of a text that are not mere phrasing."""
     return F.array_sort(F.array_except(tokens(text), F.array(*map(F.lit, PHRASING))))
@@ -60,12 +54,12 @@ def variants(sets: DataFrame) -> DataFrame:
             .unionByName(pairs.where(more_common("messages", "less_messages"))
                          .select(F.col("less").alias("topic"), (-F.col("messages")).alias("rarity"), F.col("topic").alias("root")))
             .groupBy("topic").agg(F.min(F.struct("rarity", "root")).alias("best")).select("topic", "best.root"))
-    hung = _stored(hung)
+    hung = stored(hung, "variants")
     while True:
         above = hung.select(F.col("topic").alias("root"), F.col("root").alias("next"))
         if hung.join(above, "root", "left_semi").isEmpty():
             break
-        hung = _stored(hung.join(above, "root", "left").select("topic", F.coalesce("next", "root").alias("root")))
+        hung = stored(hung.join(above, "root", "left").select("topic", F.coalesce("next", "root").alias("root")), "variants")
     return sets.select("topic").join(hung, "topic", "left").select("topic", F.coalesce("root", "topic").alias("root"))
 
 
@@ -82,10 +76,10 @@ def unanswered_topics(messages: DataFrame, knowledge_base: DataFrame) -> DataFra
     asked = (with_replies(texts, knowledge_base).where("outcome = 'fallback'")
              .select("message", "messages", "last_asked", F.array_join(topic_words("message"), " ").alias("topic"))
              .where("topic != ''"))
-    asked = _stored(asked)
+    asked = stored(asked, "unanswered")
     most_common = F.min(F.struct((-F.col("messages")).alias("rarity"), "message")).alias("most_common")
-    sets = _stored(asked.groupBy("topic").agg(F.sum("messages").alias("messages"), F.max("last_asked").alias("last_asked"),
-                                              F.count(F.lit(1)).alias("wordings"), most_common))
+    sets = stored(asked.groupBy("topic").agg(F.sum("messages").alias("messages"), F.max("last_asked").alias("last_asked"),
+                                              F.count(F.lit(1)).alias("wordings"), most_common), "topics")
     whole = sets.join(variants(sets.select("topic", "messages")), "topic").groupBy("root").agg(
         F.sum("messages").alias("messages"), F.sum("wordings").alias("wordings"),
         F.max("last_asked").alias("last_asked"), F.min("most_common").alias("most_common"))

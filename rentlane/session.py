@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time, ANSI semantics, and adaptive
 # execution so joins switch to broadcast only when the measured side is small
@@ -81,3 +81,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work folder for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/rentlane-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that later
+    steps neither repeat its work nor depend on the executors that did it."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rentlane.operators.changes import with_first
 from rentlane.plans import loyalty, quality, reports
 
 from .conftest import data_dir
@@ -60,3 +62,24 @@ def test_top_k_per_key_is_limited_before_the_shuffle(spark):
 def test_aggregates_are_partial_before_the_shuffle(spark):
     plan = _plan(reports.revenue_by_make_month(spark, data_dir("sf0.001")))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_the_join_of_a_very_common_key_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Half of all requests are for car 0.
+        requests = spark.range(0, 200_000, numPartitions=8).select(
+            F.col("id").alias("request_id"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("car_id"),
+            F.timestamp_seconds(F.lit(1_750_000_000) - F.col("id")).alias("ts"))
+        joined = with_first(requests, F.col("request_id") < 100_000, "car_id", "first")
+        rows = joined.toArrow().to_pylist()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(rows) == 200_000
+    assert {r["first"]["request_id"] for r in rows if r["car_id"] == 0} == {99_998}
