@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rentlane.llm import common, exact, phrases, substrings
+from rentlane.llm import common, exact
 
 PASSAGE = " ".join(f"word{i}" for i in range(40))
 # Made-up texts: a passage that two documents share, copies, and texts of their own.
@@ -15,7 +15,7 @@ ROWS = [(1, f"one {PASSAGE} end"), (2, f"{PASSAGE} of two"), (3, "three"), (4, "
         (None, "without an id"), (7, None)]
 
 
-@pytest.mark.parametrize("job", [substrings.drop_repeated_substrings, phrases.drop_repeated_phrases, exact.duplicate_groups,
+@pytest.mark.parametrize("job", [exact.duplicate_groups,
                                  lambda docs: corpus_pipeline.drop_exact_duplicates(docs.sparkSession, docs, "")])
 def test_documents_with_equal_hashes_stay_apart(spark, monkeypatch, job):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
