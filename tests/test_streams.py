@@ -13,7 +13,7 @@ from rentlane import schemas
 from rentlane.functions.expr import hour_start
 from rentlane.plans import streams
 from rentlane.sources.tables import read_requests, scan_table
-from rentlane.streaming import jobs
+from rentlane.streaming import jobs, replay
 from rentlane.streaming.replay import land_in_order
 
 from . import sequential_model as model
@@ -75,6 +75,15 @@ def test_a_log_lands_whole_and_in_order_of_time(spark, scratch_dir):
     assert arrived == sorted(arrived)
 
 
+def test_a_micro_batch_takes_all_files_of_one_slice(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 200)
+    folder, root = data_dir("sf0.001"), os.path.join(scratch_dir, "life-files")
+    out = streams.stream_rental_lifecycle(spark, folder, root, slice_rows=600)
+    landed = [os.path.join(root, "landing", f) for f in os.listdir(os.path.join(root, "landing"))]
+    assert len(landed) > 2 and {sum(n.endswith(".parquet") for n in os.listdir(f)) for f in landed} == {3}
+    assert {r.request_id: (r.action, r.outcome, r.rental_id) for r in out.collect()} == model.lifecycle(folder)
+
+
 def test_late_rows_are_kept_and_restarts_count_once(spark, scratch_dir):
     folder = data_dir("sf0.001")
     log = scan_table(spark, folder, "rental_requests").persist()
