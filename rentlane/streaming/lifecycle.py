@@ -1,8 +1,9 @@
 """The rental lifecycle as a stream: book, complete and cancel requests
 applied to each car in arrival order, one outcome per request.
 
-Requests are grouped by the car they concern, and each car's state replaces
-the row lock of an online system. A booking concerns the car it asks for; a
+Each car's requests are applied one after another, and its state replaces the
+row lock of an online system. Cars share a fixed number of groups, since a
+group costs far more than a request does. A booking concerns the car it asks for; a
 closing request concerns the car of the rental it names, whatever car it
 carries. The state of a car is its status, the rentals opened on it by the
 stream, and which of its stored ongoing rentals the stream has closed, so it
@@ -11,7 +12,7 @@ first time the car is seen.
 
 Requests whose outcome needs no car (a malformed booking, an unknown car or
 rental, an unknown action) are decided in column expressions and spread over
-many small groups.
+the groups.
 
 Within a micro-batch a car's requests are sorted by (ts, request_id); across
 micro-batches arrival order wins. Resent copies are dropped by request id,
@@ -43,11 +44,11 @@ OUTCOME = T.StructType([
 ])
 OUTCOME_COLUMNS = [f.name for f in OUTCOME.fields]
 # Input columns the state machine reads, in the order it unpacks them.
-FIELDS = ["request_id", "action", "customer_id", "rental_id", "days", "car_known", "price",
+FIELDS = ["route", "decided", "car_status", "action", "customer_id", "rental_id", "days", "price",
           "customer_known", "stored_open", "owner", "owner_known", "stored_cost", "new_rental"]
 STATE = T.StructType([T.StructField("json", T.StringType())])
-# Groups that share the requests which concern no car.
-SPARE_GROUPS = 64
+# Groups that the cars are dealt to.
+GROUPS = 1024
 
 
 def open_rentals(rentals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -92,8 +93,14 @@ def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame, open_sto
     state matters. ``open_stored`` is ``open_rentals``, ``booked`` is
     ``named_bookings``."""
     known = customers.select(F.col("customer_id").alias("_cust"), F.lit(True).alias("_cust_ok"))
-    x = booking_checks(requests).join(open_stored, "rental_id", "left").join(booked, "rental_id", "left")
     booking, closing = F.col("action") == "book", F.col("action").isin("complete", "cancel")
+    # Most requests name no rental. Their own ids spread them over the tasks of the join.
+    names_rental = closing & F.col("rental_id").isNotNull()
+    x = (booking_checks(requests)
+         .withColumn("_names", names_rental).withColumn("_key", F.when(names_rental, F.col("rental_id")).otherwise(F.col("request_id"))))
+    for rentals in (open_stored, booked):
+        named = rentals.withColumnRenamed("rental_id", "_key").withColumn("_names", F.lit(True))
+        x = x.join(named, ["_key", "_names"], "left")
     x = x.withColumn("concerns", F.when(closing, F.coalesce("stored_car", "booked_car"))
                      .when(booking, F.col("car_id")))
     car = cars.select(F.col("car_id").alias("concerns"), F.col("status").alias("_car_status"),
@@ -104,11 +111,10 @@ def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame, open_sto
                .when(booking & F.col("_car").isNull(), "car_not_found")
                .when(closing & F.col("_car").isNull(), "not_found")
                .when(~booking & ~closing, "invalid_action"))
+    route = F.when(decided.isNull(), F.col("concerns"))
     return x.select(
-        F.when(decided.isNull(), F.col("concerns")).alias("route"),
-        F.when(decided.isNotNull(), F.pmod(F.xxhash64("request_id"), F.lit(SPARE_GROUPS))).alias("spare"),
+        F.pmod(F.xxhash64(F.coalesce(route, "request_id")), F.lit(GROUPS)).alias("group"), F.coalesce(route, F.lit(0)).alias("route"),
         decided.alias("decided"), "request_id", "ts", "action", "customer_id", "rental_id", "days",
-        F.coalesce("_car", F.lit(False)).alias("car_known"),
         F.col("_car_status").alias("car_status"), F.col("_price").alias("price"),
         F.coalesce("_cust_ok", F.lit(False)).alias("customer_known"),
         "owner", F.coalesce("owner_known", F.lit(False)).alias("owner_known"),
@@ -117,7 +123,7 @@ def prepare(requests: DataFrame, cars: DataFrame, customers: DataFrame, open_sto
 
 
 def car_state_machine():
-    """The per-car state machine as a self-contained function.
+    """The state machine of a group of cars as a self-contained function.
 
     Everything it uses is defined inside, so Spark ships it to the Python
     workers by value and they need not import this package.
@@ -138,31 +144,27 @@ def car_state_machine():
         return None if v is None else int(v)
 
     def apply_car_requests(key, batches, state):
-        """State machine of one car over one micro-batch of its requests."""
+        """Apply one micro-batch of requests to the cars of one group."""
         frames = list(batches)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if none(key[0]) is None:  # no car: the outcomes are decided
-            nothing = pd.array([None] * len(pdf), dtype="Int64")
-            yield pd.DataFrame({
-                "request_id": pdf["request_id"], "ts": pdf["ts"], "action": pdf["action"],
-                "outcome": pdf["decided"], "rental_id": nothing, "car_id": nothing,
-                "customer_id": nothing, "total_cost": None})
-            return
         order = np.lexsort((pdf["request_id"].to_numpy(), pdf["ts"].to_numpy()))
         col = {c: pdf[c].to_numpy()[order] for c in pdf.columns}
-        rows = zip(*(col[c].tolist() for c in FIELDS))
-        if state.exists:
-            st = json.loads(state.get[0])
-        else:
-            st = {"status": none(col["car_status"][0]), "open": {}, "closed": []}
-        closed = set(st["closed"])
-        outcomes, rentals, owners, costs = [], [], [], []
-        for (request_id, action, customer_id, rental_id, days, car_known, price, customer_known,
-             stored_open, stored_owner, owner_known, stored_cost, new_rental) in rows:
-            outcome, rid, owner, cost = None, None, None, None
-            if action == "book":
+        # Per car: its status, the rentals opened by the stream, the stored ones that it closed.
+        cars = json.loads(state.get[0]) if state.exists else {}
+        outcomes, rentals, routes, owners, costs = [], [], [], [], []
+        for (route, decided, car_status, action, customer_id, rental_id, days, price, customer_known,
+             stored_open, stored_owner, owner_known, stored_cost, new_rental) in zip(*(col[c].tolist() for c in FIELDS)):
+            outcome, rid, car, owner, cost = none(decided), None, None, None, None
+            if outcome is None:
+                car = int(route)
+                st = cars.get(str(car))
+                if st is None:
+                    st = cars[str(car)] = [none(car_status), {}, []]
+            if outcome is not None:
+                pass
+            elif action == "book":
                 price = none(price)
-                if (st["status"] or "").lower() != "available":
+                if (st[0] or "").lower() != "available":
                     outcome = "car_unavailable"
                 elif price is None:
                     outcome = "no_price"
@@ -173,21 +175,20 @@ def car_state_machine():
                 else:
                     outcome, rid = "ok", int(new_rental)
                     owner, cost = to_int(customer_id), Decimal(price) * int(days)
-                    st["status"] = "Rented"
-                    st["open"][str(rid)] = [owner, str(cost)]
+                    st[0] = "Rented"
+                    st[1][str(rid)] = [owner, str(cost)]
             else:
                 target = to_int(rental_id)
                 asker = to_int(customer_id)
-                mine = st["open"].get(str(target)) if target is not None else None
+                mine = st[1].get(str(target))
+                is_open = True
                 if mine is not None:
-                    r_owner, r_cost, owner_ok, source = mine[0], Decimal(mine[1]), True, "stream"
-                    is_open = True
-                elif target is not None and stored_open and target not in closed:
-                    r_owner, r_cost = to_int(stored_owner), none(stored_cost)
-                    owner_ok, source, is_open = bool(owner_known), "stored", True
+                    r_owner, r_cost, owner_ok = mine[0], Decimal(mine[1]), True
+                elif stored_open and target not in st[2]:
+                    r_owner, r_cost, owner_ok = to_int(stored_owner), none(stored_cost), bool(owner_known)
                 else:
                     is_open = False
-                if not is_open or not car_known or (asker is not None and asker != r_owner):
+                if not is_open or (asker is not None and asker != r_owner):
                     outcome = "not_found"
                 elif action == "complete" and not owner_ok:
                     outcome = "customer_not_found"
@@ -196,22 +197,21 @@ def car_state_machine():
                 else:
                     outcome, rid = "ok", target
                     owner, cost = r_owner, r_cost
-                    st["status"] = "Available"
-                    if source == "stream":
-                        del st["open"][str(rid)]
+                    st[0] = "Available"
+                    if mine is not None:
+                        del st[1][str(rid)]
                     else:
-                        closed.add(rid)
+                        st[2].append(rid)
             outcomes.append(outcome)
             rentals.append(rid)
+            routes.append(car)
             owners.append(owner)
             costs.append(None if cost is None else Decimal(cost).quantize(Decimal("0.01")))
-        st["closed"] = sorted(closed)
-        state.update((json.dumps(st),))
-        car = to_int(key[0])
+        state.update((json.dumps(cars),))
         yield pd.DataFrame({
             "request_id": col["request_id"], "ts": col["ts"], "action": col["action"],
             "outcome": outcomes, "rental_id": pd.array(rentals, dtype="Int64"),
-            "car_id": pd.array([car] * len(outcomes), dtype="Int64"),
+            "car_id": pd.array(routes, dtype="Int64"),
             "customer_id": pd.array(owners, dtype="Int64"), "total_cost": costs})
 
     return apply_car_requests
@@ -221,10 +221,9 @@ def rental_lifecycle(requests: DataFrame, cars: DataFrame, customers: DataFrame,
                      open_stored: DataFrame, booked: DataFrame, offset: int) -> DataFrame:
     """Streaming outcomes of the request stream ``requests``.
 
-    Every request id is remembered, so that no row is ever too late; with
-    very many requests choose the RocksDB state store for the session.
+    Every request id is remembered, so that no row is ever too late.
     """
     prepared = prepare(requests.dropDuplicates(["request_id"]), cars, customers, open_stored, booked, offset)
-    return (prepared.groupBy("route", "spare")
+    return (prepared.groupBy("group")
             .applyInPandasWithState(car_state_machine(), OUTCOME, STATE, "append",
                                     GroupStateTimeout.NoTimeout))

@@ -13,7 +13,7 @@ from rentlane import schemas
 from rentlane.functions.expr import hour_start
 from rentlane.plans import streams
 from rentlane.sources.tables import read_requests, scan_table
-from rentlane.streaming import jobs, replay
+from rentlane.streaming import jobs, lifecycle, replay
 from rentlane.streaming.replay import land_in_order
 
 from . import sequential_model as model
@@ -84,6 +84,19 @@ def test_a_micro_batch_takes_all_files_of_one_slice(spark, scratch_dir, monkeypa
     assert {r.request_id: (r.action, r.outcome, r.rental_id) for r in out.collect()} == model.lifecycle(folder)
 
 
+def test_many_cars_share_few_groups(spark):
+    ids = spark.range(1, 20001)
+    requests = ids.selectExpr("id AS request_id", "TIMESTAMP_NTZ'2025-07-01' AS ts", "'book' AS action", "1L AS customer_id", "id AS car_id",
+                              "CAST(NULL AS LONG) AS rental_id", "'2025-07-02' AS start_date", "'2025-07-04' AS end_date")
+    cars = ids.selectExpr("id AS car_id", "'Available' AS status", "CAST(10 AS DECIMAL(10,2)) AS price_per_day")
+    customers = spark.range(1, 2).withColumnRenamed("id", "customer_id")
+    stored = spark.createDataFrame([], "rental_id long, stored_car long, owner long, stored_cost decimal(10,2), owner_known boolean")
+    booked = spark.createDataFrame([], "rental_id long, booked_car long")
+    x = lifecycle.prepare(requests, cars, customers, stored, booked, 0)
+    assert x.where("decided IS NULL").count() == 20000
+    assert x.select("group").distinct().count() <= lifecycle.GROUPS
+
+
 def test_late_rows_are_kept_and_restarts_count_once(spark, scratch_dir):
     folder = data_dir("sf0.001")
     log = scan_table(spark, folder, "rental_requests").persist()
