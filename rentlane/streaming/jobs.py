@@ -7,6 +7,9 @@ and writes through a sink whose commits are tied to that checkpoint, so a
 stopped job restarted on the same ``out_root`` resumes without losing or
 repeating output. ``trigger(availableNow=True)`` processes what has landed
 and stops, which suits scheduled runs.
+
+What a job remembers grows with all that ever arrived, so it is kept on disk: a
+micro-batch then costs what it holds, not what came before it.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from .. import schemas
 from ..functions.expr import hour_start, points_for_cost, tier_of
@@ -28,6 +32,26 @@ def _source(spark: SparkSession, glob: str, schema, options: dict[str, str] | No
     return spark.readStream.options(**(options or {})).schema(schema).parquet(glob)
 
 
+#: Which class keeps a stream's state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on disk, without looking each key up once more to count them.
+ON_DISK = {STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+           "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
+
+def _process(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process what has landed. State goes to disk unless the session names a
+    store; a checkpoint keeps the store that it began with."""
+    own = {} if spark.conf.get(STATE_STORE, None) else {k: v for k, v in ON_DISK.items() if spark.conf.get(k, None) is None}
+    for key, value in own.items():
+        spark.conf.set(key, value)
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        for key in own:
+            spark.conf.unset(key)
+
+
 def run_rental_lifecycle(spark: SparkSession, landing: str, tables: dict[str, DataFrame],
                          out_root: str, options: dict[str, str] | None = None) -> str:
     """Apply the landed rental requests; outcomes go to ``out_root``/outcomes.
@@ -43,11 +67,9 @@ def run_rental_lifecycle(spark: SparkSession, landing: str, tables: dict[str, Da
     requests = _source(spark, landing, schemas.RENTAL_REQUESTS, options)
     out = rental_lifecycle(requests, tables["cars"], tables["customers"],
                            spark.read.parquet(f"{seed}/open_rentals"), spark.read.parquet(f"{seed}/named_bookings"), offset)
-    q = (out.writeStream.format("parquet")
-         .option("checkpointLocation", f"{out_root}/checkpoints/lifecycle")
-         .option("path", f"{out_root}/outcomes")
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
+    _process(spark, out.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{out_root}/checkpoints/lifecycle")
+             .option("path", f"{out_root}/outcomes"))
     return f"{out_root}/outcomes"
 
 
@@ -73,10 +95,8 @@ def run_loyalty_balances(spark: SparkSession, outcomes: str, out_root: str) -> s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    q = (earned.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", f"{out_root}/checkpoints/loyalty")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _process(spark, earned.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out_root}/checkpoints/loyalty"))
     return target
 
 
@@ -99,8 +119,7 @@ def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
     adds its partial counts per (hour, car) and per (hour, customer) under its
     batch id; ``booking_demand`` merges the partials. Late rows add to their
     own hour whenever they arrive, so none is dropped, and a replayed batch
-    rewrites only its own partials. Every request id is remembered; with very
-    many requests choose the RocksDB state store for the session."""
+    rewrites only its own partials. Every request id is remembered."""
     stream = _source(spark, landing, schemas.RENTAL_REQUESTS, options)
     books = (stream.filter(F.col("action") == "book")
              .select("request_id", "ts", "car_id", "customer_id")
@@ -117,10 +136,8 @@ def run_booking_demand(spark: SparkSession, landing: str, out_root: str,
          .write.mode("overwrite").parquet(f"{partials}/customers/batch_id={batch_id}"))
         batch.unpersist()
 
-    q = (books.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", f"{out_root}/checkpoints/demand")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _process(spark, books.writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out_root}/checkpoints/demand"))
     return partials
 
 
@@ -168,10 +185,8 @@ def run_chat_answers(spark: SparkSession, landing: str, knowledge_base: DataFram
         (answer_messages(batch, knowledge_base)
          .write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
 
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", f"{out_root}/checkpoints/answers")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _process(spark, stream.writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out_root}/checkpoints/answers"))
     return target
 
 
@@ -189,10 +204,8 @@ def run_chat_sessions(spark: SparkSession, landing: str, knowledge_base: DataFra
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", f"{out_root}/checkpoints/sessions")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _process(spark, counts.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out_root}/checkpoints/sessions"))
     return target
 
 

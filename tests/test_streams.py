@@ -97,6 +97,15 @@ def test_many_cars_share_few_groups(spark):
     assert x.select("group").distinct().count() <= lifecycle.GROUPS
 
 
+def test_balances_are_kept_on_disk_while_the_session_stays_as_it_was(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "loyal-disk")
+    streams.stream_loyalty_balances(spark, data_dir("sf0.001"), root)
+    for job in ("lifecycle", "loyalty"):
+        with open(os.path.join(root, "checkpoints", job, "offsets", "0")) as f:
+            assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(jobs.STATE_STORE, None) is None
+
+
 def test_late_rows_are_kept_and_restarts_count_once(spark, scratch_dir):
     folder = data_dir("sf0.001")
     log = scan_table(spark, folder, "rental_requests").persist()
