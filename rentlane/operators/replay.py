@@ -27,11 +27,16 @@ from .changes import CAR_FIELDS, COMPLETION_NOTE, COST_LIMIT, MONEY, ChangeResul
 from .quality import booking_checks
 from .sequence import ordinal
 
+#: What a turn tells of the rentals that bookings make.
+RENTAL = ["cost", "rental_id", "customer_id", "car_id"]
 #: After every request.
 END = (1 << 63) - 1
 ACTIONS = {"car_requests": ["add", "update", "delete"], "customer_requests": ["register", "update", "delete"],
            "rental_requests": ["book", "complete", "cancel"]}
 CONTACT = ["first_name", "last_name", "email", "phone", "address"]
+#: What the replay reads of each log, besides time, id and action.
+FIELDS = {"car_requests": ["car_id", *CAR_FIELDS], "customer_requests": ["customer_id", *CONTACT, "password"],
+          "rental_requests": ["rental_id", "customer_id", "car_id", "start_date", "end_date"]}
 
 
 def _resolved(df: DataFrame) -> DataFrame:
@@ -43,9 +48,14 @@ def _resolved(df: DataFrame) -> DataFrame:
 
 
 def in_order(logs: dict[str, DataFrame]) -> DataFrame:
-    """All requests in one table, numbered (``pos``, from 1) by time, log and id."""
+    """All requests in one table, numbered (``pos``, from 1) by time, log and id.
+
+    Each log's fields are in a column of its name, so that no row carries those
+    of the others.
+    """
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                   [df.withColumn("log", F.lit(name)) for name, df in logs.items()])
+                   [df.select("ts", F.lit(name).alias("log"), "request_id", "action", F.struct(*FIELDS[name]).alias(name))
+                    for name, df in logs.items()])
     return ordinal(every, ["ts", "log", "request_id"], name="pos")
 
 
@@ -64,7 +74,8 @@ class _Replay:
         self.tables = tables
         self.requests = r = in_order(logs)
         self.first_id = {n: _largest(tables[n], k) for n, k in (("customers", "customer_id"), ("cars", "car_id"), ("rentals", "rental_id"))}
-        of = lambda log, *actions: r.where((F.col("log") == log) & F.col("action").isin(*actions))
+        of = lambda log, *actions: r.where((F.col("log") == log) & F.col("action").isin(*actions)).select(
+            "pos", "ts", "request_id", "action", f"{log}.*")
         new_id = lambda table: F.col("request_id") + self.first_id[table]
         cars = _car_values(of("car_requests", *ACTIONS["car_requests"]))
         adds = F.col("action") == "add"
@@ -82,8 +93,22 @@ class _Replay:
             "pos", "ts", "action", "rental_id", F.col("customer_id").alias("asker")))
         books = booking_checks(of("rental_requests", "book"))
         self.refused = _resolved(books.where("check != 'ok'").select("pos", F.col("check").alias("outcome")))
-        self.books = _resolved(books.where("check = 'ok'").select(
-            "pos", new_id("rentals").alias("rental_id"), "customer_id", "car_id", "start", "end", "days"))
+        self.books = _resolved(self.with_steady(books.where("check = 'ok'").select(
+            "pos", new_id("rentals").alias("rental_id"), "customer_id", "car_id", "start", "end", "days")))
+        # Only keys that some request asks for can be in its way.
+        self.keys = {table: _resolved(tables[table].select(F.col(tables[table].columns[0]).alias("id"), F.lower(unique).alias("key"))
+                                      .join(requests.where("action != 'delete'").select("key").distinct(), "key", "left_semi").select("id", "key"))
+                     for table, unique, requests in (("cars", "registration_number", self.cars), ("customers", "email", self.customers))}
+
+    def with_steady(self, books: DataFrame) -> DataFrame:
+        """Bookings with ``steady``: whether their customer exists, or null if
+        that hangs on other requests."""
+        stored = self.tables["customers"].select("customer_id", F.lit(True).alias("stored"))
+        moving = self.customers.where("action != 'update'").select(F.col("id").alias("customer_id")).distinct().withColumn("moving", F.lit(True))
+        customers = stored.join(moving, "customer_id", "full_outer").select(
+            "customer_id", F.when(F.col("moving").isNull(), True).alias("steady"), F.lit(True).alias("named"))
+        return books.join(customers, "customer_id", "left").select(
+            *books.columns, F.when(F.col("named").isNull(), False).otherwise(F.col("steady")).alias("steady"))
 
     def decided(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
         """The requests that succeeded."""
@@ -97,11 +122,10 @@ class _Replay:
         died = ok.where("action = 'delete'").groupBy("id").agg(F.min("pos").alias("died"))
         return born.join(died, "id", "left").withColumn("died", F.coalesce("died", F.lit(END)))
 
-    def rows(self, table: str, requests: DataFrame, ok: DataFrame, unique: str, reason: str) -> DataFrame:
+    def rows(self, table: str, requests: DataFrame, ok: DataFrame, reason: str) -> DataFrame:
         """Outcomes of requests for rows with a key that no two may hold at once."""
-        stored = self.tables[table]
         lives = self.lives(table, ok)
-        keys = stored.select(F.col(stored.columns[0]).alias("id"), F.lower(unique).alias("key"), F.lit(0).cast("long").alias("pos")).unionByName(
+        keys = self.keys[table].withColumn("pos", F.lit(0).cast("long")).unionByName(
             ok.where("action != 'delete'").select("id", "key", "pos"))
         until = F.coalesce(F.lead("pos").over(Window.partitionBy("id").orderBy("pos")), F.lit(END))
         held = (keys.withColumn("until", until).join(lives.select("id", "died"), "id").where(F.col("key").isNotNull())
@@ -116,7 +140,7 @@ class _Replay:
 
     def rentals(self, outcomes: DataFrame) -> DataFrame:
         """Stored rentals and those that bookings made."""
-        made = self.books.join(outcomes.where("outcome = 'ok'").select("pos", "cost"), "pos")
+        made = outcomes.where("outcome = 'ok' AND rental_id IS NOT NULL")
         return self.tables["rentals"].select(
             "rental_id", F.col("customer_id").alias("owner"), "car_id", F.col("total_cost").alias("cost"),
             F.coalesce(ci_equals("status", "Ongoing"), F.lit(False)).alias("open"), F.lit(0).cast("long").alias("born")).unionByName(
@@ -138,29 +162,33 @@ class _Replay:
             F.when(F.col("pos") > F.col("first"), "not_found").otherwise(F.col("reason")).alias("outcome"))
 
     def bookings(self, cars: DataFrame, closed: DataFrame, customers: DataFrame) -> DataFrame:
-        """Outcomes of bookings, and their ``cost``."""
+        """Outcomes of bookings, with the rental that each successful one makes."""
         state = lambda exists, price: F.struct(exists.alias("exists"), price.alias("price"))
         status = F.struct(F.col("pos").alias("since"), F.col("status"))
         known = self.tables["cars"].select("car_id", F.lit(0).cast("long").alias("pos"), "price_per_day", "status", F.lit(True).alias("there")).unionByName(
             cars.select(F.col("id").alias("car_id"), "pos", "price_per_day", "status", (F.col("action") != "delete").alias("there")))
         events = known.select("car_id", "pos", status.alias("status"), state(F.col("there"), F.col("price_per_day")).alias("car")).unionByName(
             closed.select("car_id", "pos", F.lit("Available").alias("status")).select("car_id", "pos", status.alias("status")), allowMissingColumns=True)
+        there = F.coalesce((F.col("born") < F.col("pos")) & (F.col("pos") <= F.col("died")), F.lit(False))
+        doubtful = (self.books.where("steady IS NULL").join(customers.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+                    .withColumn("steady", there).select(*self.books.columns))
+        books = self.books.where("steady IS NOT NULL").unionByName(doubtful).drop("start", "end")
         # Rows stream past in order; none is kept but the last event.
         before = Window.partitionBy("car_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        x = (self.books.unionByName(events, allowMissingColumns=True)
+        x = (books.unionByName(events, allowMissingColumns=True)
              .withColumn("status", F.last("status", True).over(before)).withColumn("car", F.last("car", True).over(before))
-             .where(F.col("rental_id").isNotNull())
-             .join(customers.withColumnRenamed("id", "customer_id"), "customer_id", "left"))
+             .where(F.col("rental_id").isNotNull()))
         cost = F.col("car.price") * F.col("days").cast(T.DecimalType(10, 0))
         reason = (F.when(~F.coalesce("car.exists", F.lit(False)), "car_not_found")
                   .when(~F.coalesce(ci_equals("status.status", "Available"), F.lit(False)), "car_unavailable")
                   .when(F.col("car.price").isNull(), "no_price").when(cost >= COST_LIMIT, "cost_overflow")
-                  .when(F.coalesce((F.col("born") < F.col("pos")) & (F.col("pos") <= F.col("died")), F.lit(False)), "ok")
-                  .otherwise("customer_not_found"))
+                  .when(F.col("steady"), "ok").otherwise("customer_not_found"))
         x = x.withColumn("reason", reason).withColumn("cost", F.when(F.col("reason") == "ok", cost.cast(MONEY)))
         winner = F.min(F.when(F.col("reason") == "ok", F.col("pos"))).over(Window.partitionBy("car_id", "status.since"))
         late = (F.col("pos") > F.col("winner")) & (F.col("reason") != "car_not_found")
-        return x.withColumn("winner", winner).select("pos", "cost", F.when(late, "car_unavailable").otherwise(F.col("reason")).alias("outcome"))
+        outcome = F.when(late, "car_unavailable").otherwise(F.col("reason"))
+        return x.withColumn("winner", winner).withColumn("outcome", outcome).select(
+            "pos", "outcome", *(F.when(F.col("outcome") == "ok", F.col(c)).alias(c) for c in RENTAL))
 
     def guarded(self, decided: DataFrame, rentals: DataFrame, closed: DataFrame, cars: DataFrame) -> DataFrame:
         """Deletions of accounts fail while they have a rental or loyalty rows."""
@@ -182,17 +210,16 @@ class _Replay:
     def turn(self, before: DataFrame) -> DataFrame:
         """Decide all requests against the changes that ``before`` let through."""
         # What several steps need is written once.
-        cars = _resolved(self.rows("cars", self.cars, self.decided(self.cars, before), "registration_number", "duplicate_registration"))
+        cars = _resolved(self.rows("cars", self.cars, self.decided(self.cars, before), "duplicate_registration"))
         car_lives = self.lives("cars", cars.where("outcome = 'ok'"))
         people = self.decided(self.customers, before)
         lives, rentals = self.lives("customers", people), self.rentals(before)
         closings = _resolved(self.closings(rentals, car_lives, lives))
         closed = closings.where("outcome = 'ok'")
-        customers = self.guarded(self.rows("customers", self.customers, people, "email", "duplicate_email"), rentals, closed, car_lives)
+        customers = self.guarded(self.rows("customers", self.customers, people, "duplicate_email"), rentals, closed, car_lives)
         bookings = self.bookings(cars.where("outcome = 'ok'"), closed, lives)
-        none = F.lit(None).cast(MONEY).alias("cost")
-        return _resolved(reduce(DataFrame.unionByName, [
-            bookings.select("pos", "outcome", "cost"), *(x.select("pos", "outcome", none) for x in (cars, customers, closings))]))
+        return _resolved(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                                [bookings, *(x.select("pos", "outcome") for x in (cars, customers, closings))]))
 
     def new_tables(self, outcomes: DataFrame) -> dict[str, DataFrame]:
         """The stored tables as the last request leaves them."""
@@ -200,7 +227,7 @@ class _Replay:
         cars, people = self.decided(self.cars, outcomes), self.decided(self.customers, outcomes)
         rentals, lives, car_lives = self.rentals(outcomes), self.lives("customers", people), self.lives("cars", cars)
         closed = _resolved(self.closings(rentals, car_lives, lives).where("outcome = 'ok'"))
-        made = self.decided(self.books, outcomes)
+        made = self.books.join(outcomes.where("outcome = 'ok' AND rental_id IS NOT NULL").select("pos", "cost"), "pos")
 
         gone_cars, gone_people = (x.where("action = 'delete'").select("id").distinct() for x in (cars, people))
         edits = cars.where("action != 'delete'")
@@ -222,7 +249,7 @@ class _Replay:
         new_customers = (t["customers"].unionByName(new, allowMissingColumns=True).join(changed, "customer_id", "left").select(*edited)
                          .join(gone_people.withColumnRenamed("id", "customer_id"), "customer_id", "left_anti"))
 
-        booked = made.join(outcomes.select("pos", "cost"), "pos").select(
+        booked = made.select(
             "rental_id", "customer_id", "car_id", F.col("start").alias("start_date"), F.col("end").alias("end_date"),
             F.col("cost").alias("total_cost"), F.lit("Ongoing").alias("status"))
         ended = closed.select("rental_id", F.when(F.col("action") == "complete", "Completed").otherwise("Cancelled").alias("ended"))
@@ -251,7 +278,7 @@ def replay_requests(tables: dict[str, DataFrame], logs: dict[str, DataFrame]) ->
     requests that succeeded, the ``id`` of the car, customer or rental.
     """
     run = _Replay(tables, logs)
-    state, before = run.requests.select("pos", F.lit("").alias("outcome"), F.lit(None).cast(MONEY).alias("cost")).limit(0), None
+    state, before = run.books.select("pos", F.lit("").alias("outcome"), F.lit(None).cast(MONEY).alias("cost"), *RENTAL[1:]).limit(0), None
     while True:
         state = run.turn(state)
         now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("pos", "outcome", "cost").cast("decimal(38,0)"))).first()

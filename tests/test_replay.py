@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from rentlane import schemas
-from rentlane.operators.replay import ACTIONS, replay_requests
+from rentlane.operators.replay import ACTIONS, in_order, replay_requests
 from rentlane.plans import changes
 from rentlane.sources.store import read_back
 
@@ -80,3 +80,10 @@ def test_requests_that_hang_on_one_another(spark):
     frame = lambda data, schema: spark.createDataFrame([tuple(r[c] for c in schema.fieldNames()) for r in data], schema)
     result = replay_requests({t: frame(d, schemas.STORED[t]) for t, d in tables.items()}, {log: frame(d, schemas.LOGS[log]) for log, d in logs.items()})
     check(result.outcomes, result.tables.get, want, shop)
+
+
+def test_only_fields_that_the_replay_reads_are_shuffled(spark):
+    logs = {log: spark.createDataFrame([], schemas.LOGS[log]) for log in LOGS}
+    found = in_order(logs).schema
+    assert found.fieldNames() == ["ts", "log", "request_id", "action", *logs, "pos"]
+    assert found["rental_requests"].dataType.fieldNames() == ["rental_id", "customer_id", "car_id", "start_date", "end_date"]
