@@ -121,7 +121,12 @@ def crowded_keys(rows: DataFrame, cut: Cut) -> np.ndarray:
 
 def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
     """Per ``row_id``, the anchor keys (``keys``) that occur elsewhere too;
-    with ``across`` in another text."""
+    with ``across`` in another text.
+
+    Keys travel in lists, both to where they are compared and back to where a
+    text's keys are gathered. A row for each text from each task that knows
+    some of its keys would be as many rows as keys on a large corpus.
+    """
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "settled", "keys", "rows"]
 
@@ -130,6 +135,15 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
     def lists(values: np.ndarray, cuts: np.ndarray, kind: type) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values.astype(kind)))
 
+    def deal(place: np.ndarray, key: np.ndarray, row: np.ndarray, settled: bool) -> pa.RecordBatch:
+        bucket = (mixed(place) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        found, at = np.unique(bucket[order], return_index=True)
+        cuts = np.append(at, len(order))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()), pa.array(np.full(len(found), settled)),
+             lists(key[order], cuts, np.int32), lists(row[order], cuts, np.int64)], names)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = text_bytes(batch.column("text")), np.asarray(batch.column("row_id")).view(np.uint64)
@@ -146,45 +160,42 @@ def repeated_keys(rows: DataFrame, cut: Cut, across: bool) -> DataFrame:
             first[order[new]] = True
             again[order] = ~new | np.append(~new[1:], False)[:len(key)]
             # A key that the batch has twice is settled; one of it is sent on.
-            for settled, chosen, place in ((False, first, key), (True, again, row)):
-                bucket = (mixed(place[chosen]) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                found, at = np.unique(bucket[order], return_index=True)
-                cuts = np.append(at, len(order))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int32()), pa.array(np.full(len(found), settled)),
-                     lists(key[chosen][order], cuts, np.int32), lists(row[chosen][order], cuts, np.int64)], names)
+            yield deal(key[first], key[first], row[first], False)
+            yield deal(row[again], key[again], row[again], True)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            settled = batch.column("settled").to_numpy(zero_copy_only=False)
-            for done in (False, True):
-                part = batch.filter(pa.array(settled == done))
-                key, row = (np.asarray(part.column(c).flatten()) for c in ("keys", "rows"))
-                if done:
-                    yield from answer(key, row)
-                else:
-                    bucket = np.repeat(np.asarray(part.column("bucket")).astype(np.int64), np.asarray(pc.list_value_length(part.column("keys"))))
-                    held.append((bucket << 32 | key.view(np.uint32), row))
+            settled = batch.column("settled")
+            yield batch.filter(settled)  # these have the bucket of their text
+            part = batch.filter(pc.invert(settled))
+            key, row = (np.asarray(part.column(c).flatten()) for c in ("keys", "rows"))
+            bucket = np.repeat(np.asarray(part.column("bucket")).astype(np.int64), np.asarray(pc.list_value_length(part.column("keys"))))
+            held.append((bucket << 32 | key.view(np.uint32), row))
         if held:
             key, row = (np.concatenate(x) for x in zip(*held, strict=True))
             order = np.argsort(key)
+            same = key[order[1:]] == key[order[:-1]]
+            order = order[np.append(same, False) | np.insert(same, 0, False)] if len(key) else order
+            order = order[np.argsort(row[order])]  # a text's keys together: equal numbers in a row take little space
+            yield deal(row[order].view(np.uint64), key[order], row[order], True)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[np.asarray(batch.column(c).flatten()) for c in ("keys", "rows")] for batch in batches]
+        if held:
+            key, row = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.lexsort((key, row))
             key, row = key[order], row[order]
-            same = key[1:] == key[:-1]
-            again = np.append(same, False) | np.insert(same, 0, False) if len(key) else np.empty(0, bool)
-            yield from answer(key[again].astype(np.int32), row[again])
-
-    def answer(key: np.ndarray, row: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(row, kind="stable")
-        found, at = np.unique(row[order], return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), lists(key[order], np.append(at, len(order)), np.int32)],
-                                         ["row_id", "keys"])
-
-    return (rows.select("row_id", "text")
-            .mapInArrow(send, "bucket int, settled boolean, keys array<int>, rows array<long>")
-            .repartition("bucket").mapInArrow(match, "row_id long, keys array<int>")
-            .groupBy("row_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
+            key, row = key[new], row[new]
+            found, at = np.unique(row, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), lists(key, np.append(at, len(key)), np.int32)], ["row_id", "keys"])
+
+    shape = "bucket int, settled boolean, keys array<int>, rows array<long>"
+    return (rows.select("row_id", "text").mapInArrow(send, shape)
+            .repartition("bucket").mapInArrow(match, shape)
+            .repartition("bucket").mapInArrow(gather, "row_id long, keys array<int>"))
 
 
 def repeated_spans(rows: DataFrame, find: CrowdedCut, compare: Compare, width: int, across: bool) -> DataFrame:
