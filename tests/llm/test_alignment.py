@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentlane.llm import alignment
@@ -116,3 +117,28 @@ def test_very_long_white_space(spark):
     docs = spark.createDataFrame([(1, " " * 1_000_000 + "x")], "doc_id long, text string")
     row = alignment.align(docs).first()
     assert row.n_groups > 0 and row.n_links >= max(row.n_a, row.n_b)
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        reads.add(1)
+        return f"text number {i}"
+
+    assert alignment.align(spark.range(50).select(F.col("id").alias("doc_id"), text("id").alias("text"))).count() == 50
+    assert reads.value == 50
+
+
+def test_segments_begin_at_white_space():
+    texts = ["one two  two", "", "a\xa0 b　 c é d\r e ", " f", "two"]
+    ends, numbers, segments = alignment.segments_of(texts)
+    assert ends.tolist() == [3, 3, 7, 8, 9]
+    assert [segments[i] for i in numbers] == [" one", " two", "  two", " a\xa0 b　 c", " é", " d\r e", " ", "  f", " two"]
+    assert len(segments) == 8
+
+
+def test_only_empty_texts(spark):
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, alignment.align(docs).collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
