replay_requests: keep accepted changes apart from all outcomes

Symptom: a replay read 10.6 million rows for 0.01 GB of tables with 198,200 requests.
Evidence: each turn looked up the few accepted changes by scanning the outcomes of all requests again for every step, scanned stored rentals and loyalty rows anew, and the new tables decided all closings once more after the last turn.
Fix: a turn stores the changes it accepts in a table for each kind of request, open rentals and loyalty holders are stored once, and the new tables use what the last turn decided. The rentals that payments follow are found in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3502 -> 3166 s, shuffle 10.49 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 15.60 -> 9.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 13636 -> 9946 s, shuffle 65.77 -> 59.01 GB, spill 2.84 -> 2.06 GB, read 76.73 -> 47.15 GB, longest task 107 -> 66 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 4056 -> 3113 s, shuffle 10.28 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 14.96 -> 9.25 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,9 +4,10 @@ What a request finds depends on what earlier ones did, across logs: an added
 car can be booked, a deleted account's email is free again. Requests are not
 walked one at a time. Each turn decides all of them at once against the changes
 that the turn before let through, looked up as they stood at each request. A
-request depends on earlier ones only, so once a turn changes nothing, every
-outcome is what a replay one at a time gives; the number of turns is the longest
-chain of requests that hang on one another, not their number.
+request depends on earlier ones only, so once a turn lets the same changes
+through as the one before, every outcome is what a replay one at a time gives;
+the number of turns is the longest chain of requests that hang on one another,
+not their number.
 
 Bookings of a car between two events that set its status need no turns among
 themselves: the first valid one wins.
@@ -95,10 +96,16 @@ class _Replay:
         self.refused = _resolved(books.where("check != 'ok'").select("pos", F.col("check").alias("outcome")))
         self.books = _resolved(self.with_steady(books.where("check = 'ok'").select(
             "pos", new_id("rentals").alias("rental_id"), "customer_id", "car_id", "start", "end", "days")))
+        self.doubtful = _resolved(self.books.where("steady IS NULL"))
         # Only keys that some request asks for can be in its way.
         self.keys = {table: _resolved(tables[table].select(F.col(tables[table].columns[0]).alias("id"), F.lower(unique).alias("key"))
                                       .join(requests.where("action != 'delete'").select("key").distinct(), "key", "left_semi").select("id", "key"))
                      for table, unique, requests in (("cars", "registration_number", self.cars), ("customers", "email", self.customers))}
+        self.open = _resolved(tables["rentals"].where(ci_equals("status", "Ongoing")).select(
+            "rental_id", F.col("customer_id").alias("owner"), "car_id", F.col("total_cost").alias("cost"), F.lit(0).cast("long").alias("born")))
+        loyal = reduce(DataFrame.unionByName, [tables[t].select(F.col("customer_id").alias("owner")) for t in ("customer_points", "reward_history")])
+        self.loyal = _resolved(loyal.join(self.customers.where("action = 'delete'").select(F.col("id").alias("owner")), "owner", "left_semi")
+                               .distinct().withColumn("since", F.lit(0).cast("long")))
 
     def with_steady(self, books: DataFrame) -> DataFrame:
         """Bookings with ``steady``: whether their customer exists, or null if
@@ -110,10 +117,6 @@ class _Replay:
         return books.join(customers, "customer_id", "left").select(
             *books.columns, F.when(F.col("named").isNull(), False).otherwise(F.col("steady")).alias("steady"))
 
-    def decided(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-        """The requests that succeeded."""
-        return requests.join(outcomes.where("outcome = 'ok'").select("pos"), "pos", "left_semi")
-
     def lives(self, table: str, ok: DataFrame) -> DataFrame:
         """When each row of ``cars`` or ``customers`` came and went: ``id``, ``born``, ``died``."""
         stored = self.tables[table]
@@ -138,19 +141,15 @@ class _Replay:
             "outcome", F.when(~new & ~alive, "not_found").when(F.col("missing"), "missing_fields")
             .when(F.col("invalid"), "invalid_value").when(F.col("taken"), reason).otherwise("ok")).drop("born", "died", "taken")
 
-    def rentals(self, outcomes: DataFrame) -> DataFrame:
-        """Stored rentals and those that bookings made."""
-        made = outcomes.where("outcome = 'ok' AND rental_id IS NOT NULL")
-        return self.tables["rentals"].select(
-            "rental_id", F.col("customer_id").alias("owner"), "car_id", F.col("total_cost").alias("cost"),
-            F.coalesce(ci_equals("status", "Ongoing"), F.lit(False)).alias("open"), F.lit(0).cast("long").alias("born")).unionByName(
-            made.select("rental_id", F.col("customer_id").alias("owner"), "car_id", "cost", F.lit(True).alias("open"), F.col("pos").alias("born")))
+    def rentals(self, made: DataFrame) -> DataFrame:
+        """Stored rentals that are open and those that bookings made."""
+        return self.open.unionByName(made.select("rental_id", F.col("customer_id").alias("owner"), "car_id", "cost", F.col("pos").alias("born")))
 
     def closings(self, rentals: DataFrame, cars: DataFrame, customers: DataFrame) -> DataFrame:
         """Outcomes of requests to complete or cancel a rental."""
         at = lambda lives, name: lives.select(F.col("id").alias(name), F.col("born").alias(f"{name}_born"), F.col("died").alias(f"{name}_died"))
         alive = lambda name: F.coalesce((F.col(f"{name}_born") < F.col("pos")) & (F.col("pos") <= F.col(f"{name}_died")), F.lit(False))
-        x = (self.closes.join(rentals.where("open"), "rental_id", "left").join(at(cars, "car_id"), "car_id", "left")
+        x = (self.closes.join(rentals, "rental_id", "left").join(at(cars, "car_id"), "car_id", "left")
              .join(at(customers, "owner"), "owner", "left"))
         found = F.coalesce((F.col("born") < F.col("pos")) & (F.col("asker").isNull() | (F.col("asker") == F.col("owner"))), F.lit(False))
         completes = F.col("action") == "complete"
@@ -170,7 +169,7 @@ class _Replay:
         events = known.select("car_id", "pos", status.alias("status"), state(F.col("there"), F.col("price_per_day")).alias("car")).unionByName(
             closed.select("car_id", "pos", F.lit("Available").alias("status")).select("car_id", "pos", status.alias("status")), allowMissingColumns=True)
         there = F.coalesce((F.col("born") < F.col("pos")) & (F.col("pos") <= F.col("died")), F.lit(False))
-        doubtful = (self.books.where("steady IS NULL").join(customers.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+        doubtful = (self.doubtful.join(customers.withColumnRenamed("id", "customer_id"), "customer_id", "left")
                     .withColumn("steady", there).select(*self.books.columns))
         books = self.books.where("steady IS NOT NULL").unionByName(doubtful).drop("start", "end")
         # Rows stream past in order; none is kept but the last event.
@@ -194,40 +193,46 @@ class _Replay:
         """Deletions of accounts fail while they have a rental or loyalty rows."""
         deletes = decided.where("action = 'delete' AND outcome = 'ok'").select("pos", F.col("id").alias("owner"))
         ended = closed.select("rental_id", F.col("pos").alias("closed"))
-        running = (rentals.where("open").join(deletes.select("owner").distinct(), "owner", "left_semi").join(ended, "rental_id", "left")
+        running = (rentals.join(deletes.select("owner").distinct(), "owner", "left_semi").join(ended, "rental_id", "left")
                    .join(cars.select(F.col("id").alias("car_id"), "died"), "car_id", "left"))
         active = (deletes.join(running, "owner").where((F.col("born") < F.col("pos")) & (F.col("pos") <= F.coalesce(F.least("closed", "died"), F.lit(END))))
                   .select("pos").distinct().withColumn("active", F.lit(True)))
-        loyal = (self.tables["customer_points"].select(F.col("customer_id").alias("owner"), F.lit(0).cast("long").alias("since"))
-                 .unionByName(self.tables["reward_history"].select(F.col("customer_id").alias("owner"), F.lit(0).cast("long").alias("since")))
-                 .unionByName(closed.where("action = 'complete'").select("owner", F.col("pos").alias("since")))
+        loyal = (self.loyal.unionByName(closed.where("action = 'complete'").select("owner", F.col("pos").alias("since")))
                  .groupBy("owner").agg(F.min("since").alias("loyal")))
         held = deletes.join(active, "pos", "left").join(loyal, "owner", "left").select("pos", "active", "loyal")
         return decided.join(held, "pos", "left").withColumn(
             "outcome", F.when(F.col("active"), "has_active_rentals").when(F.col("loyal") < F.col("pos"), "has_loyalty_rows")
             .otherwise(F.col("outcome"))).drop("active", "loyal")
 
-    def turn(self, before: DataFrame) -> DataFrame:
-        """Decide all requests against the changes that ``before`` let through."""
-        # What several steps need is written once.
-        cars = _resolved(self.rows("cars", self.cars, self.decided(self.cars, before), "duplicate_registration"))
-        car_lives = self.lives("cars", cars.where("outcome = 'ok'"))
-        people = self.decided(self.customers, before)
-        lives, rentals = self.lives("customers", people), self.rentals(before)
+    def nothing(self) -> dict[str, DataFrame]:
+        """What the first turn starts from: no request has changed anything."""
+        requests = {"edits": self.cars, "people": self.customers, "made": self.books.withColumn("cost", F.lit(None).cast(MONEY))}
+        return {name: x.where(F.lit(False)) for name, x in requests.items()}
+
+    def turn(self, before: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+        """Decide all requests against the changes that ``before`` let through.
+
+        Returns the changes that this turn lets through, in a table for each kind
+        since most steps need the few of one kind only, and all outcomes.
+        """
+        people, rentals = before["people"], self.rentals(before["made"])
+        cars = _resolved(self.rows("cars", self.cars, before["edits"], "duplicate_registration")
+                         .select("pos", "action", "id", "key", "status", "price_per_day", "outcome"))
+        edits = cars.where("outcome = 'ok'")
+        car_lives, lives = self.lives("cars", edits), self.lives("customers", people)
         closings = _resolved(self.closings(rentals, car_lives, lives))
-        closed = closings.where("outcome = 'ok'")
-        customers = self.guarded(self.rows("customers", self.customers, people, "duplicate_email"), rentals, closed, car_lives)
-        bookings = self.bookings(cars.where("outcome = 'ok'"), closed, lives)
-        return _resolved(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                                [bookings, *(x.select("pos", "outcome") for x in (cars, customers, closings))]))
-
-    def new_tables(self, outcomes: DataFrame) -> dict[str, DataFrame]:
+        closed = _resolved(closings.where("outcome = 'ok'"))
+        customers = _resolved(self.guarded(self.rows("customers", self.customers, people, "duplicate_email"), rentals, closed, car_lives)
+                              .select("pos", "action", "id", "key", "outcome"))
+        bookings = _resolved(self.bookings(edits, closed, lives))
+        changes = {"edits": edits, "people": customers.where("outcome = 'ok'"), "closed": closed, "made": _resolved(bookings.where("outcome = 'ok'"))}
+        named = lambda x, name: x.select("pos", "outcome", F.col(name).alias("id"))
+        return changes, [named(cars, "id"), named(customers, "id"), named(closings, "rental_id"), named(bookings, "rental_id")]
+
+    def new_tables(self, changes: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """The stored tables as the last request leaves them."""
-        t = self.tables
-        cars, people = self.decided(self.cars, outcomes), self.decided(self.customers, outcomes)
-        rentals, lives, car_lives = self.rentals(outcomes), self.lives("customers", people), self.lives("cars", cars)
-        closed = _resolved(self.closings(rentals, car_lives, lives).where("outcome = 'ok'"))
-        made = self.books.join(outcomes.where("outcome = 'ok' AND rental_id IS NOT NULL").select("pos", "cost"), "pos")
+        t, closed, made = self.tables, changes["closed"], changes["made"]
+        cars, people = (x.join(changes[name].select("pos"), "pos", "left_semi") for x, name in ((self.cars, "edits"), (self.customers, "people")))
 
         gone_cars, gone_people = (x.where("action = 'delete'").select("id").distinct() for x in (cars, people))
         edits = cars.where("action != 'delete'")
@@ -249,15 +254,17 @@ class _Replay:
         new_customers = (t["customers"].unionByName(new, allowMissingColumns=True).join(changed, "customer_id", "left").select(*edited)
                          .join(gone_people.withColumnRenamed("id", "customer_id"), "customer_id", "left_anti"))
 
-        booked = made.select(
+        booked = self.books.join(made.select("pos", "cost"), "pos").select(
             "rental_id", "customer_id", "car_id", F.col("start").alias("start_date"), F.col("end").alias("end_date"),
             F.col("cost").alias("total_cost"), F.lit("Ongoing").alias("status"))
         ended = closed.select("rental_id", F.when(F.col("action") == "complete", "Completed").otherwise("Cancelled").alias("ended"))
-        every = (t["rentals"].unionByName(booked).join(ended, "rental_id", "left").withColumn("status", F.coalesce("ended", "status"))
-                 .select(*t["rentals"].columns))
-        kept = (every.join(gone_cars.withColumnRenamed("id", "car_id"), "car_id", "left_anti")
-                .join(gone_people.withColumnRenamed("id", "customer_id"), "customer_id", "left_anti").select(*every.columns))
-        dropped = every.select("rental_id").join(kept.select("rental_id"), "rental_id", "left_anti")
+        every = (t["rentals"].unionByName(booked)
+                 .join(gone_cars.select(F.col("id").alias("car_id"), F.lit(True).alias("_no_car")), "car_id", "left")
+                 .join(gone_people.select(F.col("id").alias("customer_id"), F.lit(True).alias("_no_customer")), "customer_id", "left")
+                 .withColumn("_gone", F.coalesce("_no_car", "_no_customer", F.lit(False))))
+        kept = (every.where("NOT _gone").join(ended, "rental_id", "left").withColumn("status", F.coalesce("ended", "status"))
+                .select(*t["rentals"].columns))
+        dropped = every.groupBy("rental_id").agg(F.min("_gone").alias("_gone")).where("_gone")
 
         earned = ordinal(closed.where("action = 'complete'"), ["pos"], name="place").select(
             (F.col("place") + _largest(t["reward_history"], "history_id")).alias("history_id"), F.col("owner").alias("customer_id"),
@@ -278,18 +285,18 @@ def replay_requests(tables: dict[str, DataFrame], logs: dict[str, DataFrame]) ->
     requests that succeeded, the ``id`` of the car, customer or rental.
     """
     run = _Replay(tables, logs)
-    state, before = run.books.select("pos", F.lit("").alias("outcome"), F.lit(None).cast(MONEY).alias("cost"), *RENTAL[1:]).limit(0), None
+    changes, before = run.nothing(), None
     while True:
-        state = run.turn(state)
-        now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("pos", "outcome", "cost").cast("decimal(38,0)"))).first()
+        changes, outcomes = run.turn(changes)
+        now = (changes["made"].select("pos", "cost").unionByName(changes["edits"].select("pos"), allowMissingColumns=True)
+               .unionByName(changes["people"].select("pos"), allowMissingColumns=True)
+               .agg(F.count(F.lit(1)), F.sum(F.xxhash64("pos", "cost").cast("decimal(38,0)"))).first())
         if now == before:
             break
         before = now
     valid = reduce(lambda a, b: a | b, [(F.col("log") == log) & F.col("action").isin(*actions) for log, actions in ACTIONS.items()])
-    ids = reduce(DataFrame.unionByName, [run.cars.select("pos", "id"), run.customers.select("pos", "id"),
-                                         run.closes.select("pos", F.col("rental_id").alias("id")), run.books.select("pos", F.col("rental_id").alias("id"))])
-    decided = state.select("pos", "outcome").unionByName(run.refused)
+    decided = reduce(DataFrame.unionByName, outcomes).unionByName(run.refused, allowMissingColumns=True)
     outcome = F.when(F.coalesce(valid, F.lit(False)), F.col("outcome")).otherwise("invalid_action")
     return ChangeResult(
-        run.requests.join(decided, "pos", "left").join(ids, "pos", "left").select(
-            "log", "request_id", outcome.alias("outcome"), F.when(outcome == "ok", F.col("id")).alias("id")), run.new_tables(state))
+        run.requests.join(decided, "pos", "left").select(
+            "log", "request_id", outcome.alias("outcome"), F.when(outcome == "ok", F.col("id")).alias("id")), run.new_tables(changes))

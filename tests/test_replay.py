@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from rentlane import schemas
-from rentlane.operators.replay import ACTIONS, in_order, replay_requests
+from rentlane.operators.replay import ACTIONS, _Replay, in_order, replay_requests
 from rentlane.plans import changes
 from rentlane.sources.store import read_back
 
@@ -87,3 +87,31 @@ def test_only_fields_that_the_replay_reads_are_shuffled(spark):
     found = in_order(logs).schema
     assert found.fieldNames() == ["ts", "log", "request_id", "action", *logs, "pos"]
     assert found["rental_requests"].dataType.fieldNames() == ["rental_id", "customer_id", "car_id", "start_date", "end_date"]
+
+
+def _frames(spark, tables, logs):
+    frame = lambda data, schema: spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in data], schema)
+    return ({t: frame(tables.get(t, []), schemas.STORED[t]) for t in TABLES}, {log: frame(logs.get(log, []), schemas.LOGS[log]) for log in LOGS})
+
+
+def test_odd_rentals_of_a_deleted_car(spark):
+    """A payment stays as long as any rental with its id does."""
+    rental = lambda i, car: dict(rental_id=i, car_id=car, customer_id=1, status="Completed")
+    result = replay_requests(*_frames(spark, {
+        "cars": [dict(car_id=i, registration_number=f"R{i}", status="Available") for i in (1, 2)],
+        "rentals": [rental(1, 1), rental(1, 2), rental(2, 1), rental(3, None), rental(None, 1)],
+        "payments": [dict(payment_id=10 + (i or 0), rental_id=i) for i in (1, 2, 3, 4, None)]},
+        {"car_requests": [dict(request_id=7, ts=dt.datetime(2025, 7, 1), action="delete", car_id=1)]}))
+    assert [tuple(r) for r in result.outcomes.collect()] == [("car_requests", 7, "ok", 1)]
+    assert sorted((r.rental_id, r.car_id or 0) for r in result.tables["rentals"].collect()) == [(1, 2), (3, 0)]
+    assert sorted(r.payment_id for r in result.tables["payments"].collect()) == [10, 11, 13, 14]
+
+
+def test_the_last_turn_is_not_repeated_for_the_new_tables(spark, monkeypatch):
+    calls = []
+    for name in ("turn", "closings"):
+        step = getattr(_Replay, name)
+        monkeypatch.setattr(_Replay, name, lambda *a, name=name, step=step: (calls.append(name), step(*a))[1])
+    result = replay_requests(*_frames(spark, {}, {"rental_requests": [dict(request_id=1, ts=dt.datetime(2025, 7, 1), action="cancel", rental_id=1)]}))
+    assert [r.outcome for r in result.outcomes.collect()] == ["not_found"]
+    assert calls.count("closings") == calls.count("turn")
