overlapping_rentals: compare only rentals that meet another

Symptom: 224 MB were shuffled for 0.01 GB of rentals, most of it blocks of days.
Evidence: every rental was cut into blocks of days twice, about 8 rows each time, though half of the rentals share no day with another; the input was scanned seven times for it.
Fix: one row per car and first day now tells which rentals meet another, from the latest end before it and the next start. Only those are stored, cut into blocks and joined; the blocks are never broadcast.
Effect: at 1 GB of input CPU 863 -> 686 s, shuffle 2.95 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 587 -> 453 MB; at 6 GB of input CPU 3933 -> 2462 s, shuffle 17.38 -> 10.74 GB, spill 3.97 -> 1.85 GB, read 1.74 -> 1.24 GB, longest task 210 -> 124 s, peak JVM execution memory of a task 1254 -> 1052 MB; with hot keys, at 1 GB of input CPU 878 -> 533 s, shuffle 2.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 579 -> 453 MB.

@@ -13,6 +13,9 @@ largest dyadic blocks that tile its days after the first; those that cover a
 day are exactly those filed under the day's O(log D) ancestors, where D is the
 longest interval. For (b), an interval is filed under the ancestors of its first
 day, and i's days are tiled.
+
+Rentals that meet no other, as most do where a car has one renter at a time, are
+left out first.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import ci_equals
+from ..session import stored
 from .quality import booking_checks
 
 #: What makes two intervals equal.
@@ -90,6 +94,22 @@ def _held_days(rentals: DataFrame) -> DataFrame:
                     F.col("end_date").alias("end")))
 
 
+def _meeting_others(held: DataFrame) -> DataFrame:
+    """The rows of ``held`` that share a day with another of their car, with the
+    number that start on the same day (``same``).
+
+    A rental that starts alone on its day meets another if an earlier one ends
+    after that day or the next one starts before its end. A car has one row for
+    each day here, however many rentals it has.
+    """
+    by_day = Window.partitionBy("car_id").orderBy("start")
+    earlier_end = F.max("end").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = (held.groupBy("car_id", "start").agg(F.count(F.lit(1)).alias("same"), F.max("end").alias("end"))
+            .withColumns({"_earlier_end": earlier_end, "_next": F.lead("start").over(by_day)})
+            .filter((F.col("same") > 1) | (F.col("_earlier_end") > F.col("start")) | (F.col("_next") < F.col("end"))))
+    return held.join(days.select("car_id", "start", "same"), ["car_id", "start"])
+
+
 def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     """Rentals sharing at least one day with another non-cancelled rental of
     the same car: the number of such rentals and the smallest of their ids.
@@ -97,19 +117,18 @@ def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     Counted rentals have a car, both dates, end after start, and a status
     other than Cancelled (null included). Orphan car ids count.
     """
-    held = _held_days(rentals)
     day = ["car_id", "start"]
+    met = stored(_meeting_others(_held_days(rentals)), "overlaps")
     # A rental starts on its own first day, so there the two smallest ids are needed.
     place = F.row_number().over(Window.partitionBy(*day).orderBy("id"))
-    two = (held.withColumn("_place", place).filter(F.col("_place") <= 2)
+    two = (met.filter(F.col("same") > 1).withColumn("_place", place).filter(F.col("_place") <= 2)
            .groupBy(*day).agg(F.min("id").alias("_id1"), F.max("id").alias("_id2")))
-    same = held.groupBy(*day).agg(F.count(F.lit(1)).alias("_same")).join(two, day)
-    other = F.when(F.col("_same") > 1, F.when(F.col("id") == F.col("_id1"), F.col("_id2")).otherwise(F.col("_id1")))
-    overlaps = F.coalesce("n", F.lit(0)) + F.col("_same") - 1
-    return (held.join(same, day).join(_meeting(held, held, same_start=False), INTERVAL, "left")
-            .select(F.col("id").alias("rental_id"), "car_id", overlaps.alias("overlaps"),
-                    F.least("first", other).alias("first_conflict"))
-            .filter(F.col("overlaps") > 0))
+    other = F.when(F.col("id") == F.col("_id1"), F.col("_id2")).otherwise(F.col("_id1"))
+    # Told by the small stored files alone, Spark would broadcast the many blocks made of them.
+    meeting = _meeting(met, met.hint("merge"), same_start=False)
+    return (met.join(two, day, "left").join(meeting, INTERVAL, "left")
+            .select(F.col("id").alias("rental_id"), "car_id", (F.coalesce("n", F.lit(0)) + F.col("same") - 1).alias("overlaps"),
+                    F.least("first", other).alias("first_conflict")))
 
 
 def booking_conflicts(requests: DataFrame, rentals: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from rentlane import schemas
 from rentlane.functions.expr import like_term, parse_form_date, points_for_cost
 from rentlane.operators import catalog, loyalty, reports
-from rentlane.operators.overlaps import overlapping_rentals
+from rentlane.operators.overlaps import _held_days, _meeting_others, overlapping_rentals
 from rentlane.operators.quality import validate_payments
 
 
@@ -147,3 +148,26 @@ def test_equal_rentals_of_one_car_all_overlap(spark):
            for r in overlapping_rentals(_rentals(spark, rows)).collect()}
     assert got == {1: (300, 2), 301: (300, 1)} | {i: (300, 1) for i in range(2, 301)}
     assert overlapping_rentals(_rentals(spark, [])).count() == 0
+
+
+def test_only_rentals_that_meet_another_are_compared(spark):
+    """Cars with few rentals, cars with many, days that touch, missing cars and dates."""
+    pick = random.Random(3)
+    d = dt.date(2025, 1, 1)
+    rows = []
+    for i in range(1, 400):
+        start = pick.randint(0, 300)
+        end = d + dt.timedelta(days=start + pick.choice([0, 1, 2, 5, 40]))
+        rows.append((i, 1, pick.choice([1, None, *range(2, 60)]), d + dt.timedelta(days=start), pick.choice([end, end, end, None]),
+                     None, pick.choice(["Ongoing", "cancelled", None])))
+    rows += [rows[0], rows[1]]  # repeated ids count as rentals of their own
+    live = [r for r in rows if r[2] and r[4] and r[4] > r[3] and r[6] != "cancelled"]
+    want = []
+    for i, a in enumerate(live):
+        others = [b[0] for j, b in enumerate(live) if j != i and b[2] == a[2] and b[3] < a[4] and b[4] > a[3]]
+        if others:
+            want.append((a[0], a[2], len(others), min(others)))
+    rentals = _rentals(spark, rows)
+    assert sorted(r.id for r in _meeting_others(_held_days(rentals)).collect()) == sorted(w[0] for w in want)
+    assert 0 < len(want) < len(live)
+    assert sorted(map(tuple, overlapping_rentals(rentals).collect())) == sorted(want)
