op2_shared_lines: drop shared lines where texts are read

Symptom: 611 MB were shuffled for 0.51 GB of documents.
Evidence: 563 MB of it was every text, moved only to meet the list of its shared lines; a very common line also went through one task of that join.
Fix: lines that enough documents have go into a filter of bounded size, and each text is cleaned in the task that reads it. Rarer lines that the filter holds by chance are known from the exact counts and joined as exceptions, by broadcast only while their stored table is small.
Effect: at 0.6 GB of input CPU 310 -> 285 s, shuffle 0.74 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.83 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 136 -> 36 MB; at 6 GB of input CPU 1150 -> 999 s, shuffle 7.61 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 18.90 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 269 -> 101 MB; with hot keys, at 0.6 GB of input CPU 215 -> 218 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,12 +4,17 @@ Two Bloom filters find the lines worth counting: the first holds lines seen
 once, the second those seen again. Tasks build both for their own documents;
 merging them marks what two tasks have seen. Only lines in the second filter
 are shuffled and counted exactly.
+
+The lines that enough documents have go into a third filter, so that texts are
+cleaned where they are read. Rarer lines that it holds by chance are known from
+the counts, and joined to their documents as exceptions.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import id_and_text, restore_id, stored, text_bytes
+from .common import chunks, id_and_text, restore_id, stored, text_bytes
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Bits of a filter that travel in one row while the filters are merged.
 PIECE_BITS = 1 << 16
+PIECES = "piece int, once binary, again binary"
 
 
 def line_key(line: bytes) -> bytes:
@@ -43,8 +49,28 @@ def _bits(keys: np.ndarray, size: int) -> np.ndarray:
     return (keys & np.uint64(size - 1)).astype(np.int64)
 
 
+def _in_filter(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which keys a merged filter holds."""
+    at = _bits(keys, 8 * len(bits))
+    return ((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool).all(1)
+
+
+def _pairs(keys: list[bytes]) -> np.ndarray:
+    """Line keys as pairs of 64-bit numbers."""
+    return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
+
+
+def _pieces(once: np.ndarray, again: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The used pieces of two filters that have a byte for each bit."""
+    for piece in np.flatnonzero(once.reshape(-1, PIECE_BITS).any(1)):
+        part = slice(piece * PIECE_BITS, (piece + 1) * PIECE_BITS)
+        yield pa.RecordBatch.from_pydict({
+            "piece": pa.array([piece], pa.int32()), "once": [np.packbits(once[part]).tobytes()],
+            "again": [np.packbits(again[part]).tobytes()]})
+
+
 def seen_again_filter(rows: DataFrame, filter_bits: int) -> np.ndarray:
-    """The filter of lines that two or more documents may have, one byte per bit."""
+    """The filter of lines that two or more documents may have."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros(filter_bits, bool), np.zeros(filter_bits, bool)
         for batch in batches:
@@ -57,13 +83,24 @@ def seen_again_filter(rows: DataFrame, filter_bits: int) -> np.ndarray:
             repeated = ~first | once[at].all(1)
             again[at[repeated]] = True
             once[at] = True
-        used = once.reshape(-1, PIECE_BITS).any(1)
-        for piece in np.flatnonzero(used):
-            part = slice(piece * PIECE_BITS, (piece + 1) * PIECE_BITS)
-            yield pa.RecordBatch.from_pydict({
-                "piece": pa.array([piece], pa.int32()), "once": [np.packbits(once[part]).tobytes()],
-                "again": [np.packbits(again[part]).tobytes()]})
+        yield from _pieces(once, again)
+
+    return _merged(rows.select("text").mapInArrow(build, PIECES), filter_bits)
+
 
+def filter_of(keys: DataFrame, filter_bits: int) -> np.ndarray:
+    """The filter of the given line keys."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(filter_bits, bool)
+        for batch in batches:
+            held[_bits(_pairs(batch.column("key").to_pylist()), filter_bits)] = True
+        yield from _pieces(held, held)
+
+    return _merged(keys.select("key").mapInArrow(build, PIECES), filter_bits)
+
+
+def _merged(pieces: DataFrame, filter_bits: int) -> np.ndarray:
+    """One filter of what tasks have seen again, or two of them once; eight bits a byte."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once: dict[int, np.ndarray] = {}
         again: dict[int, np.ndarray] = {}
@@ -79,8 +116,7 @@ def seen_again_filter(rows: DataFrame, filter_bits: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"piece": pa.array(found, pa.int32()),
                                           "again": pa.array([again[p].tobytes() for p in found], pa.binary())})
 
-    merged = (rows.select("text").mapInArrow(build, "piece int, once binary, again binary")
-              .repartition("piece").mapInArrow(merge, "piece int, again binary"))
+    merged = pieces.repartition("piece").mapInArrow(merge, "piece int, again binary")
     whole = np.zeros(filter_bits // 8, np.uint8)
     for piece, again in merged.collect():  # at most filter_bits / 8 bytes
         at = piece * (PIECE_BITS // 8)
@@ -99,9 +135,10 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, filter_bits: int
     documents, a missing id stays missing, other columns are ignored, and an
     empty table gives no rows.
 
-    ``filter_bits`` (a power of two, 65,536 at least) bounds the broadcast
+    ``filter_bits`` (a power of two, 65,536 at least) bounds each broadcast
     filter to an eighth as many bytes. A corpus with more lines than that fills
-    it, and then more lines are shuffled and counted; the result is the same.
+    them, and then more lines are shuffled and counted, and texts are shuffled
+    to join many exceptions; the result is the same.
     """
     rows = id_and_text(docs, id_col, text_col)
     again = docs.sparkSession.sparkContext.broadcast(seen_again_filter(rows, filter_bits))
@@ -110,21 +147,28 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, filter_bits: int
         bits = again.value
         for batch in batches:
             keys, counts = _keys_by_document(text_bytes(batch.column("text")))
-            at = _bits(keys, filter_bits)
-            hit = ((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(1)
+            hit = _in_filter(keys, bits)
             ids = np.repeat(np.asarray(batch.column("doc_id")), counts)[hit]
             found = [k.tobytes() for k in keys[hit]]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found, pa.binary())], ["doc_id", "key"])
 
+    def taken_for_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_in_filter(_pairs(batch.column("key").to_pylist()), shared.value)))
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, shared in zip(text_bytes(batch.column("text")), batch.column("shared").to_pylist(), strict=True):
-                lines = text.split(b"\n")
-                drop = set(shared or ())
-                kept = [x for x in lines if not drop or line_key(x) not in drop]
-                left = b"\n".join(kept)
-                out.append((len(lines), len(lines) - len(kept), hashlib.sha256(left).hexdigest(), left.decode()))
+            texts, rare, out = text_bytes(batch.column("text")), batch.column("rare").to_pylist(), []
+            for part in chunks(texts):
+                split = [t.split(b"\n") for t in texts[part]]
+                keys = [line_key(x) for lines in split for x in lines]
+                drop = _in_filter(_pairs([k or bytes(16) for k in keys]), shared.value).tolist()
+                marked = zip(keys, drop, strict=True)
+                for lines, exceptions in zip(split, rare[part], strict=True):
+                    stay = {b"", *(exceptions or ())}
+                    kept = [x for x, (key, hit) in zip(lines, islice(marked, len(lines)), strict=True) if not hit or key in stay]
+                    left = b"\n".join(kept)
+                    out.append((len(lines), len(lines) - len(kept), hashlib.sha256(left).hexdigest(), left.decode()))
             n, dropped, sha, left = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(dropped, pa.int64()),
@@ -132,8 +176,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, filter_bits: int
                 ["doc_id", "n_lines", "n_dropped", "kept_sha256", "kept_text"])
 
     found = stored(rows.mapInArrow(suspects, "doc_id long, key binary"), "suspected-lines")
-    frequent = found.groupBy("key").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents)
-    shared = found.join(frequent, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared"))
-    out = rows.join(shared, "doc_id", "left").mapInArrow(
+    counted = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("documents")), "counted-lines")
+    shared = docs.sparkSession.sparkContext.broadcast(filter_of(counted.where(F.col("documents") >= min_documents), filter_bits))
+    # Stored tables tell their size: texts stay where they are while exceptions are few.
+    rarer = stored(counted.where(F.col("documents") < min_documents).select("key").mapInArrow(taken_for_shared, "key binary"), "rarer-lines")
+    exceptions = stored(found.join(rarer, "key").groupBy("doc_id").agg(F.collect_set("key").alias("rare")), "kept-lines")
+    out = rows.join(exceptions, "doc_id", "left").mapInArrow(
         clean, "doc_id long, n_lines long, n_dropped long, kept_sha256 string, kept_text string")
     return restore_id(out)

@@ -94,6 +94,20 @@ def test_shared_lines(spark, rows):
         assert r.kept_sha256 == hashlib.sha256(r.kept_text.encode()).hexdigest()
 
 
+def test_rarer_lines_stay_when_the_filter_is_full(spark):
+    """Made-up lines: so many are shared that the filter also holds some of those that two documents have."""
+    common = [f"common {i}" for i in range(20_000)]
+    texts = [(i // 2 or None, "\n".join([f"rare {i // 2} {n}" for n in range(300)] + ["", *common])) for i in range(12)]
+    got = lines.drop_shared_lines(table(spark, texts), min_documents=10, filter_bits=1 << 16)
+    assert sorted((r.doc_id or 0, r.n_dropped, r.kept_text) for r in got.collect()) == sorted(
+        (i or 0, len(common), t[:t.index("\ncommon")]) for i, t in texts)
+
+
+def test_texts_are_not_shuffled_to_drop_their_shared_lines(spark, rows):
+    got = lines.drop_shared_lines(spark.createDataFrame([(i, t) for i, t in rows], "doc_id long, text string"))
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packing_places_every_token_once(spark, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Tokenizer.from_file(path)
