replay_requests: look up ids of outcomes apart again

Symptom: with a customer id stored twice, a booking gave fewer outcome rows than it did before changes were kept apart.
Evidence: on made-up tables with repeated and missing ids there were 167 outcome rows instead of 171; the new tables were equal.
Fix: outcomes are joined to the ids of their requests as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3502 -> 3166 s, shuffle 10.49 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 15.60 -> 9.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 13636 -> 9946 s, shuffle 65.77 -> 59.01 GB, spill 2.84 -> 2.06 GB, read 76.73 -> 47.15 GB, longest task 107 -> 66 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 4056 -> 3113 s, shuffle 10.28 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 14.96 -> 9.25 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -226,8 +226,7 @@ class _Replay:
                               .select("pos", "action", "id", "key", "outcome"))
         bookings = _resolved(self.bookings(edits, closed, lives))
         changes = {"edits": edits, "people": customers.where("outcome = 'ok'"), "closed": closed, "made": _resolved(bookings.where("outcome = 'ok'"))}
-        named = lambda x, name: x.select("pos", "outcome", F.col(name).alias("id"))
-        return changes, [named(cars, "id"), named(customers, "id"), named(closings, "rental_id"), named(bookings, "rental_id")]
+        return changes, [x.select("pos", "outcome") for x in (cars, customers, closings, bookings)]
 
     def new_tables(self, changes: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """The stored tables as the last request leaves them."""
@@ -295,8 +294,10 @@ def replay_requests(tables: dict[str, DataFrame], logs: dict[str, DataFrame]) ->
             break
         before = now
     valid = reduce(lambda a, b: a | b, [(F.col("log") == log) & F.col("action").isin(*actions) for log, actions in ACTIONS.items()])
-    decided = reduce(DataFrame.unionByName, outcomes).unionByName(run.refused, allowMissingColumns=True)
+    ids = reduce(DataFrame.unionByName, [run.cars.select("pos", "id"), run.customers.select("pos", "id"),
+                                         run.closes.select("pos", F.col("rental_id").alias("id")), run.books.select("pos", F.col("rental_id").alias("id"))])
+    decided = reduce(DataFrame.unionByName, outcomes).unionByName(run.refused)
     outcome = F.when(F.coalesce(valid, F.lit(False)), F.col("outcome")).otherwise("invalid_action")
     return ChangeResult(
-        run.requests.join(decided, "pos", "left").select(
+        run.requests.join(decided, "pos", "left").join(ids, "pos", "left").select(
             "log", "request_id", outcome.alias("outcome"), F.when(outcome == "ok", F.col("id")).alias("id")), run.new_tables(changes))
